@@ -33,13 +33,15 @@ RATE_COLUMNS = ("currency_code", "currency_name", "exchange_rate_to_usd", "effec
 _UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
 
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
+def clean_customers(bronze: DataFrame, per_landing: bool = False) -> DataFrame:
     """One typed row per customer id, the most recently updated one.
 
     Names and places are trimmed; type and segment are trimmed and title-cased
     word by word; status is trimmed and upper-cased; dates must be exact
     yyyy-MM-dd. Ids compare exactly. The kept row has the greatest
     `updated_date` (NULLs last), then the latest landing, then the greatest hash.
+    With `per_landing`, one row is kept per id and landing time instead, and
+    `_ingestion_timestamp` is returned too: the form a change feed is replayed in.
     """
     typed = bronze.select(
         "customer_id",
@@ -58,6 +60,11 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
         "_ingestion_timestamp",
         "_record_hash",
     )
+    if per_landing:
+        latest = keep_latest(
+            typed, ["customer_id", "_ingestion_timestamp"], ["updated_date", "_record_hash"]
+        )
+        return latest.select(*CUSTOMER_COLUMNS, "_ingestion_timestamp")
     latest = keep_latest(typed, "customer_id", ["updated_date", "_ingestion_timestamp", "_record_hash"])
     return latest.select(*CUSTOMER_COLUMNS)
 

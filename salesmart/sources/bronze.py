@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import FIRST_BATCH, UPDATE_BATCH
@@ -79,13 +79,15 @@ def load_bronze(
     for name in names:
         if counts.get(name, 0) == 0:
             continue
+        rows = Observation(f"bronze_{name}")
         df = bronze_table(read_landing(spark, root, name), name, batch_id)
+        df = df.observe(rows, F.count(F.lit(1)).alias("rows"))
         path = os.path.join(target, name)
         if name in PARTITIONED:
-            (df.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path))
+            df.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path).count()
+        written[name] = rows.get["rows"]
     return written
 
 
