@@ -83,9 +83,8 @@ def fact_candidates(
         costs["product_id"]
     )
     d = F.col("transaction_date")
-    valid_cost = F.filter(
-        "_versions", lambda v: (v["start"] <= d) & (v["end"].isNull() | (d < v["end"]))
-    )[0]["cost"]
+    valid = F.filter("_versions", lambda v: (v["start"] <= d) & (v["end"].isNull() | (d < v["end"])))
+    valid_cost = F.get(valid, 0)["cost"]
     lines = lines.withColumn("_cost", F.coalesce(valid_cost, F.col("_first_cost")))
 
     regions = dim_region.select(F.col("region_id").alias("_rid"), "region_key")
