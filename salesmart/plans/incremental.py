@@ -87,7 +87,7 @@ class IncrementalLoader:
         spark, n = self.spark, len(self.runs) + 1
         started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         wh = Warehouse(spark, self.root, as_of=self.as_of, run_time=self.run_time,
-                       landed_before=landed_before)
+                       landed_before=landed_before, store=os.path.join(self.store, f"layers_v{n}"))
         versions: dict[str, str] = {}
 
         # 1. Bronze: new payloads from rows landed since the previous run.
@@ -99,8 +99,9 @@ class IncrementalLoader:
         prev_bronze = self._read("bronze_transactions")
         if prev_bronze is not None:
             fresh = fresh.join(prev_bronze.select("_record_hash"), "_record_hash", "left_anti")
-        # Bronze is append-only: new payloads are added as new files.
-        fresh.write.mode("append").partitionBy("dt").parquet(bronze_path)
+        # Bronze is append-only: each run adds one partition of new payloads,
+        # so the rows a run added are found by partition pruning.
+        fresh.write.mode("append").partitionBy("_batch_id").parquet(bronze_path)
         versions["bronze_transactions"] = bronze_path
         bronze = spark.read.parquet(bronze_path)
         fresh_rows = bronze.where(F.col("_batch_id") == run_id)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.defaults import AS_OF, FIRST_BATCH, UPDATE_BATCH
 from salesmart.operators import cleanse, dims, fact, marts, quality, transactions
 from salesmart.operators.joins import broadcast_if_small
-from salesmart.session import materialize
+from salesmart.session import materialize, shared_storage, work_dir
 from salesmart.sources.bronze import append_updates, bronze_table
 from salesmart.sources.landing import LANDING_SPECS, read_landing
 
@@ -32,7 +32,9 @@ class Warehouse:
     reports); `run_time` stamps fact rows (default: now, fixed once per
     warehouse); `landed_before` restricts the landing data to rows landed
     before that instant, which is how an earlier state of the warehouse is
-    rebuilt; `store` writes the materialised layers as Parquet tables there.
+    rebuilt; `store` is the folder the materialised layers are written to as
+    Parquet tables (default: a fresh folder under the session's shared
+    checkpoint storage; without one, layers are persisted instead).
     """
 
     def __init__(
@@ -56,7 +58,17 @@ class Warehouse:
         self.store = store
 
     # -- helpers -------------------------------------------------------------
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, df: DataFrame, small: bool = False) -> DataFrame:
+        """Store a layer once: as a Parquet table in the store, else persisted.
+
+        `small` layers (reference data and dimensions bounded by the number of
+        regions, reps, days or master records) are persisted instead: caching
+        is lazy, so they cost no job of their own and fill on first use.
+        """
+        if small:
+            return materialize(df, None)
+        if self.store is None:
+            self.store = default_store(self.spark)
         path = os.path.join(self.store, name) if self.store else None
         return materialize(df, path)
 
@@ -72,7 +84,11 @@ class Warehouse:
         cache = self.__dict__.setdefault("_bronze", {})
         if name not in cache:
             batch = self.update_batch if name == "customer_updates" else self.first_batch
-            cache[name] = self._keep(f"bronze_{name}", bronze_table(self.landing(name), name, batch))
+            cache[name] = self._keep(
+                f"bronze_{name}",
+                bronze_table(self.landing(name), name, batch),
+                small=name != "sales_transactions" and name != "sales_orders",
+            )
         return cache[name]
 
     @cached_property
@@ -89,7 +105,7 @@ class Warehouse:
     # -- Silver --------------------------------------------------------------
     @cached_property
     def silver_customer(self) -> DataFrame:
-        return self._keep("silver_customer", cleanse.clean_customers(self.bronze_customers))
+        return self._keep("silver_customer", cleanse.clean_customers(self.bronze_customers), small=True)
 
     @cached_property
     def silver_customer_master(self) -> DataFrame:
@@ -101,11 +117,15 @@ class Warehouse:
 
     @cached_property
     def silver_product(self) -> DataFrame:
-        return self._keep("silver_product", cleanse.clean_products(self.bronze("product_master")))
+        return self._keep(
+            "silver_product", cleanse.clean_products(self.bronze("product_master")), small=True
+        )
 
     @cached_property
     def silver_exchange_rate(self) -> DataFrame:
-        return self._keep("silver_exchange_rate", cleanse.clean_exchange_rates(self.bronze("fx_rates")))
+        return self._keep(
+            "silver_exchange_rate", cleanse.clean_exchange_rates(self.bronze("fx_rates")), small=True
+        )
 
     @cached_property
     def typed_transactions(self) -> DataFrame:
@@ -153,15 +173,15 @@ class Warehouse:
     # -- Gold dimensions ----------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._keep("dim_date", dims.dim_date(self.spark))
+        return self._keep("dim_date", dims.dim_date(self.spark), small=True)
 
     @cached_property
     def dim_region(self) -> DataFrame:
-        return self._keep("dim_region", dims.dim_region(self.bronze("sales_regions")))
+        return self._keep("dim_region", dims.dim_region(self.bronze("sales_regions")), small=True)
 
     @cached_property
     def dim_sales_rep(self) -> DataFrame:
-        return self._keep("dim_sales_rep", dims.dim_sales_rep(self.bronze("sales_reps")))
+        return self._keep("dim_sales_rep", dims.dim_sales_rep(self.bronze("sales_reps")), small=True)
 
     @cached_property
     def dim_customer_initial(self) -> DataFrame:
@@ -177,7 +197,7 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep("dim_product", dims.dim_product(self.silver_product, self.as_of))
+        return self._keep("dim_product", dims.dim_product(self.silver_product, self.as_of), small=True)
 
     # -- Gold fact and marts -------------------------------------------------
     @cached_property
@@ -227,6 +247,11 @@ class Warehouse:
         return marts.budget_monthly(self.dim_date, as_of=self.as_of)
 
 
+def default_store(spark: SparkSession) -> str | None:
+    """A fresh folder for layer tables under the shared storage, or None without one."""
+    return work_dir(spark, "warehouse") if shared_storage(spark) else None
+
+
 _WAREHOUSES: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 

@@ -66,18 +66,12 @@ def work_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `df` once and return a frame that reads the stored result.
 
-    With `path`, the rows are written there as Parquet and read back. Otherwise
-    a reliable checkpoint in the session's checkpoint folder cuts the lineage;
-    without one the frame is persisted, spilling to disk.
+    With `path` (a folder in shared storage), the rows are written there as a
+    Parquet table and read back: the lineage is cut, an executor loss costs no
+    recomputation, and later readers get column pruning and filter pushdown.
+    Without a path the frame is persisted, spilling to disk.
     """
-    spark = df.sparkSession
     if path:
         df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    try:
-        has_dir = spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        has_dir = False
-    if has_dir:
-        return df.checkpoint(eager=True)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

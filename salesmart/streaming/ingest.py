@@ -63,7 +63,7 @@ def read_landing_stream(
     return reader.parquet(path)
 
 
-def _append_new(batch: DataFrame, target: str, partitioned: bool, report: StreamReport) -> None:
+def _append_new(batch: DataFrame, target: str, report: StreamReport) -> None:
     fresh = dedup_content(batch)
     existing = read_if_exists(batch.sparkSession, target)
     if existing is not None:
@@ -74,10 +74,8 @@ def _append_new(batch: DataFrame, target: str, partitioned: bool, report: Stream
             F.count(F.lit(1)).alias("rows"), F.count_distinct("_source_file").alias("files")
         ).first()
         if stats["rows"]:
-            writer = fresh.write.mode("append")
-            if partitioned:
-                writer = writer.partitionBy("dt")
-            writer.parquet(target)
+            # One partition per run: what a run appended is read by pruning.
+            fresh.write.mode("append").partitionBy("_batch_id").parquet(target)
         report.add(stats["files"], stats["rows"])
     finally:
         fresh.unpersist()
@@ -105,7 +103,7 @@ def ingest_stream(
     query = (
         stamped.writeStream.queryName(f"bronze_{spec.name}_{run_id}")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _epoch: _append_new(df, target, partitioned, report))
+        .foreachBatch(lambda df, _epoch: _append_new(df, target, report))
         .trigger(availableNow=True)
         .start()
     )
@@ -176,13 +174,12 @@ def dedup_stream_within(
     deduped = stamped.withWatermark("_ingestion_timestamp", f"{seconds} seconds").dropDuplicatesWithinWatermark(
         ["_record_hash"]
     )
-    writer = (
+    (
         deduped.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", target)
         .outputMode("append")
         .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    if spec.name in PARTITIONED:
-        writer = writer.partitionBy("dt")
-    writer.start().awaitTermination()
