@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import money
 from salesmart.operators.dims import date_key
-from salesmart.operators.joins import valid_on
+from salesmart.operators.joins import broadcast_if_small, valid_on
 
 FACT_COLUMNS = (
     "sales_key", "transaction_id", "order_id", "date_key", "customer_key", "product_key",
@@ -65,12 +65,12 @@ def fact_candidates(
     dates = dim_date.select(F.col("date_key").alias("_dk"))
     lines = lines.join(dates, lines["date_key"] == dates["_dk"], "left")
 
-    cust = dim_customer.select(
+    cust = broadcast_if_small(dim_customer.select(
         F.col("customer_id").alias("_cid"),
         "customer_key",
         F.col("effective_start_date").alias("_cs"),
         F.col("effective_end_date").alias("_ce"),
-    )
+    ))
     lines = lines.join(
         cust,
         (lines["customer_id"] == cust["_cid"])
@@ -78,7 +78,7 @@ def fact_candidates(
         "left",
     )
 
-    costs = product_costs(dim_product)
+    costs = broadcast_if_small(product_costs(dim_product))
     lines = lines.join(costs, lines["product_id"] == costs["product_id"], "left").drop(
         costs["product_id"]
     )
@@ -175,7 +175,7 @@ def enrich_sales(
     out = (
         fact.join(cal, "date_key")
         .join(reg, "region_key", "left")
-        .join(prod, "product_key")
-        .join(cust, "customer_key")
+        .join(broadcast_if_small(prod), "product_key")
+        .join(broadcast_if_small(cust), "customer_key")
     )
     return out.select(*ENRICHED_COLUMNS)

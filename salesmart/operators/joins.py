@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a reference table may have and still be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count a narrow lookup table (a few short columns) may have and
+# still be broadcast: about 1M rows of ~50 bytes, some 50 MB per executor.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

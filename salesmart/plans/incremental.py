@@ -35,6 +35,7 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import work_dir
 from salesmart.sources.bronze import bronze_table
+from salesmart.sources.tables import write_clustered
 
 STATE_TABLES = (
     "bronze_transactions", "transaction_quarantine", "silver_transactions", "dim_customer",
@@ -156,7 +157,9 @@ class IncrementalLoader:
         new_fact = fact.fact_sales(cand)
         prev_fact = self._read("fact_sales")
         fact_rows = keep_unchanged(prev_fact, new_fact, "sales_key") if prev_fact is not None else new_fact
-        versions["fact_sales"] = self._write("fact_sales", fact_rows, n)
+        versions["fact_sales"] = self._path("fact_sales", n)
+        write_clustered(fact_rows, versions["fact_sales"], ("date_key", "customer_key"),
+                        int(spark.conf.get("spark.sql.shuffle.partitions")))
         fact_sales = spark.read.parquet(versions["fact_sales"])
         enriched = fact.enrich_sales(fact_sales, broadcast_if_small(wh.dim_date),
                                      broadcast_if_small(wh.dim_region), dim_product, dim_customer)

@@ -23,6 +23,7 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import materialize, shared_storage, work_dir
 from salesmart.sources.bronze import append_updates, bronze_table
 from salesmart.sources.landing import LANDING_SPECS, read_landing
+from salesmart.sources.tables import write_clustered
 
 
 class Warehouse:
@@ -211,7 +212,15 @@ class Warehouse:
             broadcast_if_small(self.dim_sales_rep),
             run_time=self.run_time,
         )
-        return self._keep("fact_candidates", cand)
+        if self.store is None:
+            self.store = default_store(self.spark)
+        if self.store is None:
+            return materialize(cand, None)
+        # Stored clustered on (date_key, customer_key) so filters on either skip files.
+        path = os.path.join(self.store, "fact_candidates")
+        n_files = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        write_clustered(cand, path, ("date_key", "customer_key"), n_files)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def fact_sales(self) -> DataFrame:

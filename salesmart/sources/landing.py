@@ -100,19 +100,34 @@ def landing_table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df` redistributed round-robin when its scan has fewer partitions than the cluster has cores.
+
+    A landing export stored as one file with one row group is read by a single
+    task, which would then hash, type and pre-aggregate every row alone. Large
+    inputs arrive in many splits and pass through unchanged, so the extra
+    shuffle only ever applies to inputs small enough to afford it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_landing(spark: SparkSession, root: str, spec: LandingSpec | str) -> DataFrame:
     """Read a landing dataset stored as a Parquet table `<root>/<name>.parquet`.
 
     Only the payload and landing columns are selected, payload as text, so
-    column pruning reaches the scan.
+    column pruning reaches the scan; an under-split scan is spread over the cores.
     """
     spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
     df = spark.read.parquet(landing_table_path(root, spec.name))
-    return df.select(
+    cols = df.select(
         *[F.col(c).cast("string").alias(c) for c in spec.payload],
         F.col("source_file").cast("string").alias("source_file"),
         F.col("landed_at").cast("timestamp").alias("landed_at"),
     )
+    return spread(cols)
 
 
 def _with_file_lineage(df: DataFrame, spec: LandingSpec) -> DataFrame:
