@@ -25,7 +25,7 @@ import os
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF
@@ -69,6 +69,7 @@ class IncrementalLoader:
         self.runs: list[RunResult] = []
         self.audit_path = os.path.join(store, "audit")
         self._last_cutoff: _dt.datetime | None = None
+        self._fingerprint: tuple | None = None
 
     def _path(self, table: str, n: int) -> str:
         return os.path.join(self.store, table, f"v{n}")
@@ -102,9 +103,23 @@ class IncrementalLoader:
             fresh = fresh.join(prev_bronze.select("_record_hash"), "_record_hash", "left_anti")
         # Bronze is append-only: each run adds one partition of new payloads,
         # so the rows a run added are found by partition pruning.
-        fresh.write.mode("append").partitionBy("_batch_id").parquet(bronze_path)
+        added = Observation(f"bronze_added_{run_id}")
+        fresh.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
+            "_batch_id").parquet(bronze_path)
         versions["bronze_transactions"] = bronze_path
         bronze = spark.read.parquet(bronze_path)
+
+        # A run with no new lines and unchanged masters would rewrite every table
+        # with identical rows: keep the stored versions and only log the run.
+        fingerprint = master_fingerprint(wh)
+        if self.runs and added.get["rows"] == 0 and fingerprint == self._fingerprint:
+            prev = self.runs[-1]
+            self._log_run(bronze, spark.read.parquet(prev.versions["silver_transactions"]),
+                          spark.read.parquet(prev.versions["transaction_quarantine"]), run_id, started)
+            result = RunResult(run_id, dict(prev.versions), dict(prev.counts))
+            self.runs.append(result)
+            return result
+        self._fingerprint = fingerprint
         fresh_rows = bronze.where(F.col("_batch_id") == run_id)
 
         # 2. Check new lines and still-quarantined lines against current masters.
@@ -169,11 +184,8 @@ class IncrementalLoader:
             "mart_customer_segmentation", marts.customer_segmentation(fact_sales, dim_customer), n)
 
         # 6. Audit row for this run.
-        ended = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        audit.audit_run(
-            bronze, silver, spark.read.parquet(versions["transaction_quarantine"]), run_id,
-            self.as_of, started, ended, pipeline_name="incremental_refresh",
-        ).write.mode("append").parquet(self.audit_path)
+        self._log_run(bronze, silver, spark.read.parquet(versions["transaction_quarantine"]),
+                      run_id, started)
 
         counts = {t: spark.read.parquet(p).count() for t, p in versions.items()}
         result = RunResult(run_id, versions, counts)
@@ -182,10 +194,41 @@ class IncrementalLoader:
             self._last_cutoff = landed_before
         return result
 
+    def _log_run(self, bronze, silver, quarantine, run_id: str, started: _dt.datetime) -> None:
+        ended = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        audit.audit_run(
+            bronze, silver, quarantine, run_id, self.as_of, started, ended,
+            pipeline_name="incremental_refresh",
+        ).write.mode("append").parquet(self.audit_path)
+
     def audit_table(self) -> DataFrame:
         return self.spark.read.parquet(self.audit_path)
 
 
+MASTERS = ("customer_master", "customer_updates", "product_master", "fx_rates", "sales_regions",
+           "sales_reps")
+
+
+def master_fingerprint(wh: Warehouse) -> tuple:
+    """Row count and an order-independent content checksum of each master's landed rows.
+
+    One small aggregate over the (small) master tables; equal fingerprints mean
+    the masters a run would rebuild dimensions from have not changed.
+    """
+    parts = [
+        wh.landing(name).agg(
+            F.lit(name).alias("name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*wh.landing(name).columns).cast("decimal(38,0)")).alias("checksum"),
+        )
+        for name in MASTERS
+    ]
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    return tuple(sorted(tuple(r) for r in combined.collect()))
+
+
 def keep_unchanged(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """`new`, except that a row equal to its old version in every column but the
     timestamps keeps the old row, so an unchanged row is not rewritten."""
