@@ -181,6 +181,23 @@ def scd2_apply_sequence(
     return history.unionByName(opened)
 
 
+def scd2_apply_report(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Versions closed and opened by one application, and the dimension's total and current rows.
+
+    `changes` is the :func:`scd2_changes` classification of the same source
+    and `applied` the resulting dimension, so all four counts describe one
+    snapshot.
+    """
+    moved = changes.agg(
+        F.count_if(F.col("change_type") == "changed").alias("versions_closed"),
+        F.count_if(F.col("change_type").isin("new", "changed")).alias("versions_opened"),
+    )
+    sizes = applied.agg(
+        F.count(F.lit(1)).alias("total_versions"), F.count_if("is_current").alias("current_versions")
+    )
+    return moved.crossJoin(sizes)
+
+
 def scd2_stats(dim: DataFrame, key: str) -> DataFrame:
     """Versions, current rows, keys, versions per key (4 places) and changed keys."""
     per_key = dim.groupBy(key).agg(

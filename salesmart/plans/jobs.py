@@ -33,6 +33,12 @@ def bronze_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return read_bronze(spark, target, "sales_transactions")
 
 
+def bronze_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written per Bronze table by a full batch load."""
+    written = load_bronze(spark, root, work_dir(spark, "bronze"))
+    return spark.createDataFrame(sorted(written.items()), "table_name string, rows_written long")
+
+
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Files, rows and landing times per landing dataset, flagging empty ones."""
     return inventory.landing_inventory(spark, root)

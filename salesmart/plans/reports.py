@@ -163,6 +163,25 @@ def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
     return out.select("customer_id", "customer_key", "change_type", "changed_columns")
 
 
+def scd2_apply_report(spark: SparkSession, root: str) -> DataFrame:
+    """Versions the change feed closed and opened, with the dimension's total and current rows."""
+    from salesmart.operators.dims import _with_customer_key
+
+    wh = warehouse_for(spark, root)
+    src = _with_customer_key(wh.silver_customer_changes)
+    changes = scd2.scd2_changes(wh.dim_customer_initial, src, "customer_key", CUSTOMER_TRACKED)
+    return scd2.scd2_apply_report(changes, wh.dim_customer)
+
+
+def silver_orders_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers left out of Silver because their total is missing or negative."""
+    dropped = warehouse_for(spark, root).silver_orders_and_dropped[1]
+    return dropped.select(
+        "order_id", "customer_id", "order_date", "total_amount", "currency", "_source_file",
+        "_record_hash",
+    )
+
+
 def scd2_stats(spark: SparkSession, root: str) -> DataFrame:
     return scd2.scd2_stats(warehouse_for(spark, root).dim_customer, "customer_key")
 

@@ -49,11 +49,19 @@ def append_updates(bronze: DataFrame, updates: DataFrame, batch_id: str = UPDATE
 
 
 def landed_counts(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, int]:
-    """Rows landed per dataset; a missing table counts 0."""
-    from salesmart.sources.inventory import landing_inventory
+    """Rows landed per dataset; a missing table counts 0.
 
-    inv = landing_inventory(spark, root, names)
-    return {r["dataset"]: r["rows"] for r in inv.select("dataset", "rows").collect()}
+    A count that needs no column is answered from Parquet footers, so this
+    check reads no data.
+    """
+    from salesmart.sources.inventory import read_if_exists
+    from salesmart.sources.landing import landing_table_path
+
+    counts = {}
+    for name in names:
+        table = read_if_exists(spark, landing_table_path(root, name))
+        counts[name] = 0 if table is None else table.count()
+    return counts
 
 
 def load_bronze(

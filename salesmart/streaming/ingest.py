@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.bronze import PARTITIONED
 from salesmart.sources.inventory import read_if_exists
-from salesmart.sources.landing import LANDING_SPECS, LandingSpec
+from salesmart.sources.landing import LANDING_SPECS, LandingSpec, spread
 from salesmart.sources.lineage import dedup_content, with_lineage
 
 
@@ -63,8 +63,11 @@ def read_landing_stream(
     return reader.parquet(path)
 
 
-def _append_new(batch: DataFrame, target: str, report: StreamReport) -> None:
-    fresh = dedup_content(batch)
+def _append_new(batch: DataFrame, spec: LandingSpec, run_id: str, target: str,
+                report: StreamReport) -> None:
+    """Stamp one micro-batch of landing rows and append the payloads not yet in `target`."""
+    stamped = with_lineage(spread(batch), spec.payload, run_id, with_dt=spec.name in PARTITIONED)
+    fresh = dedup_content(stamped)
     existing = read_if_exists(batch.sparkSession, target)
     if existing is not None:
         fresh = fresh.join(existing.select("_record_hash"), "_record_hash", "left_anti")
@@ -96,14 +99,12 @@ def ingest_stream(
     Returns the running query and its report; call `awaitTermination()`.
     """
     spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
-    partitioned = spec.name in PARTITIONED
     report = StreamReport(spec.name, run_id)
     stream = read_landing_stream(spark, path, spec, glob, max_files_per_trigger)
-    stamped = with_lineage(stream, spec.payload, run_id, with_dt=partitioned)
     query = (
-        stamped.writeStream.queryName(f"bronze_{spec.name}_{run_id}")
+        stream.writeStream.queryName(f"bronze_{spec.name}_{run_id}")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _epoch: _append_new(df, target, report))
+        .foreachBatch(lambda df, _epoch: _append_new(df, spec, run_id, target, report))
         .trigger(availableNow=True)
         .start()
     )
@@ -168,7 +169,11 @@ def dedup_stream_within(
     within the horizon never does.
     """
     spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
-    stream = read_landing_stream(spark, path, spec, glob)
+    # File micro-batches of a few large files arrive in few splits; spreading them
+    # round-robin lets every core hash rows before the keyed state shuffle.
+    stream = read_landing_stream(spark, path, spec, glob).repartition(
+        spark.sparkContext.defaultParallelism
+    )
     stamped = with_lineage(stream, spec.payload, batch_id, with_dt=spec.name in PARTITIONED)
     seconds = int(horizon.total_seconds())
     deduped = stamped.withWatermark("_ingestion_timestamp", f"{seconds} seconds").dropDuplicatesWithinWatermark(
