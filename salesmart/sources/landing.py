@@ -86,6 +86,9 @@ SALES_REPS = LandingSpec(
     ("sales_rep_id", "sales_rep_name", "region_id", "sales_rep_email", "hire_date", "status"),
 )
 
+# Datasets that grow with the business (the rest are master and reference data).
+HIGH_VOLUME = ("sales_transactions", "sales_orders")
+
 LANDING_SPECS: dict[str, LandingSpec] = {
     s.name: s
     for s in (
@@ -118,7 +121,8 @@ def read_landing(spark: SparkSession, root: str, spec: LandingSpec | str) -> Dat
     """Read a landing dataset stored as a Parquet table `<root>/<name>.parquet`.
 
     Only the payload and landing columns are selected, payload as text, so
-    column pruning reaches the scan; an under-split scan is spread over the cores.
+    column pruning reaches the scan. A high-volume dataset whose scan is
+    under-split is spread over the cores; master data is small and stays as read.
     """
     spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
     df = spark.read.parquet(landing_table_path(root, spec.name))
@@ -127,7 +131,7 @@ def read_landing(spark: SparkSession, root: str, spec: LandingSpec | str) -> Dat
         F.col("source_file").cast("string").alias("source_file"),
         F.col("landed_at").cast("timestamp").alias("landed_at"),
     )
-    return spread(cols)
+    return spread(cols) if spec.name in HIGH_VOLUME else cols
 
 
 def _with_file_lineage(df: DataFrame, spec: LandingSpec) -> DataFrame:

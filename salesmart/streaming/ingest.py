@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.bronze import PARTITIONED
 from salesmart.sources.inventory import read_if_exists
-from salesmart.sources.landing import LANDING_SPECS, LandingSpec, spread
+from salesmart.sources.landing import HIGH_VOLUME, LANDING_SPECS, LandingSpec, spread
 from salesmart.sources.lineage import dedup_content, with_lineage
 
 
@@ -66,7 +66,8 @@ def read_landing_stream(
 def _append_new(batch: DataFrame, spec: LandingSpec, run_id: str, target: str,
                 report: StreamReport) -> None:
     """Stamp one micro-batch of landing rows and append the payloads not yet in `target`."""
-    stamped = with_lineage(spread(batch), spec.payload, run_id, with_dt=spec.name in PARTITIONED)
+    rows = spread(batch) if spec.name in HIGH_VOLUME else batch
+    stamped = with_lineage(rows, spec.payload, run_id, with_dt=spec.name in PARTITIONED)
     fresh = dedup_content(stamped)
     existing = read_if_exists(batch.sparkSession, target)
     if existing is not None:
