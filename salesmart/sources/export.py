@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from salesmart.sources.lineage import partition_date
 
 
-def export_daily_csv(df: DataFrame, path: str, date_col: str, columns: Sequence[str]) -> None:
-    """Write `columns` as headered CSV into one `dt=YYYY-MM-DD` folder per `date_col` day.
+def export_daily_csv(
+    df: DataFrame, path: str, date_col: str, columns: Sequence[str], fmt: str = "csv"
+) -> None:
+    """Write `columns` as headered CSV (or JSON lines) into one `dt=YYYY-MM-DD` folder per `date_col` day.
 
     Spaces inside values are preserved; dates are written yyyy-MM-dd and
     decimals as plain digits. Rows are clustered by day before the write so
@@ -19,14 +21,15 @@ def export_daily_csv(df: DataFrame, path: str, date_col: str, columns: Sequence[
     input partition.
     """
     out = df.select(*columns, F.col(date_col).alias("dt"))
+    writer = out.repartition("dt").write.mode("overwrite").partitionBy("dt")
+    writer = writer.option("dateFormat", "yyyy-MM-dd")
+    if fmt == "json":
+        writer.option("ignoreNullFields", False).json(path)
+        return
     (
-        out.repartition("dt")
-        .write.mode("overwrite")
-        .option("header", True)
+        writer.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .partitionBy("dt")
         .csv(path)
     )
 

@@ -286,3 +286,21 @@ def test_change_feed_append_skips_known_payloads(spark):
     twice = append_updates(once, feed, "B2")
     assert once.count() == twice.count() == 2
     assert {r["_batch_id"] for r in once.collect()} == {"B1", "B2"}
+
+
+def test_generic_asof_join_and_fallback(spark):
+    from salesmart.operators.joins import asof_join, asof_join_fallback
+
+    facts = spark.createDataFrame(
+        [("K", _dt.date(2024, 1, 10)), ("K", _dt.date(2024, 2, 1)), ("K", _dt.date(2023, 12, 1))],
+        "k string, d date")
+    versions = spark.createDataFrame(
+        [("K", "old", None, _dt.date(2024, 1, 1), _dt.date(2024, 2, 1)),
+         ("K", "new", D("2.00"), _dt.date(2024, 2, 1), None)],
+        "k string, label string, cost decimal(18,2), effective_start_date date, effective_end_date date")
+    inner = {r["d"]: r["label"] for r in asof_join(facts, versions, "k", "d").collect()}
+    assert inner == {_dt.date(2024, 1, 10): "old", _dt.date(2024, 2, 1): "new"}
+    filled = {r["d"]: (r["label"], r["cost"]) for r in asof_join_fallback(facts, versions, "k", "d", ["label", "cost"]).collect()}
+    assert filled[_dt.date(2023, 12, 1)] == ("old", None)
+    assert filled[_dt.date(2024, 1, 10)] == ("old", None)
+    assert filled[_dt.date(2024, 2, 1)] == ("new", D("2.00"))
