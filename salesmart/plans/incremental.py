@@ -23,7 +23,8 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import threading
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,20 @@ class RunResult:
     run_id: str
     versions: dict[str, str]
     counts: dict[str, int]
+    step_seconds: dict[str, float] = field(default_factory=dict)
+
+
+class _Clock:
+    """Seconds spent per step of a run, for the run report."""
+
+    def __init__(self) -> None:
+        self.steps: dict[str, float] = {}
+        self._last = time.monotonic()
+
+    def mark(self, step: str) -> None:
+        now = time.monotonic()
+        self.steps[step] = round(now - self._last, 3)
+        self._last = now
 
 
 class IncrementalLoader:
@@ -91,6 +106,7 @@ class IncrementalLoader:
         wh = Warehouse(spark, self.root, as_of=self.as_of, run_time=self.run_time,
                        landed_before=landed_before, store=os.path.join(self.store, f"layers_v{n}"))
         versions: dict[str, str] = {}
+        clock = _Clock()
 
         # 1. Bronze: new payloads from rows landed since the previous run.
         landed = wh.landing("sales_transactions")
@@ -111,12 +127,14 @@ class IncrementalLoader:
 
         # A run with no new lines and unchanged masters would rewrite every table
         # with identical rows: keep the stored versions and only log the run.
+        clock.mark("bronze")
         fingerprint = master_fingerprint(wh)
         if self.runs and added.get["rows"] == 0 and fingerprint == self._fingerprint:
             prev = self.runs[-1]
             self._log_run(bronze, spark.read.parquet(prev.versions["silver_transactions"]),
                           spark.read.parquet(prev.versions["transaction_quarantine"]), run_id, started)
-            result = RunResult(run_id, dict(prev.versions), dict(prev.counts))
+            clock.mark("audit")
+            result = RunResult(run_id, dict(prev.versions), dict(prev.counts), clock.steps)
             self.runs.append(result)
             return result
         self._fingerprint = fingerprint
@@ -136,6 +154,7 @@ class IncrementalLoader:
             self.as_of,
         ).persist()
 
+        clock.mark("check")
         # 3. Quarantine: still-failing held lines (refreshed reasons) plus new rejects.
         rejected = quality.quarantine_rows(flagged, run_id)
         if prev_q is not None:
@@ -148,6 +167,7 @@ class IncrementalLoader:
             quarantine = rejected
         versions["transaction_quarantine"] = self._write("transaction_quarantine", quarantine, n)
 
+        clock.mark("quarantine")
         # 4. Silver: earliest valid copy per transaction id across old and new rows.
         candidates = transactions.silver_transactions(flagged, wh.silver_exchange_rate, keep_arrival=True)
         prev_silver = self._read("silver_transactions")
@@ -158,10 +178,12 @@ class IncrementalLoader:
         silver = spark.read.parquet(versions["silver_transactions"])
         flagged.unpersist()
 
+        clock.mark("silver")
         # 5. Dimensions, fact, marts.
-        versions["dim_customer"] = self._write("dim_customer", wh.dim_customer, n)
+        # The run's warehouse already stored its customer dimension as a table.
+        dim_customer = wh.dim_customer
+        versions["dim_customer"] = os.path.join(wh.store, "dim_customer")
         versions["dim_product"] = self._write("dim_product", wh.dim_product, n)
-        dim_customer = spark.read.parquet(versions["dim_customer"])
         dim_product = spark.read.parquet(versions["dim_product"])
         cand = fact.fact_candidates(
             silver.select(*transactions.SILVER_TRANSACTION_COLUMNS),
@@ -183,12 +205,14 @@ class IncrementalLoader:
         versions["mart_customer_segmentation"] = self._write(
             "mart_customer_segmentation", marts.customer_segmentation(fact_sales, dim_customer), n)
 
+        clock.mark("gold")
         # 6. Audit row for this run.
         self._log_run(bronze, silver, spark.read.parquet(versions["transaction_quarantine"]),
                       run_id, started)
 
         counts = {t: spark.read.parquet(p).count() for t, p in versions.items()}
-        result = RunResult(run_id, versions, counts)
+        clock.mark("audit")
+        result = RunResult(run_id, versions, counts, clock.steps)
         self.runs.append(result)
         if landed_before is not None:
             self._last_cutoff = landed_before
@@ -280,6 +304,8 @@ class IncrementalRuns:
         for t in STATE_TABLES:
             if t == "bronze_transactions":
                 changed = self.replay.counts[t] != self.refresh.counts[t]
+            elif self.replay.versions[t] == self.refresh.versions[t]:
+                changed = False
             else:
                 a = spark.read.parquet(self.refresh.versions[t])
                 b = spark.read.parquet(self.replay.versions[t])
