@@ -12,7 +12,7 @@ from salesmart.plans.sql import reference_sql
 
 SQL = reference_sql()
 # Jobs that write and re-read whole tables are slower; they run on the odd tables only.
-WRITING = {"bronze_batch_load", "bronze_stream_ingest", "stream_dedup_horizon"}
+WRITING = {"bronze_batch_load", "bronze_stream_ingest", "stream_dedup_horizon", "export_daily_files"}
 
 
 def _query(name):
