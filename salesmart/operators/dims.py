@@ -82,7 +82,7 @@ def dim_sales_rep(bronze_reps: DataFrame) -> DataFrame:
     )
 
 
-def _with_customer_key(silver_customers: DataFrame) -> DataFrame:
+def with_customer_key(silver_customers: DataFrame) -> DataFrame:
     return silver_customers.select(
         trailing_digits_key("customer_id").alias("customer_key"), *silver_customers.columns
     )
@@ -94,7 +94,7 @@ def dim_customer_initial(silver_customers: DataFrame, as_of: _dt.date = AS_OF) -
     The version starts at `created_date`, else `updated_date`, else `as_of`.
     """
     start = default_start("created_date", "updated_date", as_of=as_of)
-    return scd2_initial(_with_customer_key(silver_customers), "customer_key", start)
+    return scd2_initial(with_customer_key(silver_customers), "customer_key", start)
 
 
 def dim_customer_apply(dim: DataFrame, silver_changes: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -106,7 +106,7 @@ def dim_customer_apply(dim: DataFrame, silver_changes: DataFrame, as_of: _dt.dat
     """
     return scd2_apply(
         dim,
-        _with_customer_key(silver_changes),
+        with_customer_key(silver_changes),
         "customer_key",
         CUSTOMER_TRACKED,
         new_start=default_start("created_date", "updated_date", as_of=as_of),
@@ -120,7 +120,7 @@ def dim_customer_replay(
     """Apply groups of cleansed changes (one row per key per group) in `order_col` order."""
     return scd2_apply_sequence(
         dim,
-        _with_customer_key(changes_by_group).withColumn(order_col, F.col(order_col)),
+        with_customer_key(changes_by_group).withColumn(order_col, F.col(order_col)),
         "customer_key",
         CUSTOMER_TRACKED,
         order_col,

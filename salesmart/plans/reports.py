@@ -8,7 +8,6 @@ reports of one session reuse the same Bronze, Silver and Gold layers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.operators import audit, customers, dedup, marts, quality, revenue, scd2
 from salesmart.operators.dims import CUSTOMER_TRACKED
@@ -155,20 +154,20 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
     """The change feed's customers classified against the initial dimension."""
-    from salesmart.operators.dims import _with_customer_key
+    from salesmart.operators.dims import with_customer_key
 
     wh = warehouse_for(spark, root)
-    src = _with_customer_key(wh.silver_customer_changes)
+    src = with_customer_key(wh.silver_customer_changes)
     out = scd2.scd2_changes(wh.dim_customer_initial, src, "customer_key", CUSTOMER_TRACKED)
     return out.select("customer_id", "customer_key", "change_type", "changed_columns")
 
 
 def scd2_apply_report(spark: SparkSession, root: str) -> DataFrame:
     """Versions the change feed closed and opened, with the dimension's total and current rows."""
-    from salesmart.operators.dims import _with_customer_key
+    from salesmart.operators.dims import with_customer_key
 
     wh = warehouse_for(spark, root)
-    src = _with_customer_key(wh.silver_customer_changes)
+    src = with_customer_key(wh.silver_customer_changes)
     changes = scd2.scd2_changes(wh.dim_customer_initial, src, "customer_key", CUSTOMER_TRACKED)
     return scd2.scd2_apply_report(changes, wh.dim_customer)
 
@@ -330,4 +329,3 @@ def move_attribution(spark: SparkSession, root: str) -> DataFrame:
     return customers.move_attribution(wh.fact_sales, wh.dim_customer, wh.dim_region, wh.dim_date)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
