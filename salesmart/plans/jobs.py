@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF
-from salesmart.operators import audit, cleanse, dims, quality
+from salesmart.operators import audit, cleanse, dims, quality, transactions
+from salesmart.operators.dedup import keep_earliest
 from salesmart.plans.incremental import incremental_runs
 from salesmart.plans.reports import BRONZE_TRANSACTION_COLUMNS, DIM_CUSTOMER_COLUMNS
 from salesmart.plans.warehouse import Warehouse, warehouse_for
@@ -147,7 +148,21 @@ def quarantine_revalidation(
     ).select("_record_hash", "transaction_id", "customer_id", "product_id",
              F.array_join("_errors", ",").alias("old_errors"))
     now_valid = quality.valid_rows(new_flags).select("_record_hash")
-    return was.join(now_valid, "_record_hash", "left_semi")
+    released = was.join(now_valid, "_record_hash", "left_semi")
+
+    # Carry the release through: drop released lines from the old quarantine and
+    # upsert them into the old Silver, where the earliest copy per id still wins.
+    store = work_dir(spark, "revalidation")
+    hashes = released.select("_record_hash")
+    old.quarantine.join(hashes, "_record_hash", "left_anti").write.parquet(
+        os.path.join(store, "transaction_quarantine"))
+    freed = new_flags.join(hashes, "_record_hash", "left_semi")
+    candidates = transactions.silver_transactions(freed, new.silver_exchange_rate, keep_arrival=True)
+    upserted = keep_earliest(
+        old.silver_transactions_arrival.unionByName(candidates), "transaction_id",
+        list(transactions.ARRIVAL_ORDER))
+    upserted.write.parquet(os.path.join(store, "silver_transactions"))
+    return released
 
 
 def customer_history_replay(spark: SparkSession, root: str) -> DataFrame:

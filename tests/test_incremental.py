@@ -26,3 +26,15 @@ def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
     report = {r["table_name"]: r for r in runs.refresh_report().collect()}
     assert not any(r["replay_changed"] for t, r in report.items() if t != "audit")
     assert runs.audit_table().count() == 3
+
+
+def test_quarantine_revalidation_releases_only_referential_failures(spark, sf001):
+    from salesmart.plans import jobs
+
+    released = jobs.quarantine_revalidation(spark, sf001).collect()
+    assert all(set(r["old_errors"].split(",")) <= {"DQ_011", "DQ_012"} for r in released)
+    hashes = {r["_record_hash"] for r in released}
+    one_pass = Warehouse(spark, sf001)
+    valid_now = {r["_record_hash"] for r in one_pass.silver_transactions.select("_record_hash").collect()}
+    superseded = {r["_record_hash"] for r in one_pass.superseded.select("_record_hash").collect()}
+    assert hashes <= valid_now | superseded
