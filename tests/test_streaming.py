@@ -107,3 +107,28 @@ def test_batch_load_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expect.select(*back.columns).collect()))
     assert {r["dt"] for r in back.collect()} == {_dt.date(2024, 1, 1), None}
     assert back.where(F.col("dt").isNull()).count() == 1
+
+
+def test_csv_and_json_landing_readers_keep_text_and_file_lineage(spark, scratch):
+    from salesmart.sources.landing import read_csv, read_json
+
+    folder = os.path.join(scratch, "csv", "dt=2024-01-05")
+    os.makedirs(folder)
+    # Made-up export rows for the test.
+    with open(os.path.join(folder, "regions.csv"), "w") as f:
+        f.write("region_id,region_name,country,state,territory\n")
+        f.write("R01, North ,Landia,,Domestic\n")
+    df = read_csv(spark, os.path.join(scratch, "csv"), "sales_regions")
+    row = df.first()
+    assert row["region_name"] == " North " and row["state"] is None
+    assert row["source_file"].endswith("dt=2024-01-05/regions.csv") and row["landed_at"] is not None
+    with open(os.path.join(folder, "bad.csv"), "w") as f:
+        f.write("region_name,region_id,country,state,territory\nx,R02,L,S,T\n")
+    with pytest.raises(Exception):
+        read_csv(spark, os.path.join(scratch, "csv"), "sales_regions").collect()
+    jfolder = os.path.join(scratch, "json")
+    os.makedirs(jfolder)
+    with open(os.path.join(jfolder, "r.json"), "w") as f:
+        f.write('{"region_id": "R03", "region_name": "East", "state": null, "territory": 7}\n')
+    j = read_json(spark, jfolder, "sales_regions").first()
+    assert (j["region_id"], j["state"], j["territory"]) == ("R03", None, "7")
