@@ -80,7 +80,9 @@ class IncrementalLoader:
         self.root = root
         self.store = store
         self.as_of = as_of
-        self.run_time = run_time or _dt.datetime(as_of.year, as_of.month, as_of.day)
+        # Fact rows carry the time of the run that wrote them; a fixed `run_time`
+        # stamps every run with the same instant instead.
+        self.run_time = run_time
         self.runs: list[RunResult] = []
         self.audit_path = os.path.join(store, "audit")
         self._last_cutoff: _dt.datetime | None = None
@@ -103,7 +105,8 @@ class IncrementalLoader:
         """Load rows landed before `landed_before` (all rows when None) that are not loaded yet."""
         spark, n = self.spark, len(self.runs) + 1
         started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        wh = Warehouse(spark, self.root, as_of=self.as_of, run_time=self.run_time,
+        run_time = self.run_time or started.replace(microsecond=0)
+        wh = Warehouse(spark, self.root, as_of=self.as_of, run_time=run_time,
                        landed_before=landed_before, store=os.path.join(self.store, f"layers_v{n}"))
         versions: dict[str, str] = {}
         clock = _Clock()
@@ -189,7 +192,7 @@ class IncrementalLoader:
             silver.select(*transactions.SILVER_TRANSACTION_COLUMNS),
             broadcast_if_small(wh.dim_date), dim_customer, dim_product,
             broadcast_if_small(wh.dim_region), broadcast_if_small(wh.dim_sales_rep),
-            run_time=self.run_time,
+            run_time=run_time,
         )
         new_fact = fact.fact_sales(cand)
         prev_fact = self._read("fact_sales")
