@@ -36,7 +36,8 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import work_dir
 from salesmart.sources.bronze import bronze_table
-from salesmart.sources.tables import write_clustered
+from salesmart.sources.inventory import read_if_exists
+from salesmart.sources.tables import cluster
 
 STATE_TABLES = (
     "bronze_transactions", "transaction_quarantine", "silver_transactions", "dim_customer",
@@ -50,6 +51,16 @@ class RunResult:
     versions: dict[str, str]
     counts: dict[str, int]
     step_seconds: dict[str, float] = field(default_factory=dict)
+    fingerprints: dict[str, tuple] = field(default_factory=dict)
+
+
+def table_fingerprint(df: DataFrame) -> tuple:
+    """Row count and an order-independent checksum of every column of a table."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return (row["n"], row["h"])
 
 
 class _Clock:
@@ -96,6 +107,12 @@ class IncrementalLoader:
             return None
         return self.spark.read.parquet(self.runs[-1].versions[table])
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result to the store and read it back."""
+        path = os.path.join(self.store, "staging", name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _write(self, table: str, df: DataFrame, n: int) -> str:
         path = self._path(table, n)
         df.write.mode("overwrite").parquet(path)
@@ -137,7 +154,8 @@ class IncrementalLoader:
             self._log_run(bronze, spark.read.parquet(prev.versions["silver_transactions"]),
                           spark.read.parquet(prev.versions["transaction_quarantine"]), run_id, started)
             clock.mark("audit")
-            result = RunResult(run_id, dict(prev.versions), dict(prev.counts), clock.steps)
+            result = RunResult(run_id, dict(prev.versions), dict(prev.counts), clock.steps,
+                               dict(prev.fingerprints))
             self.runs.append(result)
             return result
         self._fingerprint = fingerprint
@@ -172,13 +190,18 @@ class IncrementalLoader:
 
         clock.mark("quarantine")
         # 4. Silver: earliest valid copy per transaction id across old and new rows.
+        #    Silver is partitioned by transaction month and only the months that
+        #    hold a candidate or an existing copy of a candidate's id are rewritten.
         candidates = transactions.silver_transactions(flagged, wh.silver_exchange_rate, keep_arrival=True)
-        prev_silver = self._read("silver_transactions")
-        if prev_silver is not None:
-            candidates = prev_silver.unionByName(candidates)
-        silver = keep_earliest(candidates, "transaction_id", list(transactions.ARRIVAL_ORDER))
-        versions["silver_transactions"] = self._write("silver_transactions", silver, n)
-        silver = spark.read.parquet(versions["silver_transactions"])
+        candidates = candidates.withColumn(MONTH, month_of("transaction_date"))
+        candidates = self._stage(candidates, f"silver_candidates_v{n}")
+        silver_path = os.path.join(self.store, "silver_transactions")
+        months = upsert_months(
+            spark, silver_path, candidates, "transaction_id", list(transactions.ARRIVAL_ORDER),
+            os.path.join(self.store, f"silver_staging_v{n}"),
+        )
+        versions["silver_transactions"] = silver_path
+        silver = spark.read.parquet(silver_path)
         flagged.unpersist()
 
         clock.mark("silver")
@@ -188,19 +211,49 @@ class IncrementalLoader:
         versions["dim_customer"] = os.path.join(wh.store, "dim_customer")
         versions["dim_product"] = self._write("dim_product", wh.dim_product, n)
         dim_product = spark.read.parquet(versions["dim_product"])
+        # The fact is partitioned by month too. Months to rebuild: those whose
+        # Silver rows changed, plus those holding lines of customers or products
+        # whose versions changed; reference tables that changed rebuild everything.
+        fact_path = os.path.join(self.store, "fact_sales")
+        prev_dims = self.runs[-1].versions if self.runs else None
+        ref_changed = reference_changed(spark, prev_dims or {}, wh, versions)
+        affected = None
+        if prev_dims is not None and months is not None and not ref_changed:
+            changed_ids = changed_keys(
+                spark.read.parquet(prev_dims["dim_customer"]), dim_customer, "customer_id"
+            ).union(changed_keys(
+                spark.read.parquet(prev_dims["dim_product"]), dim_product, "product_id"
+            ).select(F.col("product_id").alias("customer_id")))
+            moved = silver.join(
+                changed_ids.withColumnRenamed("customer_id", "_id"),
+                (silver["customer_id"] == F.col("_id")) | (silver["product_id"] == F.col("_id")),
+                "left_semi",
+            ).select(MONTH).distinct()
+            affected = sorted(set(months) | {r[MONTH] for r in moved.collect()})
+        scope = silver if affected is None else silver.where(F.col(MONTH).isin(affected))
         cand = fact.fact_candidates(
-            silver.select(*transactions.SILVER_TRANSACTION_COLUMNS),
+            scope.select(*transactions.SILVER_TRANSACTION_COLUMNS),
             broadcast_if_small(wh.dim_date), dim_customer, dim_product,
             broadcast_if_small(wh.dim_region), broadcast_if_small(wh.dim_sales_rep),
             run_time=run_time,
         )
-        new_fact = fact.fact_sales(cand)
-        prev_fact = self._read("fact_sales")
-        fact_rows = keep_unchanged(prev_fact, new_fact, "sales_key") if prev_fact is not None else new_fact
-        versions["fact_sales"] = self._path("fact_sales", n)
-        write_clustered(fact_rows, versions["fact_sales"], ("date_key", "customer_key"),
-                        int(spark.conf.get("spark.sql.shuffle.partitions")))
-        fact_sales = spark.read.parquet(versions["fact_sales"])
+        new_fact = fact.fact_sales(cand).withColumn(MONTH, month_of("transaction_date"))
+        if affected is not None:
+            prev_fact = spark.read.parquet(fact_path).where(F.col(MONTH).isin(affected))
+            new_fact = keep_unchanged(prev_fact, new_fact, "sales_key")
+        staging = self._stage(new_fact, f"fact_staging_v{n}")
+        present = {r[MONTH] for r in staging.select(MONTH).distinct().collect()}
+        if affected is None or set(affected) - present:
+            # A first load, a reference change, or a month left without rows:
+            # replace the whole table (its untouched months come from the old one).
+            full = staging if affected is None else spark.read.parquet(fact_path).where(
+                ~F.col(MONTH).isin(affected)).unionByName(staging)
+            full = self._stage(full, f"fact_full_v{n}")
+            write_partitions(full, fact_path, "overwrite", cluster_by=FACT_CLUSTER)
+        else:
+            write_partitions(staging, fact_path, "dynamic", cluster_by=FACT_CLUSTER)
+        versions["fact_sales"] = fact_path
+        fact_sales = spark.read.parquet(fact_path).drop(MONTH)
         enriched = fact.enrich_sales(fact_sales, broadcast_if_small(wh.dim_date),
                                      broadcast_if_small(wh.dim_region), dim_product, dim_customer)
         versions["mart_customer_monthly"] = self._write(
@@ -213,9 +266,10 @@ class IncrementalLoader:
         self._log_run(bronze, silver, spark.read.parquet(versions["transaction_quarantine"]),
                       run_id, started)
 
-        counts = {t: spark.read.parquet(p).count() for t, p in versions.items()}
+        prints = {t: table_fingerprint(spark.read.parquet(versions[t])) for t in STATE_TABLES}
+        counts = {t: fp[0] for t, fp in prints.items()}
         clock.mark("audit")
-        result = RunResult(run_id, versions, counts, clock.steps)
+        result = RunResult(run_id, versions, counts, clock.steps, prints)
         self.runs.append(result)
         if landed_before is not None:
             self._last_cutoff = landed_before
@@ -232,6 +286,93 @@ class IncrementalLoader:
         return self.spark.read.parquet(self.audit_path)
 
 
+# Partition column of Silver lines and fact rows: the transaction month as yyyyMM.
+MONTH = "txn_month"
+FACT_CLUSTER = ("date_key", "customer_key")
+
+
+def month_of(date_col: str):
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
+def write_partitions(df: DataFrame, path: str, mode: str,
+                     cluster_by: tuple[str, str] | None = None) -> None:
+    """Write `df` partitioned by month: replace the table, or only the months present.
+
+    With `cluster_by`, rows are range partitioned on (month, Z-order of the two
+    columns) and sorted within files, so each month's files cover compact boxes
+    of both columns.
+    """
+    if cluster_by:
+        df = cluster(df, cluster_by, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     leading=MONTH)
+    writer = df.write.mode("overwrite").partitionBy(MONTH)
+    if mode == "dynamic":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def upsert_months(
+    spark: SparkSession,
+    path: str,
+    candidates: DataFrame,
+    key: str,
+    order: list[str],
+    staging: str,
+) -> list[int] | None:
+    """Upsert `candidates` (earliest copy per `key` wins) into a month-partitioned table.
+
+    Only months holding a candidate or an existing row with a candidate's key
+    are recomputed and overwritten; the rest of the table is not touched.
+    Returns those months, or None when the table was written whole.
+    """
+    existing = read_if_exists(spark, path)
+    if existing is None:
+        write_partitions(keep_earliest(candidates, key, order), path, "overwrite")
+        return None
+    ids = candidates.select(key).distinct()
+    old_months = existing.join(ids, key, "left_semi").select(MONTH)
+    months = sorted({r[MONTH] for r in candidates.select(MONTH).union(old_months).distinct().collect()})
+    if not months:
+        return []
+    touched = existing.where(F.col(MONTH).isin(months))
+    kept = keep_earliest(touched.unionByName(candidates.select(*touched.columns)), key, order)
+    kept.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    present = {r[MONTH] for r in staged.select(MONTH).distinct().collect()}
+    if set(months) - present:
+        whole = existing.where(~F.col(MONTH).isin(months)).unionByName(staged)
+        whole.write.mode("overwrite").parquet(staging + "_whole")
+        write_partitions(spark.read.parquet(staging + "_whole"), path, "overwrite")
+        return None
+    write_partitions(staged, path, "dynamic")
+    return months
+
+
+def changed_keys(old: DataFrame, new: DataFrame, id_col: str) -> DataFrame:
+    """Ids whose versions differ between two states of a dimension."""
+    cols = [c for c in new.columns if c in old.columns]
+    diff = old.select(*cols).exceptAll(new.select(*cols)).unionByName(
+        new.select(*cols).exceptAll(old.select(*cols)))
+    return diff.select(id_col).distinct()
+
+
+def reference_changed(spark: SparkSession, prev: dict[str, str], wh: Warehouse,
+                      versions: dict[str, str]) -> bool:
+    """True when the region or sales-rep dimension differs from the previous run's."""
+    changed = False
+    for name, df in (("dim_region", wh.dim_region), ("dim_sales_rep", wh.dim_sales_rep)):
+        path = os.path.join(os.path.dirname(versions["dim_customer"]), f"ref_{name}")
+        df.write.mode("overwrite").parquet(path)
+        versions[name] = path
+        if name not in prev:
+            changed = True
+            continue
+        old, new = spark.read.parquet(prev[name]), spark.read.parquet(path)
+        changed = changed or old.exceptAll(new).limit(1).count() + new.exceptAll(old).limit(1).count() > 0
+    return changed
+
+
 MASTERS = ("customer_master", "customer_updates", "product_master", "fx_rates", "sales_regions",
            "sales_reps")
 
@@ -305,14 +446,7 @@ class IncrementalRuns:
         spark = self.loader.spark
         rows = []
         for t in STATE_TABLES:
-            if t == "bronze_transactions":
-                changed = self.replay.counts[t] != self.refresh.counts[t]
-            elif self.replay.versions[t] == self.refresh.versions[t]:
-                changed = False
-            else:
-                a = spark.read.parquet(self.refresh.versions[t])
-                b = spark.read.parquet(self.replay.versions[t])
-                changed = a.exceptAll(b).limit(1).count() + b.exceptAll(a).limit(1).count() > 0
+            changed = self.replay.fingerprints[t] != self.refresh.fingerprints[t]
             rows.append((t, self.first.counts[t], self.refresh.counts[t], self.replay.counts[t], changed))
         audit_rows = self.audit_table().count()
         rows.append(("audit", 1, 2, audit_rows, True))

@@ -38,14 +38,17 @@ def z_value(a: Column, b: Column, bits: int = Z_BITS) -> Column:
     return out
 
 
-def cluster(df: DataFrame, columns: tuple[str, str], n_files: int) -> DataFrame:
+def cluster(df: DataFrame, columns: tuple[str, str], n_files: int,
+            leading: str | None = None) -> DataFrame:
     """`df` range-partitioned into `n_files` parts along a Z-order curve of two columns.
 
     Each column is scaled between its minimum and maximum (one small global
     aggregate), the scaled values' bits are interleaved, and rows are range
     partitioned and sorted on that value. Every output file then covers a
     compact box of both columns, so Parquet min/max statistics let a filter on
-    either column skip most files. NULLs sort first.
+    either column skip most files. NULLs sort first. With `leading`, rows are
+    ordered by that column first (a partition column written next), then by
+    the curve.
     """
     a, b = columns
     bounds = df.agg(
@@ -57,7 +60,8 @@ def cluster(df: DataFrame, columns: tuple[str, str], n_files: int) -> DataFrame:
         _scaled(F.col(b), F.col("_blo"), F.col("_bhi"), Z_BITS),
     )
     keyed = with_bounds.withColumn("_z", z).drop("_alo", "_ahi", "_blo", "_bhi")
-    return keyed.repartitionByRange(n_files, "_z").sortWithinPartitions("_z").drop("_z")
+    order = [leading, "_z"] if leading else ["_z"]
+    return keyed.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("_z")
 
 
 def write_clustered(df: DataFrame, path: str, columns: tuple[str, str], n_files: int) -> None:

@@ -23,6 +23,10 @@ def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
     silver_inc = runs.loader.spark.read.parquet(runs.refresh.versions["silver_transactions"])
     cols = [c for c in one_pass.silver_transactions.columns]
     assert silver_inc.select(*cols).exceptAll(one_pass.silver_transactions).count() == 0
+    stamps = ["created_timestamp", "updated_timestamp"]
+    fact_inc = spark.read.parquet(runs.refresh.versions["fact_sales"]).drop("txn_month", *stamps)
+    fact_one = one_pass.fact_sales.drop(*stamps).select(*fact_inc.columns)
+    assert fact_inc.exceptAll(fact_one).count() == 0 and fact_one.exceptAll(fact_inc).count() == 0
     report = {r["table_name"]: r for r in runs.refresh_report().collect()}
     assert not any(r["replay_changed"] for t, r in report.items() if t != "audit")
     assert runs.audit_table().count() == 3
