@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,32 @@ from salesmart.sources.lineage import with_lineage
 from salesmart.streaming.ingest import dedup_stream_within, ingest_streams
 
 
+_LOADS: dict[tuple, tuple[str, dict[str, int]]] = {}
+_LOCK = threading.Lock()
+
+
+def batch_load(spark: SparkSession, root: str) -> tuple[str, dict[str, int]]:
+    """The session's full Bronze batch load of `root`: its folder and rows written per table.
+
+    Run once per session and landing root; later callers read the same tables.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(root))
+    with _LOCK:
+        if key not in _LOADS:
+            target = work_dir(spark, "bronze")
+            _LOADS[key] = (target, load_bronze(spark, root, target))
+        return _LOADS[key]
+
+
 def bronze_batch_load(spark: SparkSession, root: str) -> DataFrame:
     """Write all eight Bronze tables (order lines partitioned by day); return the order lines."""
-    target = work_dir(spark, "bronze")
-    load_bronze(spark, root, target)
+    target, _ = batch_load(spark, root)
     return read_bronze(spark, target, "sales_transactions")
 
 
 def bronze_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows written per Bronze table by a full batch load."""
-    written = load_bronze(spark, root, work_dir(spark, "bronze"))
+    _, written = batch_load(spark, root)
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows_written long")
 
 
