@@ -36,7 +36,7 @@ def export_daily_csv(
 
 def export_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per written day folder: number of CSV files and data rows (headers excluded)."""
-    back = spark.read.option("header", True).csv(path)
+    back = spark.read.option("header", True).option("multiLine", True).csv(path)
     files = back.select(F.col("_metadata.file_path").alias("_file"))
     return files.groupBy(partition_date("_file").alias("dt")).agg(
         F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")
