@@ -54,13 +54,20 @@ class RunResult:
     fingerprints: dict[str, tuple] = field(default_factory=dict)
 
 
-def table_fingerprint(df: DataFrame) -> tuple:
-    """Row count and an order-independent checksum of every column of a table."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return (row["n"], row["h"])
+def table_fingerprints(tables: dict[str, DataFrame]) -> dict[str, tuple]:
+    """Row count and an order-independent checksum of every column, per table, in one job."""
+    parts = [
+        df.agg(
+            F.lit(name).alias("t"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+        )
+        for name, df in tables.items()
+    ]
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    return {r["t"]: (r["n"], r["h"]) for r in combined.collect()}
 
 
 class _Clock:
@@ -266,7 +273,7 @@ class IncrementalLoader:
         self._log_run(bronze, silver, spark.read.parquet(versions["transaction_quarantine"]),
                       run_id, started)
 
-        prints = {t: table_fingerprint(spark.read.parquet(versions[t])) for t in STATE_TABLES}
+        prints = table_fingerprints({t: spark.read.parquet(versions[t]) for t in STATE_TABLES})
         counts = {t: fp[0] for t, fp in prints.items()}
         clock.mark("audit")
         result = RunResult(run_id, versions, counts, clock.steps, prints)
