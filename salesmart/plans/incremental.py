@@ -1,7 +1,10 @@
 """Incremental loads: each run carries newly landed rows through every layer.
 
-State tables live under a store folder, one version folder per run (a table
-being read cannot be overwritten in place). A run:
+State tables live under a store folder. Bronze is append-only, one partition
+per run. Silver and the fact are partitioned by transaction month and a run
+overwrites only the months it touches (computed into a staging folder first,
+since a table being read cannot be overwritten in place). Small tables
+(quarantine, dimensions, marts) get a new version folder per run. A run:
 
 1. appends to Bronze only the payloads not already there, read from rows
    landed since the previous run;
@@ -10,12 +13,14 @@ being read cannot be overwritten in place). A run:
    yet is released once that master arrives;
 3. rewrites the quarantine without released lines, plus new rejects;
 4. upserts valid lines into Silver, the earliest copy per transaction id
-   winning across old and new rows;
-5. rebuilds the dimensions from the (small) masters, upserts the fact
-   keeping rows whose content did not change, rebuilds the marts and appends
-   one audit row.
-
-Replaying a run with no new input leaves every table but the audit log as it was.
+   winning across old and new rows, in the months holding either copy;
+5. rebuilds the dimensions from the (small) masters, recomputes the fact for
+   the touched months and for months holding lines of customers or products
+   whose versions changed (keeping rows whose content did not change),
+   rebuilds the marts and appends one audit row.
+
+A run with no new lines and unchanged masters rewrites nothing and only logs
+itself, so replaying a load leaves every table but the audit log as it was.
 """
 
 from __future__ import annotations
