@@ -110,6 +110,7 @@ class IncrementalLoader:
         self.audit_path = os.path.join(store, "audit")
         self._last_cutoff: _dt.datetime | None = None
         self._fingerprint: tuple | None = None
+        self._ref_prints: dict[str, tuple] | None = None
 
     def _path(self, table: str, n: int) -> str:
         return os.path.join(self.store, table, f"v{n}")
@@ -228,7 +229,9 @@ class IncrementalLoader:
         # whose versions changed; reference tables that changed rebuild everything.
         fact_path = os.path.join(self.store, "fact_sales")
         prev_dims = self.runs[-1].versions if self.runs else None
-        ref_changed = reference_changed(spark, prev_dims or {}, wh, versions)
+        ref_prints = table_fingerprints({"dim_region": wh.dim_region, "dim_sales_rep": wh.dim_sales_rep})
+        ref_changed = ref_prints != self._ref_prints
+        self._ref_prints = ref_prints
         affected = None
         if prev_dims is not None and months is not None and not ref_changed:
             changed_ids = changed_keys(
@@ -369,22 +372,6 @@ def changed_keys(old: DataFrame, new: DataFrame, id_col: str) -> DataFrame:
     return diff.select(id_col).distinct()
 
 
-def reference_changed(spark: SparkSession, prev: dict[str, str], wh: Warehouse,
-                      versions: dict[str, str]) -> bool:
-    """True when the region or sales-rep dimension differs from the previous run's."""
-    changed = False
-    for name, df in (("dim_region", wh.dim_region), ("dim_sales_rep", wh.dim_sales_rep)):
-        path = os.path.join(os.path.dirname(versions["dim_customer"]), f"ref_{name}")
-        df.write.mode("overwrite").parquet(path)
-        versions[name] = path
-        if name not in prev:
-            changed = True
-            continue
-        old, new = spark.read.parquet(prev[name]), spark.read.parquet(path)
-        changed = changed or old.exceptAll(new).limit(1).count() + new.exceptAll(old).limit(1).count() > 0
-    return changed
-
-
 MASTERS = ("customer_master", "customer_updates", "product_master", "fx_rates", "sales_regions",
            "sales_reps")
 
