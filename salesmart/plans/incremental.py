@@ -17,7 +17,8 @@ since a table being read cannot be overwritten in place). Small tables
 5. rebuilds the dimensions from the (small) masters, recomputes the fact for
    the touched months and for months holding lines of customers or products
    whose versions changed (keeping rows whose content did not change),
-   rebuilds the marts and appends one audit row.
+   recomputes the customer marts for the customers those months or version
+   changes touch, and appends one audit row.
 
 A run with no new lines and unchanged masters rewrites nothing and only logs
 itself, so replaying a load leaves every table but the audit log as it was.
@@ -257,6 +258,17 @@ class IncrementalLoader:
             prev_fact = spark.read.parquet(fact_path).where(F.col(MONTH).isin(affected))
             new_fact = keep_unchanged(prev_fact, new_fact, "sales_key")
         staging = self._stage(new_fact, f"fact_staging_v{n}")
+        # Customers whose mart rows can change: those with lines in the rewritten
+        # months (before or after) and those whose dimension versions changed.
+        mart_customers = None
+        if affected is not None:
+            before = spark.read.parquet(fact_path).where(F.col(MONTH).isin(affected)).select("customer_key")
+            moved_keys = changed_keys(
+                spark.read.parquet(prev_dims["dim_customer"]), dim_customer, "customer_key")
+            mart_customers = self._stage(
+                before.unionByName(staging.select("customer_key")).unionByName(moved_keys).distinct(),
+                f"mart_customers_v{n}",
+            )
         present = {r[MONTH] for r in staging.select(MONTH).distinct().collect()}
         if affected is None or set(affected) - present:
             # A first load, a reference change, or a month left without rows:
@@ -269,12 +281,25 @@ class IncrementalLoader:
             write_partitions(staging, fact_path, "dynamic", cluster_by=FACT_CLUSTER)
         versions["fact_sales"] = fact_path
         fact_sales = spark.read.parquet(fact_path).drop(MONTH)
-        enriched = fact.enrich_sales(fact_sales, broadcast_if_small(wh.dim_date),
+        # Customer marts: recompute only the affected customers' rows from all of
+        # their lines (first purchase and lifetime revenue span every month) and
+        # keep the other customers' rows of the previous version.
+        mart_lines = fact_sales
+        if mart_customers is not None:
+            mart_lines = fact_sales.join(mart_customers, "customer_key", "left_semi")
+        enriched = fact.enrich_sales(mart_lines, broadcast_if_small(wh.dim_date),
                                      broadcast_if_small(wh.dim_region), dim_product, dim_customer)
-        versions["mart_customer_monthly"] = self._write(
-            "mart_customer_monthly", marts.customer_monthly(enriched), n)
-        versions["mart_customer_segmentation"] = self._write(
-            "mart_customer_segmentation", marts.customer_segmentation(fact_sales, dim_customer), n)
+        monthly = marts.customer_monthly(enriched)
+        segments = marts.customer_segmentation(mart_lines, dim_customer)
+        if mart_customers is not None:
+            others = {
+                t: self._read(t).join(mart_customers, "customer_key", "left_anti")
+                for t in ("mart_customer_monthly", "mart_customer_segmentation")
+            }
+            monthly = others["mart_customer_monthly"].unionByName(monthly)
+            segments = others["mart_customer_segmentation"].unionByName(segments)
+        versions["mart_customer_monthly"] = self._write("mart_customer_monthly", monthly, n)
+        versions["mart_customer_segmentation"] = self._write("mart_customer_segmentation", segments, n)
 
         clock.mark("gold")
         # 6. Audit row for this run.

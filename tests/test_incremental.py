@@ -27,6 +27,10 @@ def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
     fact_inc = spark.read.parquet(runs.refresh.versions["fact_sales"]).drop("txn_month", *stamps)
     fact_one = one_pass.fact_sales.drop(*stamps).select(*fact_inc.columns)
     assert fact_inc.exceptAll(fact_one).count() == 0 and fact_one.exceptAll(fact_inc).count() == 0
+    for table, expect_df in (("mart_customer_monthly", one_pass.customer_monthly),
+                             ("mart_customer_segmentation", one_pass.segmentation)):
+        got = spark.read.parquet(runs.refresh.versions[table]).select(*expect_df.columns)
+        assert got.exceptAll(expect_df).count() == 0 and expect_df.exceptAll(got).count() == 0, table
     report = {r["table_name"]: r for r in runs.refresh_report().collect()}
     assert not any(r["replay_changed"] for t, r in report.items() if t != "audit")
     assert runs.audit_table().count() == 3
