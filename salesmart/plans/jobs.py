@@ -62,20 +62,44 @@ def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inventory.landing_inventory(spark, root)
 
 
+_STREAMS: dict[tuple, tuple[str, DataFrame]] = {}
+
+
+def stream_runs(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """Two stream runs of every landing table into one Bronze folder, once per session.
+
+    The second run restarts from the same checkpoints with no new input and
+    must append nothing. Returns the Bronze folder and the per-run report.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(root))
+    with _LOCK:
+        if key not in _STREAMS:
+            base = work_dir(spark, "stream")
+            ckpt, target = os.path.join(base, "checkpoints"), os.path.join(base, "bronze")
+            first = ingest_streams(spark, root, ckpt, target, run_id="S1")
+            again = ingest_streams(spark, root, ckpt, target, run_id="S2")
+            report = first.unionByName(again)
+            report.write.parquet(os.path.join(base, "report"))
+            _STREAMS[key] = (target, spark.read.parquet(os.path.join(base, "report")))
+        return _STREAMS[key]
+
+
 def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream every landing table into Bronze, then restart once with no new input.
 
-    The second run must append nothing. Returns the Bronze order lines.
+    Returns the Bronze order lines.
     """
-    base = work_dir(spark, "stream")
-    ckpt, target = os.path.join(base, "checkpoints"), os.path.join(base, "bronze")
-    ingest_streams(spark, root, ckpt, target, run_id="S1")
-    ingest_streams(spark, root, ckpt, target, run_id="S2")
+    target, _ = stream_runs(spark, root)
     return spark.read.parquet(os.path.join(target, "sales_transactions")).select(
         *BRONZE_TRANSACTION_COLUMNS
     )
 
 
+def stream_ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """New files and rows each stream appended, per landing table and run."""
+    return stream_runs(spark, root)[1]
+
+
 def stream_dedup_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Stream order lines, dropping repeated payloads within a 7-day landing horizon."""
     base = work_dir(spark, "horizon")
