@@ -143,10 +143,27 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def raw_json(raw: str = "_raw") -> Column:
+    """The received payload struct as JSON text, NULL fields written as null."""
+    return F.to_json(F.col(raw), {"ignoreNullFields": "false"})
+
+
+def compact_raw(flagged: DataFrame) -> DataFrame:
+    """Flagged lines keeping the received payload only where a line was rejected.
+
+    Valid lines never need it, so storing `_raw_json` for rejects alone keeps
+    the stored flagged table close to the size of the typed columns.
+    """
+    return flagged.withColumn(
+        "_raw_json", F.when(F.size("_errors") > 0, raw_json())
+    ).drop("_raw")
+
+
 def quarantine_rows(flagged: DataFrame, batch_id: str, system: str = SOURCE_SYSTEM) -> DataFrame:
     """Rejected lines as received: JSON payload (NULLs written as null), reasons, lineage."""
+    payload = F.col("_raw_json") if "_raw_json" in flagged.columns else raw_json()
     return rejected_rows(flagged).select(
-        F.to_json(F.col("_raw"), {"ignoreNullFields": "false"}).alias("record_data"),
+        payload.alias("record_data"),
         F.col("_errors").alias("error_reason"),
         F.lit(system).alias("source_system"),
         F.lit(batch_id).alias("batch_id"),

@@ -44,7 +44,7 @@ def silver_transactions(flagged: DataFrame, rates: DataFrame, keep_arrival: bool
     the one in force on the transaction date (1 when none). With
     `keep_arrival`, `_ingestion_timestamp` is kept for later upserts.
     """
-    valid = valid_rows(flagged).drop("_errors", "_raw")
+    valid = valid_rows(flagged).drop("_errors", "_raw", "_raw_json")
     kept = keep_earliest(valid, "transaction_id", list(ARRIVAL_ORDER))
     labelled = kept.withColumn("transaction_status", relabel_status())
     usd = convert_currency(labelled, rates, date_col="transaction_date", amounts=USD_AMOUNTS)

@@ -141,7 +141,7 @@ class Warehouse:
             self.silver_product.select("product_id"),
             self.as_of,
         )
-        return self._keep("flagged_transactions", flagged)
+        return self._keep("flagged_transactions", quality.compact_raw(flagged))
 
     @cached_property
     def silver_transactions_arrival(self) -> DataFrame:
