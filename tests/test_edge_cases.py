@@ -304,3 +304,26 @@ def test_generic_asof_join_and_fallback(spark):
     assert filled[_dt.date(2023, 12, 1)] == ("old", None)
     assert filled[_dt.date(2024, 1, 10)] == ("old", None)
     assert filled[_dt.date(2024, 2, 1)] == ("new", D("2.00"))
+
+
+def test_resent_order_header_replaces_earlier_and_bad_totals_are_dropped(spark):
+    from salesmart.sources.landing import LANDING_SPECS
+
+    spec = LANDING_SPECS["sales_orders"]
+    base = {"order_id": "SO1", "customer_id": "C10001", "order_date": "2024-03-01",
+            "order_status": "Pending", "total_amount": "100.00", "currency": "eur", "region_id": "R01",
+            "sales_rep_id": "SR001", "source_system": "ERP"}
+    rows = [
+        {**base},
+        {**base, "order_status": " completed ", "source_file": "g", "landed_at": T0 + _dt.timedelta(days=3)},
+        {**base, "order_id": "SO2", "total_amount": "-5.00"},
+        {**base, "order_id": "SO3", "total_amount": None},
+    ]
+    data = [tuple(r.get(c) for c in spec.payload) + (r.get("source_file", "f"), r.get("landed_at", T0))
+            for r in rows]
+    bronze = bronze_table(spark.createDataFrame(data, spec.landing_schema), "sales_orders")
+    kept, dropped = cleanse.clean_orders(bronze, _rates(spark, [("EUR", "1.5", _dt.date(2024, 1, 1))]))
+    out = {r["order_id"]: r for r in kept.collect()}
+    assert set(out) == {"SO1"} and out["SO1"]["order_status"] == "COMPLETED"
+    assert out["SO1"]["total_amount_usd"] == D("150.00") and out["SO1"]["currency"] == "EUR"
+    assert sorted(r["order_id"] for r in dropped.collect()) == ["SO2", "SO3"]
