@@ -200,16 +200,26 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return self._keep("dim_product", dims.dim_product(self.silver_product, self.as_of), small=True)
 
+    @cached_property
+    def lookup_dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Calendar, region and rep dimensions, each marked for broadcast after its size check."""
+        return (
+            broadcast_if_small(self.dim_date),
+            broadcast_if_small(self.dim_region),
+            broadcast_if_small(self.dim_sales_rep),
+        )
+
     # -- Gold fact and marts -------------------------------------------------
     @cached_property
     def fact_candidates(self) -> DataFrame:
+        dates, regions, reps = self.lookup_dims
         cand = fact.fact_candidates(
             self.silver_transactions,
-            broadcast_if_small(self.dim_date),
+            dates,
             self.dim_customer,
             self.dim_product,
-            broadcast_if_small(self.dim_region),
-            broadcast_if_small(self.dim_sales_rep),
+            regions,
+            reps,
             run_time=self.run_time,
         )
         if self.store is None:
@@ -232,10 +242,11 @@ class Warehouse:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        dates, regions, _ = self.lookup_dims
         enriched = fact.enrich_sales(
             self.fact_sales,
-            broadcast_if_small(self.dim_date),
-            broadcast_if_small(self.dim_region),
+            dates,
+            regions,
             self.dim_product,
             self.dim_customer,
         )
