@@ -59,3 +59,11 @@ def test_file_listing_and_table_writer(spark):
     assert spark.read.parquet(os.path.join(folder, "t")).count() == 3
     listing = file_inventory(spark, os.path.join(folder, "t")).first()
     assert listing["files"] >= 3 and listing["bytes"] > 0
+
+
+def test_upsert_reduces_source_to_latest_per_key_first(spark):
+    target = spark.createDataFrame([("k1", "old", 1)], "k string, v string, seq int")
+    source = spark.createDataFrame([("k1", "mid", 2), ("k1", "new", 3), ("k2", "x", 1)], "k string, v string, seq int")
+    out = {r["k"]: r["v"] for r in upsert.upsert(target, source, "k", order_by=["seq"]).collect()}
+    assert out == {"k1": "new", "k2": "x"}
+    assert {r["k"]: r["v"] for r in upsert.upsert(None, source, "k", order_by=["seq"]).collect()} == out
