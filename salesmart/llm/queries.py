@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, quality, rules, sharding, simhash, toxicity
+from salesmart.llm import bpe, chat, mixing, quality, rules, sharding, simhash, toxicity
 from salesmart.llm.labelled import sample, split_of
 
 SHARDS = 16
@@ -89,3 +89,27 @@ def token_ids(spark: SparkSession, root: str, ranks_file: str | None = None) ->
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Conversations (`conv_id`, `turn`, `role`, `text`) as training text, with what is read back from
+    it: the number and digest of the turns, and the length and digest of the text under the loss mask."""
+    log = conversations.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    read = chat.render(chat.fold_events(log)).select(
+        "conv_id", "formatted", chat.parse(F.col("formatted")).alias("turns"), chat.learned_text(F.col("segments")).alias("loss")
+    )
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the mix takes, beside its source's size and target."""
+    mixed = mixing.mix(_table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
