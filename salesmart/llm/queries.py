@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, chat, mixing, quality, rules, sharding, simhash, toxicity
+from salesmart.llm import bpe, chat, mixing, neighbours, quality, rules, sharding, simhash, toxicity
 from salesmart.llm.labelled import sample, split_of
 
 SHARDS = 16
@@ -113,3 +113,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
     mixed = mixing.mix(_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
