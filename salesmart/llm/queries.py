@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, chat, mixing, neighbours, quality, rules, sharding, simhash, toxicity
+from salesmart.llm import bpe, chat, mixing, neighbours, quality, rules, scoring, sharding, simhash, toxicity
 from salesmart.llm.labelled import sample, split_of
 
 SHARDS = 16
@@ -42,22 +42,16 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, root: str) -> quality.QualityModel:
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality classifier, fitted on a sample of the labels outside fold 0 of 5."""
     learn = split_of(F.col("doc_id"), 5) != 0
-    texts, labels = sample(
-        _table(spark, root, "documents"), _table(spark, root, "labels"), "quality", learn, TRAINING_DOCUMENTS
-    )
-    return quality.train(texts, labels)
+    return quality.train(*sample(docs, labels, "quality", learn, TRAINING_DOCUMENTS))
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity classifier, fitted on a sample of the labels outside fold 2 of 4."""
     learn = split_of(F.col("doc_id"), 4) != 2
-    texts, labels = sample(
-        _table(spark, root, "documents"), _table(spark, root, "labels"), "toxic", learn, TRAINING_DOCUMENTS
-    )
-    return toxicity.train(texts, labels)
+    return toxicity.train(*sample(docs, labels, "toxic", learn, TRAINING_DOCUMENTS))
 
 
 def _scored(docs: DataFrame, model, held_out) -> DataFrame:
@@ -67,21 +61,24 @@ def _scored(docs: DataFrame, model, held_out) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, and whether its label was kept from the classifier."""
-    held_out = split_of(F.col("doc_id"), 5) == 0
-    return _scored(_table(spark, root, "documents"), quality_model(spark, root), held_out)
+    docs, held_out = _table(spark, root, "documents"), split_of(F.col("doc_id"), 5) == 0
+    return _scored(docs, quality_model(docs, _table(spark, root, "labels")), held_out)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score, and whether its label was kept from the classifier."""
-    held_out = split_of(F.col("doc_id"), 4) == 2
-    return _scored(_table(spark, root, "documents"), toxicity_model(spark, root), held_out)
+    docs, held_out = _table(spark, root, "documents"), split_of(F.col("doc_id"), 4) == 2
+    return _scored(docs, toxicity_model(docs, _table(spark, root, "labels")), held_out)
+
+
+def _ranks(spark: SparkSession, ranks_file: str | None) -> list[tuple[bytes, int]]:
+    return bpe.read_ranks(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
 def token_ids(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
     """Every document's number of byte-level BPE tokens, with digests of its ids and of the text
     decoded from them. The rank file is one of the folder TOKENIZER_DIR by default."""
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ranks = bpe.read_ranks(spark, path)
+    ranks = _ranks(spark, ranks_file)
     decoded = bpe.decode(bpe.encode(_table(spark, root, "documents"), ranks), ranks)
     return decoded.select(
         "doc_id",
@@ -119,3 +116,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_scores(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
+    """Every document's log10 probability by the language model and by word counts alone, both learned
+    from the documents outside fold 2 of 7."""
+    docs, held_out = _table(spark, root, "documents"), split_of(F.col("doc_id"), 7) == 2
+    scored = scoring.score_documents(docs, ~held_out, _ranks(spark, ranks_file))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
