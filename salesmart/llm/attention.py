@@ -2,8 +2,8 @@
 
 The model reads windows that overlap by half: each window scores its second half and uses the first
 as context, so every token is scored once with at least half a window before it. An id is predicted in
-three steps, as the digits of a number, which needs three small softmaxes in place of a large one; the
-corpus counts of the ids are the steps' priors.
+steps, as the digits of a number, which needs a few small softmaxes in place of a large one; the corpus
+counts of the ids are the steps' priors.
 """
 
 from __future__ import annotations
@@ -14,15 +14,20 @@ import numpy as np
 
 HALF = 16
 WINDOW = 2 * HALF
-BASE = 37
+# An id is a number of DIGITS digits to this base; together they reach 50,625 ids.
+DIGITS, BASE = 4, 15
 MASKED = np.float32(-1e9)
+# Exponents below this don't overflow, so that no maximum need be taken off first.
+SAFE = 60
+# Adds up the probabilities of each step.
+STEPS = np.kron(np.eye(DIGITS), np.ones((BASE, 1))).astype(np.float32)
 
 
 def lay_out(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts of ids in one stream: inputs, the id to predict at each place, and where windows start.
 
-    A text is preceded and followed by `end`. Places between texts hold `end + 1` as input and -1 as
-    goal. A window's second half holds the goals it scores.
+    A text is preceded and followed by `end`. Places between texts hold `end + 1` as input, which
+    stands for nothing before the text, and -1 as goal. A window's second half holds the goals it scores.
     """
     sizes = [(len(ids) // HALF + 2) * HALF for ids in texts]
     inputs, goals = np.full(sum(sizes), end + 1), np.full(sum(sizes), -1)
@@ -42,15 +47,15 @@ def cut(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def priors(counts: np.ndarray) -> list[np.ndarray]:
     """Log shares of each digit given the ones before it, from the counts of the ids."""
-    padded = np.zeros(BASE**3)
+    padded = np.zeros(BASE**DIGITS)
     padded[: len(counts)] = counts + 0.05
-    digits = padded.reshape(BASE, BASE, BASE)
-    steps = (digits.sum((1, 2))[None], digits.sum(2), digits.reshape(-1, BASE))
-    return [np.log((s + 1e-6) / (s + 1e-6).sum(1, keepdims=True)).astype(np.float32) for s in steps]
+    steps = [padded.reshape(BASE**step, BASE, -1).sum(2) + 1e-6 for step in range(DIGITS)]
+    return [np.log(s / s.sum(1, keepdims=True)).astype(np.float32) for s in steps]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(-1, keepdims=True)
+    if scores.max() > SAFE:
+        scores -= scores.max(-1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(-1, keepdims=True)
     return scores
@@ -71,7 +76,7 @@ class AttentionModel:
         normal = lambda *shape: (random.normal(0, shape[0] ** -0.5, shape)).astype(np.float32)
         parts = {"embed": normal(vocabulary + 2, width) * vocabulary**0.5 * np.float32(0.5), "q": normal(width, width), "k": normal(width, width),
                  "v": normal(width, width), "near": np.zeros(WINDOW, np.float32), "in": normal(width, hidden),
-                 "bias": np.zeros(hidden, np.float32), "out": np.zeros((hidden, 3 * BASE), np.float32)}
+                 "bias": np.zeros(hidden, np.float32), "out": np.zeros((hidden, DIGITS * BASE), np.float32)}
         return cls(vocabulary, priors(counts), parts)
 
     def tables(self) -> list[np.ndarray]:
@@ -84,20 +89,21 @@ class AttentionModel:
         return np.where(distance >= 0, self.parts["near"][np.maximum(distance, 0)], MASKED)
 
     def forward(self, inputs: np.ndarray, targets: np.ndarray, tables: list[np.ndarray], mask: np.ndarray):
-        """Attention weights, the layers' values and the three steps' probabilities."""
+        """Attention weights, the layers' values, the steps' scores and the goals' digits."""
         p, (q, k, v), now = self.parts, tables, inputs[:, HALF:]
         keys, values = k[inputs], v[inputs]
         scores = np.matmul(q[now], keys.transpose(0, 2, 1)) + mask
-        scores += np.where(inputs > self.end, MASKED, np.float32(0))[:, None]
         weights = _softmax(scores)
         mixed = (p["embed"][now] + np.matmul(weights, values)).reshape(-1, values.shape[2])
         hidden = np.maximum(mixed @ p["in"] + p["bias"], 0)
         logits = hidden @ p["out"]
         goal = np.maximum(targets.ravel(), 0)
-        before = (np.zeros_like(goal), goal // BASE**2, goal // BASE)
-        steps = [_softmax(logits[:, s * BASE : (s + 1) * BASE] + self.prior[s][before[s]]) for s in range(3)]
-        digits = (goal // BASE**2, goal // BASE % BASE, goal % BASE)
-        return weights, keys, values, mixed, hidden, steps, digits
+        digits = []
+        for step in range(DIGITS):
+            lead = goal // BASE ** (DIGITS - step)
+            logits[:, step * BASE : (step + 1) * BASE] += self.prior[step][lead]
+            digits.append(goal // BASE ** (DIGITS - step - 1) - lead * BASE)
+        return weights, keys, values, mixed, hidden, logits, digits
 
     def log10_probabilities(self, texts: list[np.ndarray], tables: list[np.ndarray], batch: int = 512) -> np.ndarray:
         """The log10 probability of every id of the texts in order, each text's end included."""
@@ -105,13 +111,16 @@ class AttentionModel:
         found, mask = np.zeros(len(goals), np.float32), self._mask()
         for at in range(0, len(starts), batch):
             some = starts[at : at + batch]
-            *_, steps, digits = self.forward(cut(inputs, some), cut(goals, some)[:, HALF:], tables, mask)
-            rows = np.arange(len(digits[0]))
-            product = steps[0][rows, digits[0]] * steps[1][rows, digits[1]] * steps[2][rows, digits[2]]
-            found[some[:, None] + np.arange(HALF, WINDOW)] = np.log10(np.maximum(product, 1e-30)).reshape(-1, HALF)
+            *_, logits, digits = self.forward(cut(inputs, some), cut(goals, some)[:, HALF:], tables, mask)
+            if logits.max() > SAFE:
+                logits -= logits.max(1, keepdims=True)
+            first = np.arange(len(logits)) * logits.shape[1]
+            own = sum(logits.ravel()[first + step * BASE + digit] for step, digit in enumerate(digits))
+            log = own - np.log(np.maximum(np.exp(logits, out=logits) @ STEPS, 1e-30)).sum(1)
+            found[some[:, None] + np.arange(HALF, WINDOW)] = (log / np.log(10)).reshape(-1, HALF)
         return found[goals >= 0]
 
-    def train(self, texts: list[np.ndarray], steps: int = 250, batch: int = 192, rate: float = 0.01, seed: int = 7) -> None:
+    def train(self, texts: list[np.ndarray], steps: int = 400, batch: int = 192, rate: float = 0.01, seed: int = 7) -> None:
         """Fit the model to texts of ids by Adam over random windows."""
         if not texts:
             return
@@ -123,9 +132,10 @@ class AttentionModel:
         for step in range(1, steps + 1):
             some = random.choice(starts, batch)
             x, y = cut(inputs, some), cut(goals, some)[:, HALF:]
-            weights, keys, values, mixed, hidden, probability, digits = self.forward(x, y, self.tables(), self._mask())
+            weights, keys, values, mixed, hidden, logits, digits = self.forward(x, y, self.tables(), self._mask())
             real = (y.ravel() >= 0).astype(np.float32)[:, None] / max(1, (y >= 0).sum())
             rows = np.arange(len(real))
+            probability = [_softmax(part) for part in np.split(logits, DIGITS, axis=1)]
             for s, d in zip(probability, digits):
                 s[rows, d] -= 1
             error = np.concatenate(probability, 1) * real

@@ -1,6 +1,6 @@
 """Language-model scores of documents.
 
-A word's probability is the mean of two: a small causal attention model's, over the word's subword
+A word's probability is a weighted mean of two: a small causal attention model's, over the word's subword
 ids in their context, and the word's share of the corpus. The first covers words never seen before, the
 second remembers those seen. Word and id counts come from all training documents; the attention
 weights are fitted on a bounded sample of them.
@@ -9,6 +9,7 @@ weights are fitted on a bounded sample of them.
 from __future__ import annotations
 
 import secrets
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -31,19 +32,24 @@ TOGETHER = 128
 
 
 class Subwords(dict):
-    """A lower-case word's subword ids, with the space before it; remembers frequent words."""
+    """A lower-case word's packed subword ids, with the space before it; remembers frequent words."""
 
     def __init__(self, ranks: list[tuple[bytes, int]]):
         super().__init__()
         self.encode = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={}).encode_ordinary
 
-    def __missing__(self, word: bytes) -> np.ndarray:
-        ids = np.array(self.encode(" " + word.decode()), np.int32)
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i", self.encode(" " + word.decode())).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
         return ids
 
+    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text's words, and how many each word has."""
+        parts = list(map(self.__getitem__, words))
+        return np.frombuffer(b"".join(parts), np.int32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+
 
 def count_words(docs: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
     """`word`, `id`, `n`: per batch of texts, the counts of its words, and of its subword ids
@@ -61,9 +67,8 @@ def count_words(docs: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
             times = np.fromiter(words.values(), np.int64, len(words))
             names = list(words)
             for at in range(0, len(names), 65536):
-                parts = [subwords[w] for w in names[at : at + 65536]]
-                repeated = np.repeat(times[at : at + 65536], [len(p) for p in parts])
-                ids += np.bincount(np.concatenate(parts), repeated, end + 1)
+                found, sizes = subwords.of(names[at : at + 65536])
+                ids += np.bincount(found, np.repeat(times[at : at + 65536], sizes), end + 1)
             found = np.flatnonzero(ids)
             return (
                 [*names, END, *[None] * len(found)],
@@ -77,7 +82,7 @@ def count_words(docs: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes, int]], sample: int = 1000,
-                    mixed: float = 0.5) -> DataFrame:
+                    mixed: float = 0.25) -> DataFrame:
     """Scores every row of `docs` (`doc_id`, `text`), learning from the rows where `training` holds.
 
     A-Z are lower-cased; tokens are the words between ASCII white space and one end. Returns
@@ -98,8 +103,7 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
     drawn = chosen.where("training").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     texts = chosen.where("training").join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text").select("text").collect()
     model, subwords = AttentionModel.start(len(ranks), ids), Subwords(ranks)
-    split = [[subwords[w] for w in (r["text"] or "").encode().lower().split()] for r in texts]
-    model.train([np.concatenate([[], *words]).astype(np.int64) for words in split])
+    model.train([subwords.of((r["text"] or "").encode().lower().split())[0] for r in texts])
     norm = float(np.log10(total + distinct + 1))
 
     def start():
@@ -108,9 +112,9 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
         def few(texts: list[bytes]):
             """Each text's words, with the attention model's log10 probability of each and of the end."""
             words = [t.lower().split() for t in texts]
-            parts = [[subwords[w] for w in ws] for ws in words]
-            found = model.log10_probabilities([np.concatenate([np.array([], np.int32), *p]) for p in parts], tables)
-            sizes = np.array([s for p in parts for s in (*map(len, p), 1)])
+            parts = [subwords.of(ws) for ws in words]
+            found = model.log10_probabilities([ids for ids, _ in parts], tables)
+            sizes = np.concatenate([x for _, sizes in parts for x in (sizes, [1])])
             by_word = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.float64)
             at = 0
             for ws in words:
