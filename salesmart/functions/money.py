@@ -15,8 +15,11 @@ def _col(c: Column | str) -> Column:
 
 
 def half_up(c: Column | str, scale: int, precision: int = 18) -> Column:
-    """Round a decimal half-up to `scale` places and fit it into decimal(precision, scale)."""
-    return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")
+    """Round a decimal half-up to `scale` places as decimal(precision, scale).
+
+    A value too large for that type is NULL, so one wrong line doesn't stop a load.
+    """
+    return F.round(_col(c), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def money(c: Column | str) -> Column:
@@ -28,13 +31,22 @@ def to_double(c: Column | str) -> Column:
     return _col(c).cast("double")
 
 
+def ratio(numerator: Column | str, denominator: Column | str, scale: int, factor: int = 1) -> Column:
+    """`factor` x numerator / denominator, half-up to `scale` places, as a double.
+
+    NULL when the denominator is 0 or NULL. The quotient is rounded once, by whole-number division
+    of twice the numerator plus the denominator by twice the denominator.
+    """
+    num = _col(numerator).cast("decimal(28,6)")
+    den = _col(denominator).cast("decimal(28,6)")
+    top = F.abs(num) * F.lit(factor * 10**scale)
+    halves = F.call_function("div", top * 2 + F.abs(den), F.nullif(F.abs(den) * 2, F.lit(0)))
+    return F.signum(num) * F.signum(den) * halves / F.lit(float(10**scale))
+
+
 def pct(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:
     """100 x numerator / denominator, half-up to `scale` places, as a double.
 
-    NULL when the denominator is 0 or NULL. The division runs in decimal so the
-    rounding is exact half-up rather than on a binary double.
+    NULL when the denominator is 0 or NULL.
     """
-    num = _col(numerator).cast("decimal(38,10)")
-    den = _col(denominator).cast("decimal(38,10)")
-    ratio = F.try_divide(num * F.lit(100), den)
-    return F.when(den != 0, F.round(ratio, scale)).cast("double")
+    return ratio(numerator, denominator, scale, factor=100)

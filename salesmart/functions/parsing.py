@@ -3,6 +3,7 @@
 Raw exports carry dates and numbers as text that may not parse. Casting with
 `try_cast` alone is too lenient (it accepts a time suffix or `1e3`), so each
 parser first checks the text against an exact pattern and yields NULL otherwise.
+Patterns end in `\\z`: `$` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign, digits, and an optional fraction: "-12", "3.50".
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # A calendar date written exactly as yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Digits at the end of an id: "C10007" -> "10007".
-_TRAILING_DIGITS = r"([0-9]+)$"
+_TRAILING_DIGITS = r"([0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -98,7 +98,7 @@ def fact_candidates(
         .when(F.col("_rid").isNull(), F.lit("REGION"))
         .when(F.col("_sid").isNull(), F.lit("REP"))
     )
-    qty_cost = F.col("quantity").cast("decimal(20,6)") * F.col("_cost")
+    qty_cost = F.col("quantity").try_cast("decimal(24,6)") * F.col("_cost")
     stamp = F.lit(run_time).cast("timestamp") if run_time else F.current_timestamp()
     return lines.select(
         F.col("transaction_id").alias("sales_key"),

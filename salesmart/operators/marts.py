@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF, DAILY_BUDGET, SEGMENT_HIGH, SEGMENT_LOW
-from salesmart.functions.money import half_up, money, pct
+from salesmart.functions.money import half_up, money, pct, ratio
 
 
 def _measures() -> list[Column]:
@@ -25,13 +25,6 @@ def _measures() -> list[Column]:
     ]
 
 
-def ratio(numerator: Column, denominator: Column, scale: int) -> Column:
-    """numerator / denominator half-up to `scale` places as a double; NULL when 0."""
-    num = numerator.cast("decimal(38,10)")
-    den = denominator.cast("decimal(38,10)")
-    return F.when(den != 0, F.round(F.try_divide(num, den), scale)).cast("double")
-
-
 def revenue_daily(enriched: DataFrame) -> DataFrame:
     """By date, region, product category and line status. Returned lines count positive."""
     return enriched.groupBy(

@@ -52,6 +52,11 @@ def silver_transactions(flagged: DataFrame, rates: DataFrame, keep_arrival: bool
     return usd.select(*cols)
 
 
-def superseded_rows(flagged: DataFrame, silver: DataFrame) -> DataFrame:
-    """Valid lines not kept because an earlier copy of their transaction id won."""
-    return valid_rows(flagged).join(silver.select("_record_hash"), "_record_hash", "left_anti")
+def superseded_rows(flagged: DataFrame) -> DataFrame:
+    """Valid lines not kept because an earlier copy of their transaction id won.
+
+    They follow from the flagged lines alone, so that a line lost from Silver isn't taken for one.
+    """
+    valid = valid_rows(flagged)
+    kept = keep_earliest(valid, "transaction_id", list(ARRIVAL_ORDER)).select("_record_hash")
+    return valid.join(kept, "_record_hash", "left_anti")

@@ -23,9 +23,9 @@ from salesmart.plans.warehouse import Warehouse, warehouse_for
 from salesmart.session import work_dir
 from salesmart.sources import export, inventory
 from salesmart.sources.bronze import load_bronze, read_bronze
-from salesmart.sources.landing import LANDING_SPECS, read_landing
+from salesmart.sources.landing import LANDING_SPECS, landing_table_path, read_landing
 from salesmart.sources.lineage import with_lineage
-from salesmart.streaming.ingest import dedup_stream_within, ingest_streams
+from salesmart.streaming.ingest import dedup_stream_within, ingest_streams, table_source
 
 
 _LOADS: dict[tuple, tuple[str, dict[str, int]]] = {}
@@ -104,9 +104,11 @@ def stream_dedup_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Stream order lines, dropping repeated payloads within a 7-day landing horizon."""
     base = work_dir(spark, "horizon")
     target = os.path.join(base, "bronze")
+    table = spark.read.parquet(landing_table_path(root, "sales_transactions"))
+    source, glob = table_source(table, root, "sales_transactions")
     dedup_stream_within(
-        spark, root, "sales_transactions", os.path.join(base, "checkpoint"), target,
-        horizon=_dt.timedelta(days=7), batch_id="B1", glob="sales_transactions.parquet",
+        spark, source, "sales_transactions", os.path.join(base, "checkpoint"), target,
+        horizon=_dt.timedelta(days=7), batch_id="B1", glob=glob,
     )
     return spark.read.parquet(target).select(*BRONZE_TRANSACTION_COLUMNS)
 

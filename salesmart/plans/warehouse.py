@@ -161,7 +161,7 @@ class Warehouse:
 
     @cached_property
     def superseded(self) -> DataFrame:
-        return transactions.superseded_rows(self.flagged, self.silver_transactions)
+        return transactions.superseded_rows(self.flagged)
 
     @cached_property
     def silver_orders_and_dropped(self) -> tuple[DataFrame, DataFrame]:

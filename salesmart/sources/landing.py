@@ -65,7 +65,7 @@ SALES_ORDERS = LandingSpec(
     ),
 )
 CUSTOMER_MASTER = LandingSpec("customer_master", _CUSTOMER)
-CUSTOMER_UPDATES = LandingSpec("customer_updates", _CUSTOMER, required=False)
+CUSTOMER_UPDATES = LandingSpec("customer_updates", _CUSTOMER)
 PRODUCT_MASTER = LandingSpec(
     "product_master",
     (

@@ -8,9 +8,9 @@ stops when nothing unread remains (`availableNow`). Two deduplication modes:
   is never appended again. Each micro-batch is reduced to its earliest copy
   per hash and anti-joined with the hashes already in the target, then
   appended; re-running a micro-batch after a failure appends nothing twice.
-* `dedup_stream_within`: Spark's `dropDuplicatesWithinWatermark`, whose state
-  is released once the watermark passes the horizon, for feeds where
-  unbounded state is not affordable.
+* `dedup_stream_within`: the same, but a micro-batch is compared only with the stored
+  payloads that landed within a horizon of it, for feeds where comparing with
+  all of Bronze is not affordable. Late rows are compared with those of their time.
 """
 
 from __future__ import annotations
@@ -63,14 +63,32 @@ def read_landing_stream(
     return reader.parquet(path)
 
 
+def _near(stored: DataFrame, fresh: DataFrame, horizon: _dt.timedelta) -> DataFrame:
+    """Rows of `fresh` without a stored copy that landed at most `horizon` from them."""
+    span = fresh.agg(F.min("_ingestion_timestamp").alias("low"), F.max("_ingestion_timestamp").alias("high")).first()
+    if span["low"] is None:
+        return fresh
+    # The time range prunes the stored files that can't hold such a copy.
+    recent = stored.where(F.col("_ingestion_timestamp").between(span["low"] - horizon, span["high"] + horizon))
+    copies = recent.select("_record_hash", F.col("_ingestion_timestamp").alias("_landed"))
+    apart = F.abs(F.unix_micros("_ingestion_timestamp") - F.unix_micros("_landed"))
+    close = apart <= int(horizon.total_seconds() * 1_000_000)
+    return fresh.join(copies, (fresh["_record_hash"] == copies["_record_hash"]) & close, "left_anti")
+
+
 def _append_new(batch: DataFrame, spec: LandingSpec, run_id: str, target: str,
-                report: StreamReport) -> None:
-    """Stamp one micro-batch of landing rows and append the payloads not yet in `target`."""
+                report: StreamReport, horizon: _dt.timedelta | None = None) -> None:
+    """Stamp one micro-batch of landing rows and append the payloads not yet in `target`.
+
+    With a horizon, only copies that landed within it count as present.
+    """
     rows = spread(batch) if spec.name in HIGH_VOLUME else batch
     stamped = with_lineage(rows, spec.payload, run_id, with_dt=spec.name in PARTITIONED)
     fresh = dedup_content(stamped)
     existing = read_if_exists(batch.sparkSession, target)
-    if existing is not None:
+    if existing is not None and horizon is not None:
+        fresh = _near(existing, fresh, horizon)
+    elif existing is not None:
         fresh = fresh.join(existing.select("_record_hash"), "_record_hash", "left_anti")
     fresh = fresh.persist()
     try:
@@ -94,6 +112,7 @@ def ingest_stream(
     run_id: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    horizon: _dt.timedelta | None = None,
 ):
     """Start one stream appending new payloads of a landing dataset to `target`.
 
@@ -105,13 +124,19 @@ def ingest_stream(
     query = (
         stream.writeStream.queryName(f"bronze_{spec.name}_{run_id}")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _epoch: _append_new(df, spec, run_id, target, report))
+        .foreachBatch(lambda df, _epoch: _append_new(df, spec, run_id, target, report, horizon))
         .trigger(availableNow=True)
         .start()
     )
     return query, report
 
 
+def table_source(table: DataFrame, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a landing table, stored as one file or as a folder of files."""
+    single = any(os.path.basename(f) == f"{name}.parquet" for f in table.inputFiles())
+    return (root, f"{name}.parquet") if single else (os.path.join(root, f"{name}.parquet"), None)
+
+
 def ingest_streams(
     spark: SparkSession,
     root: str,
@@ -131,9 +156,10 @@ def ingest_streams(
     started = []
     for name in names or list(LANDING_SPECS):
         if layout == "tables":
-            src, glob = root, f"{name}.parquet"
-            if read_if_exists(spark, os.path.join(root, f"{name}.parquet")) is None:
+            table = read_if_exists(spark, os.path.join(root, f"{name}.parquet"))
+            if table is None:
                 continue
+            src, glob = table_source(table, root, name)
         else:
             src, glob = os.path.join(root, name), None
             if read_if_exists(spark, src) is None:
@@ -164,28 +190,9 @@ def dedup_stream_within(
 ) -> None:
     """Stream a landing dataset to `target`, dropping repeats only within `horizon`.
 
-    The watermark trails the latest `landed_at` by `horizon`; a hash's state is
-    dropped once the watermark passes it, so the state stays bounded. A copy
-    landing more than `horizon` after a kept one may appear again; a copy
-    within the horizon never does.
+    Each micro-batch is compared with the stored copies that landed within `horizon` of its rows, so
+    the work doesn't grow with the table. A copy landing more than `horizon` from the kept ones may
+    appear again; a copy within it never does. No row is lost for being late.
     """
-    spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
-    # File micro-batches of a few large files arrive in few splits; spreading them
-    # round-robin lets every core hash rows before the keyed state shuffle.
-    stream = read_landing_stream(spark, path, spec, glob).repartition(
-        spark.sparkContext.defaultParallelism
-    )
-    stamped = with_lineage(stream, spec.payload, batch_id, with_dt=spec.name in PARTITIONED)
-    seconds = int(horizon.total_seconds())
-    deduped = stamped.withWatermark("_ingestion_timestamp", f"{seconds} seconds").dropDuplicatesWithinWatermark(
-        ["_record_hash"]
-    )
-    (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", target)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    query, _ = ingest_stream(spark, path, spec, checkpoint, target, batch_id, glob=glob, horizon=horizon)
+    query.awaitTermination()

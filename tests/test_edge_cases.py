@@ -109,9 +109,9 @@ def test_reconciliation_counts_superseded_copies(spark):
     silver = silver_transactions(flagged, rates)
     bronze = bronze_table(landing(spark, "sales_transactions", lines), "sales_transactions")
     q = quality.quarantine_rows(flagged, "B1")
-    ok = audit.reconcile(bronze, silver, q, superseded_rows(flagged, silver)).first()
+    ok = audit.reconcile(bronze, silver, q, superseded_rows(flagged)).first()
     assert ok["status"] == "RECONCILED" and ok["superseded_net"] == D("101.00")
-    broken = audit.reconcile(bronze, silver.limit(0), q, superseded_rows(flagged, silver)).first()
+    broken = audit.reconcile(bronze, silver.limit(0), q, superseded_rows(flagged)).first()
     assert broken["status"] == "MISMATCH"
 
 
@@ -266,8 +266,10 @@ def test_pareto_null_below_five_customers_and_exact_with_ties(spark):
     expect = round(100 * sum(sorted(vals, reverse=True)[:k]) / sum(vals), 2)
     got = customers.pareto_share(seg(vals), accuracy=10).first()
     assert (got["top_customers"], got["top_revenue_share_pct"]) == (k, expect)
-    approx = customers.pareto_share_approx(seg(vals)).first()["top_revenue_share_pct"]
-    assert approx is not None
+    for some in (vals, [7] * 50, [1000] + [1] * 99, list(range(1, 500))):
+        exact = customers.pareto_share(seg(some)).first()["top_revenue_share_pct"]
+        approx = customers.pareto_share_approx(seg(some)).first()["top_revenue_share_pct"]
+        assert abs(approx - exact) <= 0.02 * exact
 
 
 def test_at_risk_includes_exactly_180_days(spark):

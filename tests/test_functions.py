@@ -12,6 +12,7 @@ from salesmart.functions import (
     record_hash, title_words, trailing_digits_key,
 )
 from salesmart.defaults import STATUS_SYNONYMS
+from salesmart.functions.money import money, ratio
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -67,3 +68,19 @@ def test_half_up_and_pct(spark):
     df = spark.createDataFrame([(1, 3), (1, 0)], "a int, b int")
     got = [r["p"] for r in df.select(pct("a", "b").alias("p")).collect()]
     assert got == [33.33, None]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    row = spark.sql("SELECT '12\\n' AS n, 'C12\\n' AS k, '2024-01-01\\n' AS d").select(
+        exact_decimal("n").alias("n"), exact_double("n").alias("x"),
+        trailing_digits_key("k").alias("k"), exact_date("d").alias("d")).first()
+    assert tuple(row) == (None, None, None, None)
+
+
+def test_ratios_round_once(spark):
+    row = spark.range(1).select(
+        pct(F.lit(123449996), F.lit(1000000000)).alias("a"),
+        ratio(F.lit(1), F.lit(8), 2).alias("half_up"), ratio(F.lit(-1), F.lit(8), 2).alias("negative"),
+        pct(F.lit(1), F.lit(0)).alias("none"), pct(F.lit(2), F.lit(3)).alias("third"),
+        money(F.lit("1e20").cast("decimal(38,2)")).alias("large")).first()
+    assert tuple(row) == (12.34, 0.13, -0.13, None, 66.67, None)

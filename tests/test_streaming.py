@@ -13,7 +13,7 @@ from rows import T0, landing
 from salesmart.sources.bronze import bronze_table, load_bronze, read_bronze
 from salesmart.sources.export import export_daily_csv, export_summary
 from salesmart.sources.inventory import landing_inventory
-from salesmart.streaming.ingest import dedup_stream_within, ingest_streams
+from salesmart.streaming.ingest import dedup_stream_within, ingest_streams, table_source
 
 
 @pytest.fixture()
@@ -66,6 +66,24 @@ def test_stream_within_horizon_keeps_far_apart_copies(spark, scratch):
     assert ids == ["T1", "T1", "T9"]
 
 
+def test_late_rows_and_split_tables_are_read_in_full(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    table = os.path.join(root, "sales_transactions.parquet")
+    for n in (60, 30, 0):  # each file older than the one before it
+        rows = [{"transaction_id": f"T{n}-{i}", "landed_at": T0 + _dt.timedelta(days=n)} for i in range(3)]
+        landing(spark, "sales_transactions", rows).coalesce(1).write.mode("append").parquet(table)
+    report = ingest_streams(spark, root, os.path.join(scratch, "c1"), os.path.join(scratch, "all"), "S1", names=["sales_transactions"])
+    assert report.first()["new_rows"] == 9
+    source, glob = table_source(spark.read.parquet(table), root, "sales_transactions")
+    for run in range(2):
+        rows = [{"transaction_id": "T60-0", "landed_at": T0 + _dt.timedelta(days=61)}, {"transaction_id": f"late{run}", "landed_at": T0}]
+        dedup_stream_within(spark, source, "sales_transactions", os.path.join(scratch, "c2"), os.path.join(scratch, "near"), glob=glob)
+        landing(spark, "sales_transactions", rows).coalesce(1).write.mode("append").parquet(table)
+    dedup_stream_within(spark, source, "sales_transactions", os.path.join(scratch, "c2"), os.path.join(scratch, "near"), glob=glob)
+    ids = [r["transaction_id"] for r in spark.read.parquet(os.path.join(scratch, "near")).collect()]
+    assert sorted(ids) == sorted([f"T{n}-{i}" for n in (60, 30, 0) for i in range(3)] + ["late0", "late1"])
+
+
 def test_export_round_trip_keeps_every_row_and_spaces(spark, scratch):
     df = spark.createDataFrame(
         [("T1", _dt.date(2024, 1, 1), " padded ", 12.5), ("T2", _dt.date(2024, 1, 2), "x", None)],
