@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,8 +23,8 @@ from salesmart.llm.rows import map_batches, text_column
 
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pieces remembered by a task, and the longest piece remembered.
-REMEMBERED, LONGEST = 400_000, 64
+# Entries of a memo's newer half, and the longest key it keeps.
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class PerfectHash:
@@ -79,59 +81,82 @@ def read_ranks(spark: SparkSession, path: str) -> list[tuple[bytes, int]]:
     return sorted(((base64.b64decode(token), int(rank)) for token, rank in pairs), key=lambda p: p[1])
 
 
-class Encoder(dict):
-    """Maps a piece of text, cut before a single space, to its packed ids; remembers frequent ones."""
+class Memo(dict):
+    """Results of a function of one string. When its newer half is full, keys that weren't asked for
+    since the last time are forgotten, so rare ones don't drive out frequent ones."""
 
-    def __init__(self, ranks: list[tuple[bytes, int]], whole: PerfectHash | None = None):
+    def __init__(self, function: Callable):
         super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class Encoder:
+    """Encodes texts by a rank file; remembers pieces of text, cut before a single space."""
+
+    def __init__(self, ranks: list[tuple[bytes, int]], whole: PerfectHash | None = None):
         self.whole = whole or PerfectHash([token for token, _ in ranks])
-        self.ids = [rank for _, rank in ranks]
+        self.ids = [struct.pack("<I", rank) for _, rank in ranks]
+        # Words outside the vocabulary recur with other punctuation around them.
+        self.merged = Memo(self.merge)
+        self.pieces = Memo(lambda piece: self.pack(" " + piece))
         self.ranks = dict(ranks)
         self.pattern = regex.compile(SPLIT)
         # A space that another white space or the end follows belongs to the run around it.
         self.run = re.compile(r" (?:\s|\Z)")
         self.cut = re.compile(r"(?= \S)")
 
-    def merge(self, token: bytes) -> list[int]:
-        """Ids of a pre-token that isn't in the vocabulary as a whole."""
+    def merge(self, token: bytes) -> bytes:
+        """Packed ids of a pre-token that isn't in the vocabulary as a whole."""
         rank, n = self.ranks, len(token)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank.get(token[i : i + 2])) is not None]
+        # The rank of each part joined with the next one. The heap holds rank and place in one
+        # integer; an entry counts only while its place still has that rank.
+        joined = [rank.get(token[i : i + 2], -1) for i in range(n - 1)] + [-1]
+        bits = n.bit_length()
+        place = (1 << bits) - 1
+        heap = [r << bits | i for i, r in enumerate(joined) if r >= 0]
         heapify(heap)
-        gone = bytearray(n)
         while heap:
-            _, i, end = heappop(heap)
+            lowest = heappop(heap)
+            i = lowest & place
+            if joined[i] != lowest >> bits:
+                continue
             j = after[i]
-            if gone[i] or j >= n or after[j] != end:
-                continue  # one of the two parts has been merged since
-            gone[j], after[i] = 1, end
+            after[i] = end = after[j]
+            joined[i] = joined[j] = -1
             if end < n:
                 before[end] = i
                 if (r := rank.get(token[i : after[end]])) is not None:
-                    heappush(heap, (r, i, after[end]))
-            if (h := before[i]) >= 0 and (r := rank.get(token[h:end])) is not None:
-                heappush(heap, (r, h, end))
+                    joined[i] = r
+                    heappush(heap, r << bits | i)
+            if (h := before[i]) >= 0:
+                joined[h] = r = rank.get(token[h:end], -1)
+                if r >= 0:
+                    heappush(heap, r << bits | h)
         out, i = [], 0
         while i < n:
             out.append(rank[token[i : after[i]]])
             i = after[i]
-        return out
+        return struct.pack(f"<{len(out)}I", *out)
 
     def pack(self, piece: str) -> bytes:
-        out: list[int] = []
+        out = []
         for token in self.pattern.findall(piece):
             raw = token.encode()
             at = self.whole.find(raw)
-            out.extend(self.merge(raw) if at is None else (self.ids[at],))
-        return np.array(out, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self.pack(" " + piece)
-        if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = packed
-        return packed
+            out.append(self.merged[raw] if at is None else self.ids[at])
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers.
@@ -144,7 +169,7 @@ class Encoder(dict):
             rest = [piece[1:] for piece in rest]
         else:
             first, *rest = text.split(" ")
-        return self.pack(first) + b"".join(map(self.__getitem__, rest))
+        return self.pack(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
 def encode(docs: DataFrame, ranks: list[tuple[bytes, int]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
