@@ -6,8 +6,7 @@ overwrites only the months it touches (computed into a staging folder first,
 since a table being read cannot be overwritten in place). Small tables
 (quarantine, dimensions, marts) get a new version folder per run. A run:
 
-1. appends to Bronze only the payloads not already there, read from rows
-   landed since the previous run;
+1. appends to Bronze only the payloads not already there;
 2. re-checks the new lines together with the lines still quarantined, so an
    order line that failed only because its customer or product had not landed
    yet is released once that master arrives;
@@ -20,6 +19,10 @@ since a table being read cannot be overwritten in place). Small tables
    recomputes the customer marts for the customers those months or version
    changes touch, and appends one audit row.
 
+The store also keeps a log of finished runs, so a loader started later on the same store
+continues from them. Its first run takes up lines that an unfinished run left in Bronze and
+rebuilds the fact whole.
+
 A run with no new lines and unchanged masters rewrites nothing and only logs
 itself, so replaying a load leaves every table but the audit log as it was.
 """
@@ -27,6 +30,7 @@ itself, so replaying a load leaves every table but the audit log as it was.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import threading
 import time
@@ -107,12 +111,28 @@ class IncrementalLoader:
         # Fact rows carry the time of the run that wrote them; a fixed `run_time`
         # stamps every run with the same instant instead.
         self.run_time = run_time
-        self.runs: list[RunResult] = []
+        self.runs_path = os.path.join(store, "runs")
+        self.runs: list[RunResult] = self._finished_runs()
         self.audit_path = os.path.join(store, "audit")
-        self._last_cutoff: _dt.datetime | None = None
         self._fingerprint: tuple | None = None
         self._ref_prints: dict[str, tuple] | None = None
 
+    def _finished_runs(self) -> list[RunResult]:
+        """The runs that loaders finished on this store, oldest first."""
+        log = read_if_exists(self.spark, self.runs_path)
+        if log is None:
+            return []
+        return [RunResult(r["run_id"], json.loads(r["versions"]), json.loads(r["counts"]))
+                for r in log.orderBy("n").collect()]
+
+    def _finish(self, result: RunResult) -> RunResult:
+        """Log a run as finished: later runs build on its tables."""
+        self.runs.append(result)
+        row = (len(self.runs), result.run_id, json.dumps(result.versions), json.dumps(result.counts))
+        self.spark.createDataFrame([row], "n int, run_id string, versions string, counts string").coalesce(
+            1).write.mode("append").parquet(self.runs_path)
+        return result
+
     def _path(self, table: str, n: int) -> str:
         return os.path.join(self.store, table, f"v{n}")
 
@@ -142,13 +162,11 @@ class IncrementalLoader:
         versions: dict[str, str] = {}
         clock = _Clock()
 
-        # 1. Bronze: new payloads from rows landed since the previous run.
-        landed = wh.landing("sales_transactions")
-        if self._last_cutoff is not None:
-            landed = landed.where(F.col("landed_at") >= F.lit(self._last_cutoff))
-        fresh = bronze_table(landed, "sales_transactions", run_id)
+        # 1. Bronze: payloads that aren't stored yet. Landing times don't tell: a file may be
+        # delivered after files with later times were loaded.
+        fresh = bronze_table(wh.landing("sales_transactions"), "sales_transactions", run_id)
         bronze_path = os.path.join(self.store, "bronze_transactions")
-        prev_bronze = self._read("bronze_transactions")
+        prev_bronze = read_if_exists(spark, bronze_path)
         if prev_bronze is not None:
             fresh = fresh.join(prev_bronze.select("_record_hash"), "_record_hash", "left_anti")
         # Bronze is append-only: each run adds one partition of new payloads,
@@ -170,10 +188,10 @@ class IncrementalLoader:
             clock.mark("audit")
             result = RunResult(run_id, dict(prev.versions), dict(prev.counts), clock.steps,
                                dict(prev.fingerprints))
-            self.runs.append(result)
-            return result
+            return self._finish(result)
         self._fingerprint = fingerprint
-        fresh_rows = bronze.where(F.col("_batch_id") == run_id)
+        finished = [r.run_id for r in self.runs if r.run_id != run_id]
+        fresh_rows = bronze.where(~F.col("_batch_id").isin(finished)) if finished else bronze
 
         # 2. Check new lines and still-quarantined lines against current masters.
         prev_q = self._read("transaction_quarantine")
@@ -235,16 +253,12 @@ class IncrementalLoader:
         self._ref_prints = ref_prints
         affected = None
         if prev_dims is not None and months is not None and not ref_changed:
-            changed_ids = changed_keys(
-                spark.read.parquet(prev_dims["dim_customer"]), dim_customer, "customer_id"
-            ).union(changed_keys(
-                spark.read.parquet(prev_dims["dim_product"]), dim_product, "product_id"
-            ).select(F.col("product_id").alias("customer_id")))
-            moved = silver.join(
-                changed_ids.withColumnRenamed("customer_id", "_id"),
-                (silver["customer_id"] == F.col("_id")) | (silver["product_id"] == F.col("_id")),
-                "left_semi",
-            ).select(MONTH).distinct()
+            moved = [
+                silver.join(changed_keys(spark.read.parquet(prev_dims[table]), dim, key), key, "left_semi").select(MONTH)
+                for table, dim, key in (("dim_customer", dim_customer, "customer_id"),
+                                        ("dim_product", dim_product, "product_id"))
+            ]
+            moved = moved[0].union(moved[1]).distinct()
             affected = sorted(set(months) | {r[MONTH] for r in moved.collect()})
         scope = silver if affected is None else silver.where(F.col(MONTH).isin(affected))
         cand = fact.fact_candidates(
@@ -310,10 +324,7 @@ class IncrementalLoader:
         counts = {t: fp[0] for t, fp in prints.items()}
         clock.mark("audit")
         result = RunResult(run_id, versions, counts, clock.steps, prints)
-        self.runs.append(result)
-        if landed_before is not None:
-            self._last_cutoff = landed_before
-        return result
+        return self._finish(result)
 
     def _log_run(self, bronze, silver, quarantine, run_id: str, started: _dt.datetime) -> None:
         ended = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

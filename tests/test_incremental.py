@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesmart.plans.incremental import incremental_runs
+from salesmart.plans.incremental import IncrementalLoader, incremental_runs
 from salesmart.plans.warehouse import Warehouse
 
 
@@ -34,6 +34,9 @@ def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
     report = {r["table_name"]: r for r in runs.refresh_report().collect()}
     assert not any(r["replay_changed"] for t, r in report.items() if t != "audit")
     assert runs.audit_table().count() == 3
+    # A loader started anew on the same store goes on from there and adds nothing.
+    again = IncrementalLoader(spark, sf0001, runs.loader.store).run("I4")
+    assert again.counts == runs.replay.counts
 
 
 def test_quarantine_revalidation_releases_only_referential_failures(spark, sf001):
