@@ -75,7 +75,7 @@ def load_bronze(
 
     Required datasets are checked first: if any has no landed rows the load
     stops with an error naming all of them, before anything is written. Order
-    lines are stored partitioned by `dt`, one file per day. Returns the rows
+    lines are stored partitioned by `dt`, a large day as several files. Returns the rows
     written per table.
     """
     names = list(names or LANDING_SPECS)
@@ -92,7 +92,7 @@ def load_bronze(
         df = df.observe(rows, F.count(F.lit(1)).alias("rows"))
         path = os.path.join(target, name)
         if name in PARTITIONED:
-            df.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path)
+            df.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         written[name] = rows.get["rows"]
