@@ -17,11 +17,11 @@ def export_daily_csv(
 
     Spaces inside values are preserved; dates are written yyyy-MM-dd and
     decimals as plain digits. Rows are clustered by day before the write so
-    each day's folder gets one file per writing task rather than one per
+    each day's folder gets few files, several for a large day, rather than one per
     input partition.
     """
     out = df.select(*columns, F.col(date_col).alias("dt"))
-    writer = out.repartition("dt").write.mode("overwrite").partitionBy("dt")
+    writer = out.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt")
     writer = writer.option("dateFormat", "yyyy-MM-dd")
     if fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
