@@ -139,14 +139,14 @@ def dim_product(silver_products: DataFrame, as_of: _dt.date = AS_OF) -> DataFram
 
 
 def dim_product_apply(dim: DataFrame, silver_changes: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Apply a later product load with the customer dimension's rules."""
+    """Apply a later product load with the customer dimension's rules; versions belong to a product id."""
     keyed = silver_changes.select(
         trailing_digits_key("product_id").alias("product_key"), *silver_changes.columns
     )
     return scd2_apply(
         dim,
         keyed,
-        "product_key",
+        "product_id",
         PRODUCT_TRACKED,
         new_start=default_start("effective_date", "updated_date", as_of=as_of),
         change_date=F.coalesce(F.col("updated_date"), F.lit(as_of)),

@@ -123,6 +123,7 @@ def fact_candidates(
         stamp.alias("created_timestamp"),
         stamp.alias("updated_timestamp"),
         "customer_id",
+        "product_id",
         "region_id",
         "sales_rep_id",
         reason.alias("_reason"),

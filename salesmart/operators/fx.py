@@ -1,7 +1,7 @@
 """Currency conversion at the rate in force on a date.
 
 Rates are a small, bounded table (a few rows per currency per year), so they
-are turned into validity intervals and broadcast: each line finds its rate by
+are turned into validity intervals and broadcast after a check of their number: each line finds its rate by
 an equi-join on the currency with a range condition, with no shuffle of the
 lines and at most one match per line.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import money
+from salesmart.operators.joins import broadcast_if_small
 
 
 def rate_intervals(rates: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def convert_currency(
     The rate is the currency's latest one effective on or before the date, or 1
     when there is none. `amounts` maps each source column to its USD column.
     """
-    iv = F.broadcast(rate_intervals(rates))
+    iv = broadcast_if_small(rate_intervals(rates))
     d = F.col(date_col)
     cond = (
         (F.col(currency_col) == F.col("_fx_code"))

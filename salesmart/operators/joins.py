@@ -17,8 +17,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     table that grows past the bound falls back to a shuffled join chosen by the
     optimizer and adaptive execution instead of exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def valid_on(date: Column, start: Column, end: Column) -> Column:

@@ -7,12 +7,16 @@ reports of one session reuse the same Bronze, Silver and Gold layers.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators import audit, customers, dedup, marts, quality, revenue, scd2
+from salesmart.operators import affinity, audit, cleanse, costs, customers, dedup, marts, quality, restatement, revenue, scd2
 from salesmart.operators.dims import CUSTOMER_TRACKED
 from salesmart.operators.fact import FACT_COLUMNS
 from salesmart.plans.warehouse import warehouse_for
+from salesmart.sources.bronze import bronze_table
 
 BRONZE_TRANSACTION_COLUMNS = (
     "transaction_id", "order_id", "transaction_date", "customer_id", "product_id", "quantity",
@@ -58,8 +62,6 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Bronze order lines as they stood at the end of 2025-06-30 (UTC)."""
-    import datetime as _dt
-
     from salesmart.sources.history import read_as_of
 
     ts = _dt.datetime(2025, 6, 30, 23, 59, 59)
@@ -127,6 +129,28 @@ def reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audit.reconcile(wh.bronze_transactions, wh.silver_transactions, wh.quarantine, wh.superseded)
 
 
+def order_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose header total and clean lines agree, and what explains the others."""
+    wh = warehouse_for(spark, root)
+    rejected = wh.flagged.where(F.size("_errors") > 0)
+    return restatement.order_line_reconciliation(wh.silver_orders, wh.silver_transactions, rejected)
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue known when each month closed, and what landed after that."""
+    return restatement.month_close_restatement(warehouse_for(spark, root).silver_transactions_arrival)
+
+
+def late_rate_restatement(
+    spark: SparkSession, root: str, cutoff: _dt.datetime = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """Order lines re-priced by exchange rates that landed at or after `cutoff`."""
+    wh = warehouse_for(spark, root)
+    earlier = wh.landing("fx_rates").where(F.col("landed_at") < F.lit(cutoff))
+    rates = cleanse.clean_exchange_rates(bronze_table(earlier, "fx_rates", wh.first_batch))
+    return restatement.late_rate_restatement(wh.silver_transactions, rates)
+
+
 # -- Dimensions ----------------------------------------------------------------
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).dim_date
@@ -152,6 +176,16 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).dim_product.select(*DIM_PRODUCT_COLUMNS)
 
 
+def dim_product_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each product after applying the product change feed."""
+    return warehouse_for(spark, root).dim_product_changed.select(*DIM_PRODUCT_COLUMNS)
+
+
+def product_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods during which each product had one cost."""
+    return warehouse_for(spark, root).product_cost_periods
+
+
 def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
     """The change feed's customers classified against the initial dimension."""
     from salesmart.operators.dims import with_customer_key
@@ -213,6 +247,18 @@ def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return marts.monthly_summary(wh.fact_sales, wh.dim_date)
 
 
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same orders, and how much more often than chance."""
+    return affinity.product_affinity(warehouse_for(spark, root).fact_sales)
+
+
+def profit_at_dated_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly profit at the product cost of each sale date, beside the profit booked."""
+    wh = warehouse_for(spark, root)
+    matched = wh.fact_candidates.where(F.col("_reason").isNull())
+    return costs.profit_at_dated_cost(matched, wh.product_cost_periods)
+
+
 # -- Marts ---------------------------------------------------------------------
 def mart_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     return marts.revenue_daily(warehouse_for(spark, root).enriched)

@@ -2,7 +2,7 @@
 
 `layers.sql` builds the warehouse layers from the landing tables (registered
 as views under their own names) as common table expressions; each other file
-is the final SELECT of one query over those layers.
+is the final SELECT of one query over those layers, after further expressions of its own if need be.
 """
 
 from __future__ import annotations

@@ -1,33 +1,3 @@
-, orders_typed AS (
-  SELECT order_id, customer_id,
-         CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS order_date,
-         upper(trim(order_status)) AS order_status,
-         CASE WHEN regexp_full_match(total_amount, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(total_amount AS DECIMAL(18,2)) END AS total_amount,
-         upper(trim(currency)) AS currency, region_id, sales_rep_id, source_system,
-         source_file AS _source_file, timezone('UTC', landed_at) AS _ingestion_timestamp,
-         sha256(concat_ws('|',
-           coalesce(length(order_id) || ':' || order_id, '-'),
-           coalesce(length(customer_id) || ':' || customer_id, '-'),
-           coalesce(length(order_date) || ':' || order_date, '-'),
-           coalesce(length(order_status) || ':' || order_status, '-'),
-           coalesce(length(total_amount) || ':' || total_amount, '-'),
-           coalesce(length(currency) || ':' || currency, '-'),
-           coalesce(length(region_id) || ':' || region_id, '-'),
-           coalesce(length(sales_rep_id) || ':' || sales_rep_id, '-'),
-           coalesce(length(source_system) || ':' || source_system, '-'))) AS _record_hash
-  FROM sales_orders
-),
-orders_bronze AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY _record_hash ORDER BY _ingestion_timestamp, _source_file) AS rn
-    FROM orders_typed) WHERE rn = 1
-),
-orders_kept AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id
-             ORDER BY _ingestion_timestamp DESC, _source_file DESC, _record_hash DESC) AS rn
-    FROM orders_bronze WHERE total_amount IS NOT NULL AND total_amount >= 0) WHERE rn = 1
-)
 SELECT o.order_id, o.customer_id, o.order_date, o.order_status, o.total_amount, o.currency,
        o.region_id, o.sales_rep_id, o.source_system,
        CAST(round(o.total_amount * CAST(coalesce(f.rate, 1) AS DECIMAL(18,6)), 2) AS DECIMAL(18,2)) AS total_amount_usd

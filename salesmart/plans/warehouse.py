@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF, FIRST_BATCH, UPDATE_BATCH
-from salesmart.operators import cleanse, dims, fact, marts, quality, transactions
+from salesmart.operators import cleanse, costs, dims, fact, marts, quality, transactions
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import materialize, shared_storage, work_dir
 from salesmart.sources.bronze import append_updates, bronze_table
-from salesmart.sources.landing import LANDING_SPECS, read_landing
+from salesmart.sources.landing import PRODUCT_MASTER, PRODUCT_UPDATES, LandingSpec, read_landing
 from salesmart.sources.tables import write_clustered
 
 
@@ -73,8 +73,8 @@ class Warehouse:
         path = os.path.join(self.store, name) if self.store else None
         return materialize(df, path)
 
-    def landing(self, name: str) -> DataFrame:
-        df = read_landing(self.spark, self.root, LANDING_SPECS[name])
+    def landing(self, spec: LandingSpec | str) -> DataFrame:
+        df = read_landing(self.spark, self.root, spec)
         if self.landed_before is not None:
             df = df.where(F.col("landed_at") < F.lit(self.landed_before))
         return df
@@ -122,6 +122,13 @@ class Warehouse:
             "silver_product", cleanse.clean_products(self.bronze("product_master")), small=True
         )
 
+    @cached_property
+    def product_cost_periods(self) -> DataFrame:
+        """Cost periods from the master exports and the change feed together."""
+        landed = self.landing(PRODUCT_MASTER).unionByName(self.landing(PRODUCT_UPDATES))
+        bronze = bronze_table(landed, PRODUCT_MASTER, self.first_batch)
+        return self._keep("product_cost_periods", costs.cost_periods(bronze), small=True)
+
     @cached_property
     def silver_exchange_rate(self) -> DataFrame:
         return self._keep(
@@ -200,6 +207,13 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return self._keep("dim_product", dims.dim_product(self.silver_product, self.as_of), small=True)
 
+    @cached_property
+    def dim_product_changed(self) -> DataFrame:
+        """Type-2 product dimension after applying the product change feed."""
+        changes = cleanse.clean_products(bronze_table(self.landing(PRODUCT_UPDATES), PRODUCT_UPDATES, self.update_batch))
+        applied = dims.dim_product_apply(self.dim_product, changes, self.as_of)
+        return self._keep("dim_product_changed", applied)
+
     @cached_property
     def lookup_dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Calendar, region and rep dimensions, each marked for broadcast after its size check."""

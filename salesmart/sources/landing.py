@@ -73,6 +73,8 @@ PRODUCT_MASTER = LandingSpec(
         "unit_price", "cost", "product_status", "effective_date", "updated_date",
     ),
 )
+# The product change feed has the master's layout. It is loaded on its own, after the master.
+PRODUCT_UPDATES = LandingSpec("product_updates", PRODUCT_MASTER.payload)
 FX_RATES = LandingSpec(
     "fx_rates", ("currency_code", "currency_name", "exchange_rate_to_usd", "effective_date")
 )

@@ -12,7 +12,7 @@ import pandas as pd
 
 LANDING_TABLES = (
     "sales_transactions", "sales_orders", "customer_master", "customer_updates",
-    "product_master", "fx_rates", "sales_regions", "sales_reps",
+    "product_master", "product_updates", "fx_rates", "sales_regions", "sales_reps",
 )
 
 
