@@ -45,6 +45,13 @@ def cut(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(stream, WINDOW)[starts]
 
 
+def overlapping(rows: np.ndarray) -> np.ndarray:
+    """Windows of rows, each starting half a window after the one before, as a view."""
+    line, item = rows.strides
+    shape = len(rows) // HALF - 1, WINDOW, rows.shape[1]
+    return np.lib.stride_tricks.as_strided(rows, shape, (HALF * line, line, item), writeable=False)
+
+
 def priors(counts: np.ndarray) -> list[np.ndarray]:
     """Log shares of each digit given the ones before it, from the counts of the ids."""
     padded = np.zeros(BASE**DIGITS)
@@ -57,7 +64,9 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     if scores.max() > SAFE:
         scores -= scores.max(-1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(-1, keepdims=True)
+    # A product with ones adds up short rows faster than a sum along them.
+    width = scores.shape[-1]
+    scores /= (scores.reshape(-1, width) @ np.ones((width, 1), np.float32)).reshape(*scores.shape[:-1], 1)
     return scores
 
 
@@ -105,19 +114,44 @@ class AttentionModel:
             digits.append(goal // BASE ** (DIGITS - step - 1) - lead * BASE)
         return weights, keys, values, mixed, hidden, logits, digits
 
-    def log10_probabilities(self, texts: list[np.ndarray], tables: list[np.ndarray], batch: int = 512) -> np.ndarray:
-        """The log10 probability of every id of the texts in order, each text's end included."""
-        inputs, goals, starts = lay_out(texts, self.end)
-        found, mask = np.zeros(len(goals), np.float32), self._mask()
-        for at in range(0, len(starts), batch):
-            some = starts[at : at + batch]
-            *_, logits, digits = self.forward(cut(inputs, some), cut(goals, some)[:, HALF:], tables, mask)
+    def scoring_tables(self) -> tuple[np.ndarray, ...]:
+        """What scoring looks up by id: query, key and embedding side by side; values; all steps' priors;
+        and the places of the id's digits among the steps' scores."""
+        ids = np.arange(self.end + 1)
+        leads = [ids // BASE ** (DIGITS - step) for step in range(DIGITS + 1)]
+        prior = np.concatenate([self.prior[step][leads[step]] for step in range(DIGITS)], 1)
+        places = [leads[step + 1] - leads[step] * BASE + step * BASE for step in range(DIGITS)]
+        query, key, value = self.tables()
+        return np.concatenate([query, key, self.parts["embed"]], 1), value, prior, np.stack(places, 1)
+
+    def log10_probabilities(self, texts: list[np.ndarray], tables: tuple[np.ndarray, ...], batch: int = 512) -> np.ndarray:
+        """The log10 probability of every id of the texts in order, each text's end included.
+
+        `tables` are the model's `scoring_tables`. Every half window is looked up once; the windows are
+        overlapping views of the rows found.
+        """
+        inputs, goals, _ = lay_out(texts, self.end)
+        rows, value, prior, places = tables
+        p, width, mask = self.parts, value.shape[1], self._mask()
+        found, targets = np.zeros(len(goals), np.float32), np.maximum(goals, 0)
+        for at in range(HALF, len(goals), batch * HALF):
+            some = slice(at, min(at + batch * HALF, len(goals)))
+            ids = inputs[at - HALF : some.stop]
+            seen = rows.take(ids, axis=0)
+            windows, values = overlapping(seen), overlapping(value.take(ids, axis=0))
+            scores = np.matmul(windows[:, HALF:, :width], windows[:, :, width : 2 * width].transpose(0, 2, 1))
+            scores += mask
+            mixed = np.matmul(_softmax(scores), values).reshape(-1, width)
+            mixed += seen[HALF:, 2 * width :]
+            hidden = mixed @ p["in"]
+            hidden += p["bias"]
+            logits = np.maximum(hidden, 0, out=hidden) @ p["out"]
+            logits += prior.take(targets[some], axis=0)
             if logits.max() > SAFE:
                 logits -= logits.max(1, keepdims=True)
-            first = np.arange(len(logits)) * logits.shape[1]
-            own = sum(logits.ravel()[first + step * BASE + digit] for step, digit in enumerate(digits))
-            log = own - np.log(np.maximum(np.exp(logits, out=logits) @ STEPS, 1e-30)).sum(1)
-            found[some[:, None] + np.arange(HALF, WINDOW)] = (log / np.log(10)).reshape(-1, HALF)
+            own = logits.ravel().take(places.take(targets[some], axis=0) + np.arange(0, logits.size, logits.shape[1])[:, None])
+            sums = np.maximum(np.exp(logits, out=logits) @ STEPS, 1e-30)
+            found[some] = (own - np.log(sums)).sum(1) / np.log(10)
         return found[goals >= 0]
 
     def train(self, texts: list[np.ndarray], steps: int = 400, batch: int = 192, rate: float = 0.01, seed: int = 7) -> None:

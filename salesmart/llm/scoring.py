@@ -11,6 +11,7 @@ from __future__ import annotations
 import secrets
 from array import array
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import tiktoken
@@ -27,6 +28,7 @@ END = b""
 # Most frequent words whose counts every task holds; the others' are joined.
 FREQUENT = 100_000
 REMEMBERED = 300_000
+LN10 = float(np.log(10))
 # Documents scored together.
 TOGETHER = 128
 
@@ -107,7 +109,7 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
     norm = float(np.log10(total + distinct + 1))
 
     def start():
-        subwords, tables, key = Subwords(ranks), model.tables(), secrets.randbits(62)
+        subwords, tables, key = Subwords(ranks), model.scoring_tables(), secrets.randbits(62)
 
         def few(texts: list[bytes]):
             """Each text's words, with the attention model's log10 probability of each and of the end."""
@@ -126,13 +128,14 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
             out, texts = [], list(utf8(column))
             for at in range(0, len(texts), TOGETHER):
                 for words, attention in few(texts[at : at + TOGETHER]):
-                    n = np.fromiter((frequent.get(w, 0) for w in words), np.int64, len(words))
+                    n = np.fromiter(map(frequent.get, words, repeat(0)), np.int64, len(words))
                     known = n > 0
-                    share = np.log10(n[known] + 1) - norm
-                    best = mixed * 10.0 ** attention[known] + (1 - mixed) * 10.0**share
+                    times = n[known] + 1.0
+                    share = np.log(times).sum() / LN10 - norm * len(times)
+                    best = mixed * np.exp(attention[known] * LN10) + (1 - mixed) * 10.0**-norm * times
                     rest = np.flatnonzero(~known)
                     key = (key + 1) % (1 << 62)
-                    out.append((key, len(words), int(known.sum()), share.sum(), np.log10(best).sum(),
+                    out.append((key, len(words), len(times), share, np.log(best).sum() / LN10,
                                 [words[i] for i in rest.tolist()], attention[rest]))
             return doc_ids, *zip(*out)
 

@@ -43,18 +43,18 @@ def test_each_id_is_scored_once_with_the_past_alone():
     model = AttentionModel.start(50, np.ones(51))
     model.parts["out"] = np.random.default_rng(1).normal(0, 1, model.parts["out"].shape).astype(np.float32)
     text = np.random.default_rng(2).integers(0, 50, 100)
-    whole = model.log10_probabilities([text, text[:0], text[:40]], model.tables())
+    whole = model.log10_probabilities([text, text[:0], text[:40]], model.scoring_tables())
     assert len(whole) == 101 + 1 + 41
     assert np.allclose(whole[:40], whole[102:142], atol=1e-5)
     changed = text.copy()
     changed[60] = (changed[60] + 1) % 50
-    again = model.log10_probabilities([changed], model.tables())
+    again = model.log10_probabilities([changed], model.scoring_tables())
     assert np.allclose(whole[:60], again[:60], atol=1e-5) and not np.allclose(whole[61:80], again[61:80], atol=1e-5)
 
 
 def test_training_learns_from_context():
     text = np.tile([3, 9, 4, 4, 7], 400)  # the id after 4 depends on what came before it
     model = AttentionModel.start(50, np.bincount(text, minlength=51))
-    before = model.log10_probabilities([text], model.tables()).mean()
+    before = model.log10_probabilities([text], model.scoring_tables()).mean()
     model.train([text], steps=200)
-    assert model.log10_probabilities([text], model.tables()).mean() > before / 4
+    assert model.log10_probabilities([text], model.scoring_tables()).mean() > before / 4
