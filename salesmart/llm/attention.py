@@ -2,25 +2,29 @@
 
 The model reads windows that overlap by half: each window scores its second half and uses the first
 as context, so every token is scored once with at least half a window before it. An id is predicted in
-steps, as the digits of a number, which needs a few small softmaxes in place of a large one; the corpus
-counts of the ids are the steps' priors.
+two steps, its class and its place in the class. Classes have about the same share of the corpus:
+frequent ids have one of their own, and only rare ids need the second step. The corpus counts of the
+ids are the steps' priors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 HALF = 16
 WINDOW = 2 * HALF
-# An id is a number of DIGITS digits to this base; together they reach 50,625 ids.
-DIGITS, BASE = 4, 15
+# The ids just before a goal that the hidden layer sees one by one; attention covers the whole window.
+LATEST = 3
+# A class ends at this share of the corpus, or at this many ids.
+CLASS_SHARE, CLASS_IDS = 1 / 128, 1024
 MASKED = np.float32(-1e9)
+# How strongly weights are drawn to zero, in ids of the corpus: small corpora need it, large ones outweigh it.
+DRAWN = 16
 # Exponents below this don't overflow, so that no maximum need be taken off first.
 SAFE = 60
-# Adds up the probabilities of each step.
-STEPS = np.kron(np.eye(DIGITS), np.ones((BASE, 1))).astype(np.float32)
 
 
 def lay_out(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,12 +56,15 @@ def overlapping(rows: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(rows, shape, (HALF * line, line, item), writeable=False)
 
 
-def priors(counts: np.ndarray) -> list[np.ndarray]:
-    """Log shares of each digit given the ones before it, from the counts of the ids."""
-    padded = np.zeros(BASE**DIGITS)
-    padded[: len(counts)] = counts + 0.05
-    steps = [padded.reshape(BASE**step, BASE, -1).sum(2) + 1e-6 for step in range(DIGITS)]
-    return [np.log(s / s.sum(1, keepdims=True)).astype(np.float32) for s in steps]
+def class_starts(counts: np.ndarray) -> np.ndarray:
+    """Where each class of ids begins, for the ids' counts in falling order; then their number."""
+    most, starts, held = counts.sum() * CLASS_SHARE, [], np.inf
+    for i, n in enumerate(counts.tolist()):
+        if held + n > most or i - starts[-1] >= CLASS_IDS:
+            starts.append(i)
+            held = 0
+        held += n
+    return np.array([*starts, len(counts)])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -72,126 +79,189 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """`parts`: embeddings, query, key and value maps, distance weights, hidden layer, output maps."""
+    """`parts`: embeddings, query, key and value maps, distance weights, hidden layer, output maps.
+
+    Ids are numbered by falling count (`numbers`). Those never counted share the number after the
+    last; nothing can be learned about them, so each has a fixed log probability, `unseen`, and the
+    others share the rest, whose log is `seen`.
+    """
 
     end: int
-    prior: list[np.ndarray]
+    numbers: np.ndarray
+    starts: np.ndarray
+    prior: np.ndarray
+    inner: np.ndarray
+    unseen: float
+    seen: float
+    drawn: np.float32
     parts: dict[str, np.ndarray]
 
     @classmethod
-    def start(cls, vocabulary: int, counts: np.ndarray, width: int = 16, hidden: int = 32, seed: int = 7) -> AttentionModel:
+    def start(cls, vocabulary: int, counts: np.ndarray, width: int = 16, hidden: int = 64, seed: int = 7) -> AttentionModel:
         """An untrained model, which predicts ids by their counts. Id `vocabulary` ends a text."""
+        counts = np.array(counts, float)
+        counts[vocabulary] = max(1, counts[vocabulary])
+        order = np.argsort(-counts, kind="stable")
+        known = int((counts > 0).sum())
+        numbers = np.full(vocabulary + 2, known)
+        numbers[order[:known]], numbers[vocabulary + 1] = np.arange(known), known + 1
+        held = counts[order[:known]]
+        starts = class_starts(held)
+        mass = np.add.reduceat(held, starts[:-1])
+        missing = len(counts) - known
+        new = known / (held.sum() + known) if missing else 0.0
         random = np.random.default_rng(seed)
         normal = lambda *shape: (random.normal(0, shape[0] ** -0.5, shape)).astype(np.float32)
-        parts = {"embed": normal(vocabulary + 2, width) * vocabulary**0.5 * np.float32(0.5), "q": normal(width, width), "k": normal(width, width),
-                 "v": normal(width, width), "near": np.zeros(WINDOW, np.float32), "in": normal(width, hidden),
-                 "bias": np.zeros(hidden, np.float32), "out": np.zeros((hidden, DIGITS * BASE), np.float32)}
-        return cls(vocabulary, priors(counts), parts)
-
-    def tables(self) -> list[np.ndarray]:
-        """Queries, keys and values of every id."""
-        p = self.parts
-        return [p["embed"] @ p["q"] / np.float32(p["embed"].shape[1] ** 0.5), p["embed"] @ p["k"], p["embed"] @ p["v"]]
+        parts = {"embed": random.normal(0, 0.5, (known + 2, width)).astype(np.float32), "q": normal(width, width), "k": normal(width, width),
+                 "v": normal(width, width), "near": np.zeros(WINDOW, np.float32), "in": normal((LATEST + 1) * width, hidden),
+                 "bias": np.zeros(hidden, np.float32), "out": np.zeros((hidden, len(mass)), np.float32),
+                 "down": normal(hidden, width), "member": np.zeros((known, width), np.float32)}
+        parts["embed"][known] = 0
+        return cls(vocabulary, numbers, starts, np.log(mass / mass.sum()).astype(np.float32),
+                   np.log(held / np.repeat(mass, np.diff(starts))).astype(np.float32),
+                   float(np.log(new / missing)) if missing else 0.0, float(np.log1p(-new)), np.float32(DRAWN / max(held.sum(), 1000 * DRAWN)), parts)
 
     def _mask(self) -> np.ndarray:
         distance = np.arange(HALF)[:, None] + HALF - np.arange(WINDOW)[None]
         return np.where(distance >= 0, self.parts["near"][np.maximum(distance, 0)], MASKED)
 
-    def forward(self, inputs: np.ndarray, targets: np.ndarray, tables: list[np.ndarray], mask: np.ndarray):
-        """Attention weights, the layers' values, the steps' scores and the goals' digits."""
-        p, (q, k, v), now = self.parts, tables, inputs[:, HALF:]
-        keys, values = k[inputs], v[inputs]
-        scores = np.matmul(q[now], keys.transpose(0, 2, 1)) + mask
-        weights = _softmax(scores)
-        mixed = (p["embed"][now] + np.matmul(weights, values)).reshape(-1, values.shape[2])
-        hidden = np.maximum(mixed @ p["in"] + p["bias"], 0)
-        logits = hidden @ p["out"]
-        goal = np.maximum(targets.ravel(), 0)
-        digits = []
-        for step in range(DIGITS):
-            lead = goal // BASE ** (DIGITS - step)
-            logits[:, step * BASE : (step + 1) * BASE] += self.prior[step][lead]
-            digits.append(goal // BASE ** (DIGITS - step - 1) - lead * BASE)
-        return weights, keys, values, mixed, hidden, logits, digits
-
-    def scoring_tables(self) -> tuple[np.ndarray, ...]:
-        """What scoring looks up by id: query, key and embedding side by side; values; all steps' priors;
-        and the places of the id's digits among the steps' scores."""
-        ids = np.arange(self.end + 1)
-        leads = [ids // BASE ** (DIGITS - step) for step in range(DIGITS + 1)]
-        prior = np.concatenate([self.prior[step][leads[step]] for step in range(DIGITS)], 1)
-        places = [leads[step + 1] - leads[step] * BASE + step * BASE for step in range(DIGITS)]
-        query, key, value = self.tables()
-        return np.concatenate([query, key, self.parts["embed"]], 1), value, prior, np.stack(places, 1)
-
-    def log10_probabilities(self, texts: list[np.ndarray], tables: tuple[np.ndarray, ...], batch: int = 512) -> np.ndarray:
+    def _shared(self, goals: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, slice]]]:
+        """The goals' classes; and for each class of several ids, which goals it has and its ids."""
+        classes = np.searchsorted(self.starts, goals, "right") - 1
+        sizes = np.diff(self.starts)
+        several = np.flatnonzero((goals >= 0) & (goals < self.starts[-1]) & (sizes[np.minimum(classes, len(sizes) - 1)] > 1))
+        several = several[np.argsort(classes[several], kind="stable")]
+        turns = np.flatnonzero(np.diff(classes[several])) + 1
+        groups = np.split(several, turns) if len(several) else []
+        return classes, ((rows, slice(*self.starts[classes[rows[0]] :][:2])) for rows in groups)
+
+    def scoring_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """What scoring looks up by number: query, key and embedding side by side; and values."""
+        p = self.parts
+        query = p["embed"] @ p["q"] / np.float32(p["embed"].shape[1] ** 0.5)
+        return np.concatenate([query, p["embed"] @ p["k"], p["embed"]], 1), p["embed"] @ p["v"]
+
+    def log10_probabilities(self, texts: list[np.ndarray], tables: tuple[np.ndarray, np.ndarray], batch: int = 512) -> np.ndarray:
         """The log10 probability of every id of the texts in order, each text's end included.
 
         `tables` are the model's `scoring_tables`. Every half window is looked up once; the windows are
         overlapping views of the rows found.
         """
         inputs, goals, _ = lay_out(texts, self.end)
-        rows, value, prior, places = tables
+        inputs, real = self.numbers[inputs], goals >= 0
+        goals = np.where(real, self.numbers[goals], -1)
+        rows, value = tables
         p, width, mask = self.parts, value.shape[1], self._mask()
-        found, targets = np.zeros(len(goals), np.float32), np.maximum(goals, 0)
+        found = np.zeros(len(goals), np.float32)
         for at in range(HALF, len(goals), batch * HALF):
             some = slice(at, min(at + batch * HALF, len(goals)))
-            ids = inputs[at - HALF : some.stop]
+            ids, goal = inputs[at - HALF : some.stop], goals[some]
             seen = rows.take(ids, axis=0)
             windows, values = overlapping(seen), overlapping(value.take(ids, axis=0))
             scores = np.matmul(windows[:, HALF:, :width], windows[:, :, width : 2 * width].transpose(0, 2, 1))
             scores += mask
             mixed = np.matmul(_softmax(scores), values).reshape(-1, width)
-            mixed += seen[HALF:, 2 * width :]
-            hidden = mixed @ p["in"]
+            latest = [seen[HALF - i : len(seen) - i, 2 * width :] for i in range(LATEST)]
+            hidden = np.concatenate([*latest, mixed], 1) @ p["in"]
             hidden += p["bias"]
             logits = np.maximum(hidden, 0, out=hidden) @ p["out"]
-            logits += prior.take(targets[some], axis=0)
-            if logits.max() > SAFE:
-                logits -= logits.max(1, keepdims=True)
-            own = logits.ravel().take(places.take(targets[some], axis=0) + np.arange(0, logits.size, logits.shape[1])[:, None])
-            sums = np.maximum(np.exp(logits, out=logits) @ STEPS, 1e-30)
-            found[some] = (own - np.log(sums)).sum(1) / np.log(10)
-        return found[goals >= 0]
-
-    def train(self, texts: list[np.ndarray], steps: int = 400, batch: int = 192, rate: float = 0.01, seed: int = 7) -> None:
-        """Fit the model to texts of ids by Adam over random windows."""
+            logits += self.prior
+            classes, groups = self._shared(goal)
+            own = logits[np.arange(len(goal)), np.clip(classes, 0, logits.shape[1] - 1)]
+            found[some] = own - _log_sum(logits) + self.seen
+            low = hidden @ p["down"]
+            for which, ids in groups:
+                inner = low[which] @ p["member"][ids].T + self.inner[ids]
+                own = inner[np.arange(len(which)), goal[which] - ids.start]
+                found[at + which] += own - _log_sum(inner)
+            found[some][goal == self.starts[-1]] = self.unseen
+        return found[real] / np.float32(np.log(10))
+
+    def train(self, texts: list[np.ndarray], steps: int | None = None, batch: int = 192, rate: float = 0.01, seed: int = 7,
+              state: dict | None = None) -> None:
+        """Fit the model to texts of ids by Adam: over `steps` batches of random windows, whose pace
+        falls in the second half, or over every window once. `state` carries Adam's means on."""
         if not texts:
             return
         inputs, goals, starts = lay_out(texts, self.end)
-        random, p = np.random.default_rng(seed), self.parts
-        mean, square = ({n: np.zeros_like(x) for n, x in p.items()} for _ in range(2))
+        inputs, goals = self.numbers[inputs], np.where(goals >= 0, self.numbers[goals], -1)
+        random, state = np.random.default_rng(seed), {} if state is None else state
+        if steps is None:
+            random.shuffle(starts)
+            for at in range(0, len(starts), batch):
+                self._step(inputs, goals, starts[at : at + batch], rate, state)
+        else:
+            for step in range(1, steps + 1):
+                self._step(inputs, goals, random.choice(starts, batch), rate * min(1, 2 - 2 * step / steps), state)
+
+    def _step(self, inputs: np.ndarray, goals: np.ndarray, starts: np.ndarray, rate: float, state: dict) -> None:
+        p = self.parts
+        for name, slope in self.slopes(cut(inputs, starts), cut(goals, starts)[:, HALF:]).items():
+            if name not in state:
+                state[name] = [0, np.zeros_like(p[name]), np.zeros_like(p[name])]
+            state[name][0] += 1
+            step, mean, square = state[name]
+            slope += self.drawn * p[name]
+            mean += np.float32(0.1) * (slope - mean)
+            square += np.float32(0.01) * (slope * slope - square)
+            pace = np.float32(rate / (1 - 0.9**step))
+            p[name] -= pace * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99**step))) + np.float32(1e-8))
+
+    def slopes(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+        """How the mean loss over the goals `y` of the windows `x`, both as numbers, changes with each part."""
+        p, width = self.parts, self.parts["embed"].shape[1]
+        scale, goal = np.float32(width**-0.5), y.ravel()
+        seen = p["embed"].take(x, axis=0)
+        now = seen[:, HALF:]
+        flat, here = seen.reshape(-1, width), np.ascontiguousarray(now).reshape(-1, width)
+        query = (here @ (p["q"] * scale)).reshape(now.shape)
+        keys, values = (flat @ p["k"]).reshape(seen.shape), (flat @ p["v"]).reshape(seen.shape)
+        scores = np.matmul(query, keys.transpose(0, 2, 1))
+        scores += self._mask()
+        weights = _softmax(scores)
+        layers = np.concatenate([*(seen[:, HALF - i : WINDOW - i] for i in range(LATEST)), np.matmul(weights, values)], 2)
+        layers = layers.reshape(-1, layers.shape[2])
+        hidden = np.maximum(layers @ p["in"] + p["bias"], 0)
+        error = _softmax(hidden @ p["out"] + self.prior)
+        classes, groups = self._shared(goal)
+        real = (goal >= 0) & (goal < self.starts[-1])
+        share = np.float32(1 / max(1, real.sum()))
+        error[np.flatnonzero(real), classes[real]] -= 1
+        error *= (real * share)[:, None]
+        g = {"out": hidden.T @ error, "member": np.zeros_like(p["member"])}
+        back, low, to_low = error @ p["out"].T, hidden @ p["down"], np.zeros((len(goal), width), np.float32)
+        for which, ids in groups:
+            lows, member = low[which], p["member"][ids]
+            inner = _softmax(lows @ member.T + self.inner[ids])
+            inner[np.arange(len(which)), goal[which] - ids.start] -= 1
+            inner *= share
+            g["member"][ids], to_low[which] = inner.T @ lows, inner @ member
+        g["down"] = hidden.T @ to_low
+        back += to_low @ p["down"].T
+        back *= hidden > 0
+        g["in"], g["bias"] = layers.T @ back, back.sum(0)
+        into = (back @ p["in"].T).reshape(len(x), HALF, -1)
+        mixed = into[:, :, LATEST * width :]
+        to_weights = np.matmul(mixed, values.transpose(0, 2, 1))
+        to_weights -= (weights * to_weights).sum(-1, keepdims=True)
+        to_scores = np.multiply(weights, to_weights, out=to_weights)
+        to_values = np.matmul(weights.transpose(0, 2, 1), mixed).reshape(-1, width)
+        to_query = np.matmul(to_scores, keys).reshape(-1, width) * scale
+        to_keys = np.matmul(to_scores.transpose(0, 2, 1), query).reshape(-1, width)
         distance = np.maximum(np.arange(HALF)[:, None] + HALF - np.arange(WINDOW)[None], 0)
-        scale = np.float32(p["embed"].shape[1] ** -0.5)
-        for step in range(1, steps + 1):
-            some = random.choice(starts, batch)
-            x, y = cut(inputs, some), cut(goals, some)[:, HALF:]
-            weights, keys, values, mixed, hidden, logits, digits = self.forward(x, y, self.tables(), self._mask())
-            real = (y.ravel() >= 0).astype(np.float32)[:, None] / max(1, (y >= 0).sum())
-            rows = np.arange(len(real))
-            probability = [_softmax(part) for part in np.split(logits, DIGITS, axis=1)]
-            for s, d in zip(probability, digits):
-                s[rows, d] -= 1
-            error = np.concatenate(probability, 1) * real
-            g = {"out": hidden.T @ error}
-            back = (error @ p["out"].T) * (hidden > 0)
-            g["in"], g["bias"] = mixed.T @ back, back.sum(0)
-            into = (back @ p["in"].T).reshape(len(x), HALF, -1)
-            seen, now = p["embed"][x], p["embed"][x[:, HALF:]]
-            to_weights = np.matmul(into, values.transpose(0, 2, 1))
-            to_scores = weights * (to_weights - (weights * to_weights).sum(-1, keepdims=True))
-            to_values = np.matmul(weights.transpose(0, 2, 1), into)
-            to_query = np.matmul(to_scores, keys) * scale
-            to_keys = np.matmul(to_scores.transpose(0, 2, 1), now @ p["q"]) * scale
-            g["near"] = np.bincount(distance.ravel(), to_scores.sum(0).ravel(), WINDOW).astype(np.float32)
-            for name, layer, slope in (("q", now, to_query), ("k", seen, to_keys), ("v", seen, to_values)):
-                g[name] = np.tensordot(layer, slope, ((0, 1), (0, 1)))
-            to_seen = to_keys @ p["k"].T + to_values @ p["v"].T
-            to_seen[:, HALF:] += into + to_query @ p["q"].T
-            ids, flat = x.ravel(), to_seen.reshape(-1, to_seen.shape[2])
-            g["embed"] = np.stack([np.bincount(ids, column, len(p["embed"])) for column in flat.T], 1)
-            for name, slope in g.items():
-                mean[name] += np.float32(0.1) * (slope - mean[name]).astype(np.float32)
-                square[name] += np.float32(0.01) * (slope**2 - square[name]).astype(np.float32)
-                pace = rate * min(1, 2 - 2 * step / steps) / (1 - 0.9**step)
-                p[name] -= (pace * mean[name] / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        g["near"] = np.bincount(distance.ravel(), to_scores.sum(0).ravel(), WINDOW).astype(np.float32)
+        g["q"], g["k"], g["v"] = here.T @ to_query, flat.T @ to_keys, flat.T @ to_values
+        to_seen = (to_keys @ p["k"].T + to_values @ p["v"].T).reshape(seen.shape)
+        to_seen[:, HALF:] += (to_query @ p["q"].T).reshape(now.shape)
+        for i in range(LATEST):
+            to_seen[:, HALF - i : WINDOW - i] += into[:, :, i * width : (i + 1) * width]
+        ids, columns = x.ravel(), to_seen.reshape(-1, width).T
+        g["embed"] = np.stack([np.bincount(ids, column, len(p["embed"])) for column in columns], 1).astype(np.float32)
+        return g
+
+
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    """The log of each row's sum of exponentials; changes `scores`."""
+    top = scores.max(1, keepdims=True) if scores.max() > SAFE else np.zeros((1, 1), np.float32)
+    sums = np.exp(np.subtract(scores, top, out=scores), out=scores) @ np.ones(scores.shape[1], np.float32)
+    return np.log(np.maximum(sums, 1e-30)) + top[:, 0]

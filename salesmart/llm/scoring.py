@@ -1,9 +1,8 @@
 """Language-model scores of documents.
 
-A word's probability is a weighted mean of two: a small causal attention model's, over the word's subword
-ids in their context, and the word's share of the corpus. The first covers words never seen before, the
-second remembers those seen. Word and id counts come from all training documents; the attention
-weights are fitted on a bounded sample of them.
+A small causal attention model gives each word's probability, over the word's subword ids in their
+context. Beside it stands the probability by the word's share of the corpus alone. Word and id counts
+come from all training documents; the attention weights are fitted on a bounded sample of them.
 """
 
 from __future__ import annotations
@@ -83,14 +82,13 @@ def count_words(docs: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
     return map_batches(docs, [docs["text"]], start, "word binary, id int, n long")
 
 
-def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes, int]], sample: int = 1000,
-                    mixed: float = 0.25) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes, int]], sample: int = 1000) -> DataFrame:
     """Scores every row of `docs` (`doc_id`, `text`), learning from the rows where `training` holds.
 
     A-Z are lower-cased; tokens are the words between ASCII white space and one end. Returns
     `doc_id`, `n_tokens`, `n_known` (tokens found in training), `train_tokens`, `base_score` (log10
-    probability by add-one word counts) and `score` (by the model; `mixed` is the attention model's
-    share). Null texts are empty. Rows are returned as often as they occur.
+    probability by add-one word counts) and `score` (by the attention model alone). Null texts are
+    empty. Rows are returned as often as they occur.
     """
     folder = work_dir(docs.sparkSession, "scores")
     chosen = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -105,54 +103,41 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
     drawn = chosen.where("training").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     texts = chosen.where("training").join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text").select("text").collect()
     model, subwords = AttentionModel.start(len(ranks), ids), Subwords(ranks)
-    model.train([subwords.of((r["text"] or "").encode().lower().split())[0] for r in texts])
+    model.train([subwords.of((r["text"] or "").encode().lower().split())[0] for r in texts], steps=400)
     norm = float(np.log10(total + distinct + 1))
 
     def start():
         subwords, tables, key = Subwords(ranks), model.scoring_tables(), secrets.randbits(62)
 
-        def few(texts: list[bytes]):
-            """Each text's words, with the attention model's log10 probability of each and of the end."""
-            words = [t.lower().split() for t in texts]
-            parts = [subwords.of(ws) for ws in words]
-            found = model.log10_probabilities([ids for ids, _ in parts], tables)
-            sizes = np.concatenate([x for _, sizes in parts for x in (sizes, [1])])
-            by_word = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.float64)
-            at = 0
-            for ws in words:
-                yield [*ws, END], by_word[at : at + len(ws) + 1]
-                at += len(ws) + 1
-
         def batch(doc_ids, column):
             nonlocal key
-            out, texts = [], list(utf8(column))
+            out, texts = [], [text.lower().split() for text in utf8(column)]
             for at in range(0, len(texts), TOGETHER):
-                for words, attention in few(texts[at : at + TOGETHER]):
+                some = texts[at : at + TOGETHER]
+                ids = [subwords.of(words)[0] for words in some]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
+                scores = np.add.reduceat(model.log10_probabilities(ids, tables), np.cumsum(sizes) - sizes, dtype=np.float64)
+                for words, score in zip(some, scores):
+                    words.append(END)
                     n = np.fromiter(map(frequent.get, words, repeat(0)), np.int64, len(words))
-                    known = n > 0
-                    times = n[known] + 1.0
-                    share = np.log(times).sum() / LN10 - norm * len(times)
-                    best = mixed * np.exp(attention[known] * LN10) + (1 - mixed) * 10.0**-norm * times
-                    rest = np.flatnonzero(~known)
+                    times = n[n > 0] + 1.0
                     key = (key + 1) % (1 << 62)
-                    out.append((key, len(words), len(times), share, np.log(best).sum() / LN10,
-                                [words[i] for i in rest.tolist()], attention[rest]))
+                    out.append((key, len(words), len(times), np.log(times).sum() / LN10 - norm * len(times), score,
+                                [words[i] for i in np.flatnonzero(n == 0).tolist()]))
             return doc_ids, *zip(*out)
 
         return batch
 
-    schema = "doc_id long, key long, n_tokens long, known long, base double, model double, words array<binary>, attention array<double>"
+    schema = "doc_id long, key long, n_tokens long, known long, base double, score double, words array<binary>"
     first = materialize(map_batches(chosen, [chosen["doc_id"].cast("long"), chosen["text"]], start, schema), f"{folder}/first")
-    rare = first.select("key", F.explode(F.arrays_zip("words", "attention")).alias("w"))
-    rare = rare.select("key", F.col("w.words").alias("word"), F.col("w.attention").alias("attention")).join(counts, "word", "left")
+    rare = first.select("key", F.explode("words").alias("word")).join(counts, "word", "left")
     share = F.log10(F.coalesce("n", F.lit(0)) + 1) - F.lit(norm)
-    both = F.lit(mixed) * F.pow(F.lit(10.0), "attention") + F.lit(1 - mixed) * F.pow(F.lit(10.0), share)
-    rest = rare.groupBy("key").agg(F.count("n").alias("more"), F.sum(share).alias("base2"), F.sum(F.log10(both)).alias("model2"))
-    return first.drop("words", "attention").join(rest, "key", "left").select(
+    rest = rare.groupBy("key").agg(F.count("n").alias("more"), F.sum(share).alias("base2"))
+    return first.drop("words").join(rest, "key", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("base2", F.lit(0.0))).alias("base_score"),
-        (F.col("model") + F.coalesce("model2", F.lit(0.0))).alias("score"),
+        "score",
     )

@@ -39,6 +39,20 @@ def test_scores(spark, monkeypatch):
     assert scoring.score_documents(docs.limit(0), F.lit(True), ranks).collect() == []
 
 
+def test_score_is_the_attention_models_own(spark):
+    """Frequent words in an order that never occurs score far below their counts. The texts are made up."""
+    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    rng, words = random.Random(8), "the house on a green hill near old".split()
+
+    def walk(*steps: int) -> str:
+        at = [rng.choice(steps) for _ in range(80)]
+        return " ".join(words[sum(at[:i]) % 8] for i in range(80))
+
+    docs = spark.createDataFrame([(i, walk(1, 2) if i < 120 else walk(4, 5, 6)) for i in range(121)], "doc_id long, text string")
+    last = scoring.score_documents(docs, F.col("doc_id") < 120, ranks).where("doc_id = 120").first()
+    assert last["n_known"] == last["n_tokens"] and last["score"] < last["base_score"] - 0.5 * last["n_tokens"]
+
+
 def test_each_id_is_scored_once_with_the_past_alone():
     model = AttentionModel.start(50, np.ones(51))
     model.parts["out"] = np.random.default_rng(1).normal(0, 1, model.parts["out"].shape).astype(np.float32)
