@@ -10,7 +10,7 @@ ids are the steps' priors.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -121,6 +121,30 @@ class AttentionModel:
                    np.log(held / np.repeat(mass, np.diff(starts))).astype(np.float32),
                    float(np.log(new / missing)) if missing else 0.0, float(np.log1p(-new)), np.float32(DRAWN / max(held.sum(), 1000 * DRAWN)), parts)
 
+    def copy(self) -> AttentionModel:
+        return replace(self, parts={name: part.copy() for name, part in self.parts.items()})
+
+    def count(self, texts: list[np.ndarray]) -> np.ndarray:
+        """How often the texts bring each row of the embeddings."""
+        found = np.bincount(self.numbers[np.concatenate(texts)], minlength=len(self.parts["embed"]))
+        found[self.numbers[[self.end, self.end + 1]]] += len(texts)
+        return found
+
+    def changes(self, before: AttentionModel, seen: np.ndarray) -> np.ndarray:
+        """What training changed since `before`, times the ids `seen`, and these: sums over models
+        can be given to `change`."""
+        weights = {name: seen[:, None] if name == "embed" else seen.sum() for name in self.parts}
+        moved = [((part - before.parts[name]) * weights[name]).ravel() for name, part in self.parts.items()]
+        return np.concatenate([*moved, seen]).astype(np.float32)
+
+    def change(self, sums: np.ndarray) -> None:
+        """Move each part by the weighted mean of the models' changes."""
+        seen, at = sums[-len(self.parts["embed"]) :], 0
+        for name, part in self.parts.items():
+            weight = np.maximum(seen, 1)[:, None] if name == "embed" else seen.sum()
+            part += (sums[at : at + part.size].reshape(part.shape) / weight).astype(np.float32)
+            at += part.size
+
     def _mask(self) -> np.ndarray:
         distance = np.arange(HALF)[:, None] + HALF - np.arange(WINDOW)[None]
         return np.where(distance >= 0, self.parts["near"][np.maximum(distance, 0)], MASKED)
@@ -189,7 +213,8 @@ class AttentionModel:
         if steps is None:
             random.shuffle(starts)
             for at in range(0, len(starts), batch):
-                self._step(inputs, goals, starts[at : at + batch], rate, state)
+                some = starts[at : at + batch]
+                self._step(inputs, goals, some, rate * len(some) / batch, state)
         else:
             for step in range(1, steps + 1):
                 self._step(inputs, goals, random.choice(starts, batch), rate * min(1, 2 - 2 * step / steps), state)

@@ -2,7 +2,8 @@
 
 A small causal attention model gives each word's probability, over the word's subword ids in their
 context. Beside it stands the probability by the word's share of the corpus alone. Word and id counts
-come from all training documents; the attention weights are fitted on a bounded sample of them.
+come from all training documents, and so do the attention weights: after a start on a few texts, tasks
+fit copies of the model to all windows of their documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections import Counter
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ REMEMBERED = 300_000
 LN10 = float(np.log(10))
 # Documents scored together.
 TOGETHER = 128
+# Times the tasks' models are averaged while they read the training documents once.
+ROUNDS = 4
+# Numbers of a model summed in one row.
+PIECE = 1 << 14
 
 
 class Subwords(dict):
@@ -82,13 +88,52 @@ def count_words(docs: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
     return map_batches(docs, [docs["text"]], start, "word binary, id int, n long")
 
 
+def learn(model: AttentionModel, docs: DataFrame, ranks: list[tuple[bytes, int]], rate: float = 0.004) -> None:
+    """Fit the model to every window of every text of `docs`, once.
+
+    Each round reads its share of the documents where they lie. A task's changes count by the ids it
+    read; those of an id's embedding by how often it read that id, so that what one task alone has
+    seen isn't thinned out.
+    """
+    for number in range(ROUNDS):
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
+        pace = rate * (1 - number / ROUNDS)
+
+        def fit(batches, pace=pace):
+            subwords, own, state = Subwords(ranks), model.copy(), {}
+            seen = np.zeros(len(own.parts["embed"]))
+            for batch in batches:
+                texts = list(utf8(batch.column(0)))
+                for at in range(0, len(texts), TOGETHER):
+                    ids = [subwords.of(text.lower().split())[0] for text in texts[at : at + TOGETHER]]
+                    own.train(ids, rate=pace, state=state)
+                    seen += own.count(ids)
+            if seen.any():
+                sums = own.changes(model, seen)
+                pieces = [sums[at : at + PIECE].tobytes() for at in range(0, len(sums), PIECE)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "sums"])
+
+        def add(batches):
+            totals: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for piece, sums in zip(*(c.to_pylist() for c in batch.columns)):
+                    totals[piece] = totals.get(piece, 0) + np.frombuffer(sums, np.float32).astype(float)
+            found = [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(found, ["piece", "sums"])
+
+        schema = "piece int, sums binary"
+        rows = share.mapInArrow(fit, schema).repartition("piece").mapInArrow(add, schema).collect()
+        if rows:
+            model.change(np.concatenate([np.frombuffer(r["sums"]) for r in sorted(rows, key=lambda r: r["piece"])]))
+
+
 def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes, int]], sample: int = 1000) -> DataFrame:
     """Scores every row of `docs` (`doc_id`, `text`), learning from the rows where `training` holds.
 
     A-Z are lower-cased; tokens are the words between ASCII white space and one end. Returns
     `doc_id`, `n_tokens`, `n_known` (tokens found in training), `train_tokens`, `base_score` (log10
     probability by add-one word counts) and `score` (by the attention model alone). Null texts are
-    empty. Rows are returned as often as they occur.
+    empty. Rows are returned as often as they occur. The model starts on `sample` documents.
     """
     folder = work_dir(docs.sparkSession, "scores")
     chosen = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -104,6 +149,7 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
     texts = chosen.where("training").join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text").select("text").collect()
     model, subwords = AttentionModel.start(len(ranks), ids), Subwords(ranks)
     model.train([subwords.of((r["text"] or "").encode().lower().split())[0] for r in texts], steps=400)
+    learn(model, chosen.where("training"), ranks)
     norm = float(np.log10(total + distinct + 1))
 
     def start():
@@ -111,9 +157,9 @@ def score_documents(docs: DataFrame, training: Column, ranks: list[tuple[bytes,
 
         def batch(doc_ids, column):
             nonlocal key
-            out, texts = [], [text.lower().split() for text in utf8(column)]
+            out, texts = [], list(utf8(column))
             for at in range(0, len(texts), TOGETHER):
-                some = texts[at : at + TOGETHER]
+                some = [text.lower().split() for text in texts[at : at + TOGETHER]]
                 ids = [subwords.of(words)[0] for words in some]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
                 scores = np.add.reduceat(model.log10_probabilities(ids, tables), np.cumsum(sizes) - sizes, dtype=np.float64)

@@ -53,6 +53,21 @@ def test_score_is_the_attention_models_own(spark):
     assert last["n_known"] == last["n_tokens"] and last["score"] < last["base_score"] - 0.5 * last["n_tokens"]
 
 
+def test_learns_from_documents_outside_the_start(spark):
+    """The start sees one text, in one of two made-up languages; texts in both score above their counts."""
+    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    rng = random.Random(9)
+    languages = ["the house on a green hill near old".split(), "und das haus ist nicht mehr so alt".split()]
+
+    def text(words: list[str]) -> str:
+        at = 0
+        return " ".join(words[(at := at + rng.choice((1, 2))) % 8] for _ in range(600))
+
+    docs = spark.createDataFrame([(i, text(languages[i % 2])) for i in range(402)], "doc_id long, text string").coalesce(1)
+    got = scoring.score_documents(docs, F.col("doc_id") < 400, ranks, sample=1).where("doc_id >= 400").collect()
+    assert len(got) == 2 and all(r["score"] > r["base_score"] for r in got)
+
+
 def test_each_id_is_scored_once_with_the_past_alone():
     model = AttentionModel.start(50, np.ones(51))
     model.parts["out"] = np.random.default_rng(1).normal(0, 1, model.parts["out"].shape).astype(np.float32)
