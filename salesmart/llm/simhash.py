@@ -59,17 +59,18 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 def fingerprints(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4
 ) -> DataFrame:
-    """`doc_id`, `fingerprint` (as a signed long) of every document. Null texts have no words."""
+    """`doc_id`, `fingerprint` (as a signed long) and `digest` (a hash of the text) of every document.
+    Null texts have no words."""
 
     def start():
-        def batch(ids: pa.Array, texts: pa.Array):
+        def batch(ids: pa.Array, texts: pa.Array, digests: pa.Array):
             found = np.fromiter((fingerprint(t, shingle_words) for t in utf8(texts)), np.uint64, len(texts))
-            return ids, found.view(np.int64)
+            return ids, found.view(np.int64), digests
 
         return batch
 
-    columns = [text_column(docs, id_col).cast("long"), text_column(docs, text_col)]
-    return map_batches(docs, columns, start, "doc_id long, fingerprint long")
+    columns = [text_column(docs, id_col).cast("long"), text_column(docs, text_col), F.xxhash64(text_column(docs, text_col))]
+    return map_batches(docs, columns, start, "doc_id long, fingerprint long, digest long")
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
@@ -242,6 +243,17 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return sorted_buckets.mapInArrow(run, "a long, b long")
 
 
+def _groups(prints: DataFrame, folder: str, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """`fingerprint`, `group` of the fingerprints that have an id; and each group's `first` document, the
+    `doc_id` and `digest` of its smallest id. Fingerprints are linked, not ids, which may repeat."""
+    first = F.min(F.struct("doc_id", "digest")).alias("first")
+    distinct = materialize(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(first), f"{folder}/distinct")
+    edges = links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits)
+    tied = connected_components(edges, folder).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(tied, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    return grouped.select("fingerprint", "group"), grouped.groupBy("group").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -259,24 +271,27 @@ def near_duplicates(
     """
     folder = work_dir(docs.sparkSession, "simhash")
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), f"{folder}/fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    distinct = materialize(distinct, f"{folder}/distinct")
-    # An id that stands for two fingerprints (a repeated id) is one node with several of them.
-    edges = links(distinct.where("node IS NOT NULL"), max_bits)
-    groups = connected_components(edges, folder)
-    component = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped, firsts = _groups(prints, folder, max_bits)
+    component = grouped.join(firsts, "group").select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    return prints.join(component, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 4,
+    max_bits: int = 4,
+) -> DataFrame:
     """`docs` without near-duplicates: of each group the row with the smallest id stays, whole.
 
-    Of rows that repeat an id, one stays. Rows without an id stay, exact copies among them once.
+    Different texts that share an id are told apart. Rows without an id stay, exact copies among them once.
     """
-    found = near_duplicates(docs, id_col, text_col, **how)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    own = text_column(docs, id_col)
-    kept = docs.join(first, own == F.col("_kept_id"), "left_semi").dropDuplicates([id_col])
+    folder = work_dir(docs.sparkSession, "simhash")
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), f"{folder}/fingerprints")
+    first = _groups(prints, folder, max_bits)[1].select(F.col("first.doc_id").alias("_kept_id"), F.col("first.digest").alias("_kept_text"))
+    own, text = text_column(docs, id_col), text_column(docs, text_col)
+    same = (own == F.col("_kept_id")) & (F.xxhash64(text) == F.col("_kept_text"))
+    kept = docs.join(first, same, "left_semi").withColumn("_digest", F.xxhash64(f"`{text_col}`"))
+    kept = kept.dropDuplicates([id_col, "_digest"]).drop("_digest")
     return kept.unionByName(docs.where(own.isNull()).dropDuplicates([text_col]))

@@ -84,3 +84,10 @@ def test_documents(spark):
     ids = [r["doc_id"] for r in kept.collect()]
     assert sorted(i for i in ids if i is not None) == sorted(set(want.values())) and ids.count(None) == 2
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    a, b = ("".join(f"{word}{i} " for i in range(50)) for word in ("first", "second"))
+    docs = spark.createDataFrame([(5, a), (5, b), (3, b)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.keep_one_per_group(docs).collect()) == [(3, b), (5, a)]
+    assert sorted(r["component_id"] for r in simhash.near_duplicates(docs).collect()) == [3, 3, 5]
