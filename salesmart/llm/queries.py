@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, chat, mixing, neighbours, quality, rules, scoring, sharding, simhash, toxicity
+from salesmart.llm import (
+    bpe, chat, collocations, divergence, mixing, neighbours, quality, reputation, rules, scoring, sharding, simhash, toxicity,
+)
 from salesmart.llm.labelled import sample, split_of
 
 SHARDS = 16
@@ -15,6 +17,16 @@ SHARDS = 16
 TRAINING_DOCUMENTS = 6000
 # Scores from which a classifier's answer is yes.
 CUTOFF = 0.3
+# Verdicts on hosts and paths that stand above any host's reputation.
+URL_RULES = (
+    reputation.Rule("allow", "org", "/"),
+    reputation.Rule("block", "example.org", "/es/"),
+    reputation.Rule("block", "example.org", "/en/1"),
+    reputation.Rule("allow", "com", "/fr/"),
+    reputation.Rule("block", "com", "/de/"),
+)
+# Share of bad pages that a host must exceed, with confidence, to be blocked.
+BAD_SHARE = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -124,3 +136,32 @@ def language_model_scores(spark: SparkSession, root: str, ranks_file: str | None
     docs, held_out = _table(spark, root, "documents"), split_of(F.col("doc_id"), 7) == 2
     scored = scoring.score_documents(docs, ~held_out, _ranks(spark, ranks_file))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """`host` and `bad` of every page: whether the document it holds is labelled poor or toxic, null
+    without a label. A page's path ends in its document's id."""
+    path = reputation.path_of(F.col("url"))
+    held = pages.select(
+        reputation.host_of(F.col("url")).alias("host"),
+        F.regexp_extract(path, r"([0-9]{1,18})(?:\.[a-z]+)?/?\z", 1).try_cast("long").alias("doc_id"),
+    )
+    bad = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return held.join(bad, "doc_id", "left").select("host", "bad")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's host and path, the URL rule that decides on it, and whether it is allowed or blocked."""
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    outcomes = page_outcomes(pages, _table(spark, root, "labels"))
+    return reputation.judge(pages, outcomes, URL_RULES, limit=BAD_SHARE)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source stands from the others of its language, and the words that set it apart."""
+    return divergence.audit_sources(_table(spark, root, "documents"), least_docs=3, top_terms=200)
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to four words."""
+    return collocations.collocations(_table(spark, root, "documents"), least=30, top=2000)
