@@ -2,14 +2,15 @@
 
 Every run of words gets a fingerprint: tasks hash a text's words once and read the fingerprint of any run
 off the prefix sums of a polynomial, as Rabin and Karp do for strings. Fingerprints are counted by a shuffle
-that also carries a pointer to one occurrence. Only frequent phrases are ever written out, by reading the text
-at their pointers. A second fingerprint travels along: where it differs between occurrences of one
+that also carries a pointer to a text where each occurs. Only frequent phrases are ever written out, by reading
+the texts pointed to. A second fingerprint travels along: where it differs between occurrences of one
 fingerprint, different phrases share it, and these are counted again by their text.
 """
 
 from __future__ import annotations
 
 import string
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,8 +28,8 @@ from salesmart.session import materialize, work_dir
 # reading before that lie in it are frequent, since no phrase is more frequent than its parts.
 READINGS = ((1,), (2,), (3, 4))
 # Words hashed together in a task, and distinct words whose hashes it remembers.
-CHUNK = 1 << 20
-REMEMBERED = 1 << 20
+CHUNK = 1 << 19
+REMEMBERED = 300_000
 # Bits, as a power of 2, of the table that tells which fingerprints are frequent. It may say yes by
 # mistake, which costs time but changes no result.
 TABLE_BITS = 26
@@ -50,14 +51,18 @@ class Vocabulary(dict):
 
     def __init__(self):
         super().__init__({BREAK: 0})
-        self.hashes = [0, 0]
+        self._hashes = array("Q", (0, 0))
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
         both = xxhash.xxh3_128_intdigest(word)
-        self.hashes += (both & 0xFFFFFFFFFFFFFFFF, both >> 64)
+        self._hashes.extend((both & 0xFFFFFFFFFFFFFFFF, both >> 64))
         return number
 
+    def hashes(self) -> np.ndarray:
+        """A row of two hashes for each number."""
+        return np.array(self._hashes, np.uint64).reshape(-1, 2)
+
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """`base` to the 0th, 1st, ... power, modulo 2^64."""
@@ -103,33 +108,32 @@ def frequent_table(prints: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, list, np.ndarray, list]]:
-    """The runs of some texts of one language, with the texts' keys, first words, and all words."""
-    vocabulary, waiting, held = Vocabulary(), defaultdict(lambda: ([], [], [])), Counter()
+def _chunks(batches: Iterator[pa.RecordBatch], keep_words: bool = False) -> Iterator[tuple[Runs, np.ndarray, np.ndarray, list]]:
+    """The runs of some texts of one language, with the texts' keys and first words, and their words if kept."""
+    vocabulary, waiting, held = Vocabulary(), defaultdict(lambda: ([], [], [])), 0
 
-    def ready(lang: str) -> tuple[Runs, list, np.ndarray, list]:
-        keys, ids, words = waiting.pop(lang)
-        held.pop(lang)
-        starts = np.cumsum([0, *map(len, ids)])[:-1]
-        hashes = np.array(vocabulary.hashes, np.uint64).reshape(-1, 2)
-        return Runs(lang, np.concatenate(ids), hashes), keys, starts, words
+    def ready() -> Iterator[tuple[Runs, np.ndarray, np.ndarray, list]]:
+        hashes = vocabulary.hashes()
+        while waiting:
+            lang, (keys, ids, words) = waiting.popitem()
+            starts = np.cumsum([0, *map(len, ids)])[:-1]
+            yield Runs(lang, np.concatenate(ids), hashes), np.array(keys, np.int64), starts, words
 
     for batch in batches:
         for lang, key, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2].cast(pa.binary())):
             words = [*words_of(text.as_py()), BREAK]
-            keys, ids, all_words = waiting[lang]
+            keys, ids, kept = waiting[lang]
             keys.append(key)
-            ids.append(np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)))
-            all_words.append(words)
-            held[lang] += len(words)
-            if held[lang] > CHUNK:
-                yield ready(lang)
+            ids.append(np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words)))
+            held += len(words)
+            if keep_words:
+                kept += words
+            if held > CHUNK:
+                yield from ready()
+                held = 0
                 if len(vocabulary) > REMEMBERED:
-                    for other in list(waiting):
-                        yield ready(other)
                     vocabulary = Vocabulary()
-    for lang in list(waiting):
-        yield ready(lang)
+    yield from ready()
 
 
 def _masked(prints: np.ndarray, bits: int) -> np.ndarray:
@@ -151,70 +155,58 @@ def _candidates(runs: Runs, sizes: tuple[int, ...], inner: int, table: np.ndarra
         yield size, at
 
 
-PHRASE_ROWS = "size int, print long, n long, doc long, word int, low long, high long"
-
-
 def count_runs(texts: DataFrame, sizes: tuple[int, ...], inner: int, table, bits: int, least: int) -> DataFrame:
-    """Fingerprints of runs of `sizes` words that occur `least` times, with `n`, one occurrence (`doc`, `word`),
-    and the `low`est and `high`est second fingerprint. Size 0 counts the words of each language."""
+    """Fingerprints of runs of `sizes` words that occur `least` times: `size`, `print`, `n`, `doc` (the key of a
+    text that holds it), and whether it is `mixed`, shared by different phrases. Size 0 counts a language's words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value if table else None
         for runs, keys, starts, _ in _chunks(batches):
-            keys = np.array(keys, np.int64)
-            found = list(_candidates(runs, sizes, inner, known, bits))
-            if 1 in sizes and len(found[0][1]):
-                whole = [np.array([x]) for x in (runs.fingerprints(np.zeros(1, int), 0)[0], len(found[0][1]), 0, 0, 0)]
-                yield _rows(0, *whole, keys, starts)
-            for size, at in found:
+            for size, at in _candidates(runs, sizes, inner, table and table.value, bits):
+                if size == 1 and len(at):
+                    yield _rows(0, runs.fingerprints(at[:1], 0), [len(at)], keys[:1], [0], [0])
                 if len(at):
-                    prints, second = _masked(runs.fingerprints(at, size), bits), runs.fingerprints(at, size, 1).view(np.int64)
-                    order = np.argsort(prints, kind="stable")
-                    prints = prints[order]
+                    prints = _masked(runs.fingerprints(at, size), bits)
+                    order = np.argsort(prints)
+                    prints, second = prints[order], runs.fingerprints(at[order], size, 1).view(np.int64)
                     first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-                    second = second[order]
-                    yield _rows(size, prints[first], np.diff(np.append(first, len(at))), at[order[first]],
-                                np.minimum.reduceat(second, first), np.maximum.reduceat(second, first), keys, starts)
+                    held_by = keys[np.searchsorted(starts, at[order[first]], "right") - 1]
+                    yield _rows(size, prints[first], np.diff(np.append(first, len(at))), held_by,
+                                np.minimum.reduceat(second, first), np.maximum.reduceat(second, first))
 
-    def _rows(size, prints, n, at, low, high, keys, starts) -> pa.RecordBatch:
-        doc = np.searchsorted(starts, at, "right") - 1
-        columns = [np.full(len(prints), size, np.int32), prints.view(np.int64), n.astype(np.int64), keys[doc],
-                   (at - starts[doc]).astype(np.int32), np.asarray(low, np.int64), np.asarray(high, np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "print", "n", "doc", "word", "low", "high"])
+    def _rows(size: int, prints: np.ndarray, *numbers) -> pa.RecordBatch:
+        columns = [np.full(len(prints), size, np.int32), prints.view(np.int64), *(np.asarray(c, np.int64) for c in numbers)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "print", "n", "doc", "low", "high"])
 
-    counted = texts.mapInArrow(run, PHRASE_ROWS).groupBy("size", "print").agg(
-        F.sum("n").alias("n"), F.min(F.struct("doc", "word")).alias("at"), F.min("low").alias("low"), F.max("high").alias("high"))
-    return counted.where((F.col("n") >= least) | (F.col("size") == 0)).select("size", "print", "n", "at.doc", "at.word", (F.col("low") != F.col("high")).alias("mixed"))
+    counted = texts.mapInArrow(run, "size int, print long, n long, doc long, low long, high long").groupBy("size", "print").agg(
+        F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return counted.where((F.col("n") >= least) | (F.col("size") == 0)).select("size", "print", "n", "doc", (F.col("low") != F.col("high")).alias("mixed"))
 
 
 def read_phrases(texts: DataFrame, found: DataFrame, bits: int) -> DataFrame:
-    """`lang`, `phrase`, `size` and `n` of counted fingerprints, from the text at their pointers.
+    """`lang`, `phrase`, `size` and `n` of counted fingerprints, from the texts that they point to.
 
     The smallest key of a text is kept as pointer, so all pointers lead to few texts and only these are
-    read out. What stands there is hashed once more, in case two texts share a key.
+    read out. They are hashed once more to find each phrase; a text that merely shares a key has none.
     """
-    wanted = found.groupBy("doc").agg(F.collect_list(F.struct("size", "print", "n", "word")).alias("found"))
-    keys = broadcast_if_small(wanted.select("doc"))
-    few = texts.join(keys, "doc", "left_semi").distinct()
+    wanted = found.groupBy("doc").agg(F.collect_list(F.struct("size", "print", "n")).alias("found"))
+    few = texts.join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
             for row in batch.to_pylist():
-                words = [*words_of(row["text"].encode()), BREAK]
-                vocabulary = Vocabulary()
-                ids = np.array([vocabulary[w] for w in words])
-                runs = Runs(row["lang"], ids, np.array(vocabulary.hashes, np.uint64).reshape(-1, 2))
-                for f in row["found"]:
-                    at, size = f["word"], f["size"]
-                    if at + size > len(words):
-                        continue
-                    there = _masked(runs.fingerprints(np.array([at]), size), bits).view(np.int64)[0]
-                    if size == 0 or there == f["print"]:
-                        out.append((row["lang"], b" ".join(words[at : at + size]).decode(), size, f["n"]))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                                                 names=["lang", "phrase", "size", "n"])
+                alone = pa.RecordBatch.from_arrays([[row["lang"]], [0], pa.array([row["text"]])], names=["lang", "doc", "text"])
+                runs, _, _, words = next(_chunks(iter([alone]), keep_words=True))
+                out = [("", 0, f["n"]) for f in row["found"] if f["size"] == 0]
+                for size in {f["size"] for f in row["found"]} - {0}:
+                    counts = {f["print"]: f["n"] for f in row["found"] if f["size"] == size}
+                    at = runs.starts(size)
+                    prints, first = np.unique(_masked(runs.fingerprints(at, size), bits).view(np.int64), return_index=True)
+                    there = np.isin(prints, np.fromiter(counts, np.int64))
+                    out += [(b" ".join(words[i : i + size]).decode(), size, counts[p])
+                            for p, i in zip(prints[there].tolist(), at[first[there]].tolist())]
+                phrases, sizes, counts = zip(*out) if out else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(row["lang"]), len(out)), pa.array(phrases, pa.string()),
+                                                  pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], names=["lang", "phrase", "size", "n"])
 
     return few.join(wanted, "doc").select("lang", "text", "found").mapInArrow(run, "lang string, phrase string, size int, n long")
 
@@ -225,13 +217,12 @@ def recount(texts: DataFrame, mixed: DataFrame, bits: int, least: int) -> DataFr
     table = texts.sparkSession.sparkContext.broadcast(frequent_table(mixed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _, _, words in _chunks(batches):
-            flat = [w for text in words for w in text]
+        for runs, _, _, words in _chunks(batches, keep_words=True):
             for size in sizes:
                 at = runs.starts(size)
                 prints = _masked(runs.fingerprints(at, size), bits)
                 hit = in_table(table.value, prints)
-                counts = Counter((int(p), b" ".join(flat[i : i + size])) for p, i in zip(prints[hit].view(np.int64), at[hit].tolist()))
+                counts = Counter((int(p), b" ".join(words[i : i + size])) for p, i in zip(prints[hit].view(np.int64), at[hit].tolist()))
                 if counts:
                     columns = [pa.array([p for p, _ in counts], pa.int64()), pa.repeat(pa.scalar(runs.lang.decode()), len(counts)),
                                pa.array([w for _, w in counts], pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())]
