@@ -46,9 +46,9 @@ def fold_events(log: DataFrame) -> DataFrame:
 
 
 def escape(text: Column) -> Column:
-    """Puts a backslash into control strings and before every backslash."""
+    """Puts a backslash into control strings and before every backslash, so that none is left whole."""
     plain = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.replace(F.replace(plain, F.lit("###"), F.lit("#\\##")), F.lit("</turn>"), F.lit("<\\/turn>"))
+    return F.replace(F.regexp_replace(plain, "(?<=##)#", r"\\#"), F.lit("</turn>"), F.lit("<\\/turn>"))
 
 
 def unescape(text: Column) -> Column:

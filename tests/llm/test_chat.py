@@ -39,3 +39,10 @@ def test_round_trip(spark):
         assert (got[c]["n_turns"], got[c]["turns_sha256"]) == (len(turns), digest)
         assert (got[c]["loss_chars"], got[c]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert formatted_chats(table.where(F.lit(False))).collect() == []
+
+
+def test_no_control_string_is_left_inside_a_text(spark):
+    texts = ["#### Assistant: x", "###### a", "### a", "</turn></turn>", "#", "## title", "#\\##"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", chat.escape(F.col("text")).alias("escaped"))
+    for r in rows.withColumn("back", chat.unescape(F.col("escaped"))).collect():
+        assert "###" not in r["escaped"] and "</turn>" not in r["escaped"] and r["back"] == r["text"]
