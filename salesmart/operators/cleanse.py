@@ -30,7 +30,7 @@ ORDER_COLUMNS = (
 RATE_COLUMNS = ("currency_code", "currency_name", "exchange_rate_to_usd", "effective_date")
 
 # Digits with an optional fraction and no sign: an exchange rate.
-_UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+_UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_customers(bronze: DataFrame, per_landing: bool = False) -> DataFrame:

@@ -28,6 +28,25 @@ def rate_intervals(rates: DataFrame) -> DataFrame:
     )
 
 
+def changed_rate_periods(old: DataFrame, new: DataFrame) -> DataFrame:
+    """`currency_code`, `starts` and `ends` (null: open) of the periods in which two rate tables differ.
+
+    Before a currency's first rate both count as 1. The tables hold a few rates per currency and year.
+    """
+    def dated(rates: DataFrame, name: str) -> DataFrame:
+        return rates.select("currency_code", F.col("effective_date").alias("starts"), F.col("exchange_rate_to_usd").alias(name))
+
+    both = dated(old, "_old").unionByName(dated(new, "_new"), allowMissingColumns=True)
+    days = both.groupBy("currency_code", "starts").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    w = Window.partitionBy("currency_code").orderBy("starts")
+
+    def in_force(name: str):
+        return F.coalesce(F.last(name, ignorenulls=True).over(w), F.lit(1))
+
+    periods = days.select("currency_code", "starts", F.lead("starts").over(w).alias("ends"), (in_force("_old") != in_force("_new")).alias("_differ"))
+    return periods.where("_differ").drop("_differ")
+
+
 def convert_currency(
     df: DataFrame,
     rates: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from salesmart.defaults import AS_OF, SOURCE_SYSTEM, VALID_CURRENCIES, VALID_STATUSES
 from salesmart.functions.money import money
-from salesmart.functions.parsing import exact_date, exact_decimal
+from salesmart.functions.parsing import exact_date, exact_decimal, exact_double
 from salesmart.operators.joins import broadcast_if_small
 
 
@@ -226,8 +226,7 @@ def rejected_amount(quarantine: DataFrame) -> DataFrame:
 
 def raw_health(bronze: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     """Health counts over raw Bronze lines, text compared exactly as received."""
-    qty = F.col("quantity")
-    numeric_qty = F.when(qty.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), qty.try_cast("double"))
+    numeric_qty = exact_double("quantity")
     date = exact_date("transaction_date")
     return bronze.agg(
         F.count(F.lit(1)).alias("total_rows"),

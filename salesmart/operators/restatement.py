@@ -1,4 +1,4 @@
-"""What changed after the books were read: late lines, late exchange rates, and unexplained totals."""
+"""What changed after the books were read: late lines and unexplained totals."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import money, pct
-from salesmart.operators.fx import convert_currency
 
 DAY_MICROS = 86_400_000_000
 
@@ -35,26 +34,6 @@ def month_close_restatement(silver: DataFrame) -> DataFrame:
     )
 
 
-def late_rate_restatement(silver: DataFrame, earlier_rates: DataFrame) -> DataFrame:
-    """Silver lines whose exchange rate differs from the one in `earlier_rates`, priced by both.
-
-    `silver` is priced with all rates known now. A line whose rate changed is returned even if its cents
-    did not.
-    """
-    lines = silver.select(
-        "transaction_id", "transaction_date", "currency", "net_amount",
-        F.col("fx_rate").alias("new_fx_rate"), F.col("net_sales_usd").alias("new_net_sales_usd"),
-    )
-    priced = convert_currency(
-        lines, earlier_rates, "transaction_date", {"net_amount": "old_net_sales_usd"}, rate_col="old_fx_rate"
-    )
-    return priced.where("old_fx_rate <> new_fx_rate").select(
-        "transaction_id", "transaction_date", "currency", "old_fx_rate", "new_fx_rate",
-        "old_net_sales_usd", "new_net_sales_usd",
-        money(F.col("new_net_sales_usd") - F.col("old_net_sales_usd")).alias("difference_usd"),
-    )
-
-
 def order_line_reconciliation(
     orders: DataFrame, silver: DataFrame, rejected: DataFrame, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:

@@ -1,30 +1,21 @@
 """Incremental loads: each run carries newly landed rows through every layer.
 
-State tables live under a store folder. Bronze is append-only, one partition
-per run. Silver and the fact are partitioned by transaction month and a run
-overwrites only the months it touches (computed into a staging folder first,
-since a table being read cannot be overwritten in place). Small tables
-(quarantine, dimensions, marts) get a new version folder per run. A run:
-
-1. appends to Bronze only the payloads not already there;
-2. re-checks the new lines together with the lines still quarantined, so an
-   order line that failed only because its customer or product had not landed
-   yet is released once that master arrives;
-3. rewrites the quarantine without released lines, plus new rejects;
-4. upserts valid lines into Silver, the earliest copy per transaction id
-   winning across old and new rows, in the months holding either copy;
-5. rebuilds the dimensions from the (small) masters, recomputes the fact for
-   the touched months and for months holding lines of customers or products
-   whose versions changed (keeping rows whose content did not change),
-   recomputes the customer marts for the customers those months or version
-   changes touch, and appends one audit row.
-
-The store also keeps a log of finished runs, so a loader started later on the same store
-continues from them. Its first run takes up lines that an unfinished run left in Bronze and
-rebuilds the fact whole.
-
-A run with no new lines and unchanged masters rewrites nothing and only logs
-itself, so replaying a load leaves every table but the audit log as it was.
+State tables live under a store folder. Order lines are kept by `StoredLines`: a run reads only new
+landing files, releases quarantined lines whose customer or product has landed, and re-prices stored
+lines whose exchange rate has changed. Silver and the fact are kept by month, and a run replaces only the
+months it touches. Small tables (dimensions, marts) get a new version folder per run. After the lines a run
+
+1. rebuilds the dimensions from the (small) masters;
+2. recomputes the fact for the touched months and for months holding lines of customers or products
+   whose versions changed, keeping rows whose content did not change;
+3. recomputes the customer marts for the customers those months or version changes touch, and appends
+   one audit row.
+
+The store also keeps a log of finished runs, so a loader started later on the same store continues from
+them. Its first run rebuilds the fact whole.
+
+A run with no new files and unchanged masters rewrites nothing and only logs itself, so replaying a load
+leaves every table but the audit log as it was.
 """
 
 from __future__ import annotations
@@ -36,17 +27,17 @@ import threading
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF
-from salesmart.operators import audit, cleanse, fact, marts, quality, transactions
-from salesmart.operators.dedup import keep_earliest
+from salesmart.operators import audit, fact, marts, transactions
 from salesmart.operators.joins import broadcast_if_small
+from salesmart.plans.stored_lines import StoredLines
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import work_dir
-from salesmart.sources.bronze import bronze_table
 from salesmart.sources.inventory import read_if_exists
+from salesmart.sources.month_table import MONTH, MonthTable, month_of
 from salesmart.sources.tables import cluster
 
 STATE_TABLES = (
@@ -114,6 +105,8 @@ class IncrementalLoader:
         self.runs_path = os.path.join(store, "runs")
         self.runs: list[RunResult] = self._finished_runs()
         self.audit_path = os.path.join(store, "audit")
+        self.lines = StoredLines(spark, store, as_of)
+        self.fact_table = MonthTable(spark, os.path.join(store, "fact_sales"))
         self._fingerprint: tuple | None = None
         self._ref_prints: dict[str, tuple] | None = None
 
@@ -136,10 +129,11 @@ class IncrementalLoader:
     def _path(self, table: str, n: int) -> str:
         return os.path.join(self.store, table, f"v{n}")
 
-    def _read(self, table: str) -> DataFrame | None:
-        if not self.runs:
-            return None
-        return self.spark.read.parquet(self.runs[-1].versions[table])
+    def table(self, name: str) -> DataFrame:
+        """A state table as the last finished run left it."""
+        stored = {"bronze_transactions": self.lines.bronze, "transaction_quarantine": self.lines.quarantine,
+                  "silver_transactions": self.lines.silver, "fact_sales": self.fact_table.read}
+        return stored[name]() if name in stored else self.spark.read.parquet(self.runs[-1].versions[name])
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result to the store and read it back."""
@@ -162,82 +156,21 @@ class IncrementalLoader:
         versions: dict[str, str] = {}
         clock = _Clock()
 
-        # 1. Bronze: payloads that aren't stored yet. Landing times don't tell: a file may be
-        # delivered after files with later times were loaded.
-        fresh = bronze_table(wh.landing("sales_transactions"), "sales_transactions", run_id)
-        bronze_path = os.path.join(self.store, "bronze_transactions")
-        prev_bronze = read_if_exists(spark, bronze_path)
-        if prev_bronze is not None:
-            fresh = fresh.join(prev_bronze.select("_record_hash"), "_record_hash", "left_anti")
-        # Bronze is append-only: each run adds one partition of new payloads,
-        # so the rows a run added are found by partition pruning.
-        added = Observation(f"bronze_added_{run_id}")
-        fresh.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
-            "_batch_id").parquet(bronze_path)
-        versions["bronze_transactions"] = bronze_path
-        bronze = spark.read.parquet(bronze_path)
-
-        # A run with no new lines and unchanged masters would rewrite every table
-        # with identical rows: keep the stored versions and only log the run.
-        clock.mark("bronze")
+        # Nothing new: keep the stored tables and only log the run.
+        landed = wh.landing("sales_transactions")
         fingerprint = master_fingerprint(wh)
-        if self.runs and added.get["rows"] == 0 and fingerprint == self._fingerprint:
+        if self.runs and fingerprint == self._fingerprint and not self.lines.has_new_files(landed):
             prev = self.runs[-1]
-            self._log_run(bronze, spark.read.parquet(prev.versions["silver_transactions"]),
-                          spark.read.parquet(prev.versions["transaction_quarantine"]), run_id, started)
+            self._log_run(run_id, started)
             clock.mark("audit")
-            result = RunResult(run_id, dict(prev.versions), dict(prev.counts), clock.steps,
-                               dict(prev.fingerprints))
-            return self._finish(result)
+            return self._finish(RunResult(run_id, dict(prev.versions), dict(prev.counts), clock.steps, dict(prev.fingerprints)))
         self._fingerprint = fingerprint
-        finished = [r.run_id for r in self.runs if r.run_id != run_id]
-        fresh_rows = bronze.where(~F.col("_batch_id").isin(finished)) if finished else bronze
-
-        # 2. Check new lines and still-quarantined lines against current masters.
-        prev_q = self._read("transaction_quarantine")
-        if prev_q is not None:
-            held = bronze.join(prev_q.select("_record_hash"), "_record_hash", "left_semi")
-            to_check = fresh_rows.unionByName(held)
-        else:
-            to_check = fresh_rows
-        flagged = quality.flag_transactions(
-            cleanse.type_transactions(to_check),
-            wh.silver_customer.select("customer_id"),
-            wh.silver_product.select("product_id"),
-            self.as_of,
-        ).persist()
-
-        clock.mark("check")
-        # 3. Quarantine: still-failing held lines (refreshed reasons) plus new rejects.
-        rejected = quality.quarantine_rows(flagged, run_id)
-        if prev_q is not None:
-            still = prev_q.drop("error_reason").join(
-                rejected.select("_record_hash", "error_reason"), "_record_hash"
-            ).select(*prev_q.columns)
-            new_q = rejected.join(prev_q.select("_record_hash"), "_record_hash", "left_anti")
-            quarantine = still.unionByName(new_q)
-        else:
-            quarantine = rejected
-        versions["transaction_quarantine"] = self._write("transaction_quarantine", quarantine, n)
-
-        clock.mark("quarantine")
-        # 4. Silver: earliest valid copy per transaction id across old and new rows.
-        #    Silver is partitioned by transaction month and only the months that
-        #    hold a candidate or an existing copy of a candidate's id are rewritten.
-        candidates = transactions.silver_transactions(flagged, wh.silver_exchange_rate, keep_arrival=True)
-        candidates = candidates.withColumn(MONTH, month_of("transaction_date"))
-        candidates = self._stage(candidates, f"silver_candidates_v{n}")
-        silver_path = os.path.join(self.store, "silver_transactions")
-        months = upsert_months(
-            spark, silver_path, candidates, "transaction_id", list(transactions.ARRIVAL_ORDER),
-            os.path.join(self.store, f"silver_staging_v{n}"),
-        )
-        versions["silver_transactions"] = silver_path
-        silver = spark.read.parquet(silver_path)
-        flagged.unpersist()
 
+        # Order lines, from Bronze to Silver.
+        months = self.lines.load(run_id, landed, wh.silver_customer, wh.silver_product, wh.silver_exchange_rate).months
+        silver = self.lines.silver()
         clock.mark("silver")
-        # 5. Dimensions, fact, marts.
+        # Dimensions, fact, marts.
         # The run's warehouse already stored its customer dimension as a table.
         dim_customer = wh.dim_customer
         versions["dim_customer"] = os.path.join(wh.store, "dim_customer")
@@ -246,7 +179,6 @@ class IncrementalLoader:
         # The fact is partitioned by month too. Months to rebuild: those whose
         # Silver rows changed, plus those holding lines of customers or products
         # whose versions changed; reference tables that changed rebuild everything.
-        fact_path = os.path.join(self.store, "fact_sales")
         prev_dims = self.runs[-1].versions if self.runs else None
         ref_prints = table_fingerprints({"dim_region": wh.dim_region, "dim_sales_rep": wh.dim_sales_rep})
         ref_changed = ref_prints != self._ref_prints
@@ -269,32 +201,23 @@ class IncrementalLoader:
         )
         new_fact = fact.fact_sales(cand).withColumn(MONTH, month_of("transaction_date"))
         if affected is not None:
-            prev_fact = spark.read.parquet(fact_path).where(F.col(MONTH).isin(affected))
+            prev_fact = self.fact_table.read().where(F.col(MONTH).isin(affected))
             new_fact = keep_unchanged(prev_fact, new_fact, "sales_key")
         staging = self._stage(new_fact, f"fact_staging_v{n}")
         # Customers whose mart rows can change: those with lines in the rewritten
         # months (before or after) and those whose dimension versions changed.
         mart_customers = None
         if affected is not None:
-            before = spark.read.parquet(fact_path).where(F.col(MONTH).isin(affected)).select("customer_key")
+            before = prev_fact.select("customer_key")
             moved_keys = changed_keys(
                 spark.read.parquet(prev_dims["dim_customer"]), dim_customer, "customer_key")
             mart_customers = self._stage(
                 before.unionByName(staging.select("customer_key")).unionByName(moved_keys).distinct(),
                 f"mart_customers_v{n}",
             )
-        present = {r[MONTH] for r in staging.select(MONTH).distinct().collect()}
-        if affected is None or set(affected) - present:
-            # A first load, a reference change, or a month left without rows:
-            # replace the whole table (its untouched months come from the old one).
-            full = staging if affected is None else spark.read.parquet(fact_path).where(
-                ~F.col(MONTH).isin(affected)).unionByName(staging)
-            full = self._stage(full, f"fact_full_v{n}")
-            write_partitions(full, fact_path, "overwrite", cluster_by=FACT_CLUSTER)
-        else:
-            write_partitions(staging, fact_path, "dynamic", cluster_by=FACT_CLUSTER)
-        versions["fact_sales"] = fact_path
-        fact_sales = spark.read.parquet(fact_path).drop(MONTH)
+        n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.fact_table.replace(cluster(staging, FACT_CLUSTER, n_files, leading=MONTH), affected)
+        fact_sales = self.fact_table.read().drop(MONTH)
         # Customer marts: recompute only the affected customers' rows from all of
         # their lines (first purchase and lifetime revenue span every month) and
         # keep the other customers' rows of the previous version.
@@ -307,7 +230,7 @@ class IncrementalLoader:
         segments = marts.customer_segmentation(mart_lines, dim_customer)
         if mart_customers is not None:
             others = {
-                t: self._read(t).join(mart_customers, "customer_key", "left_anti")
+                t: self.table(t).join(mart_customers, "customer_key", "left_anti")
                 for t in ("mart_customer_monthly", "mart_customer_segmentation")
             }
             monthly = others["mart_customer_monthly"].unionByName(monthly)
@@ -316,20 +239,17 @@ class IncrementalLoader:
         versions["mart_customer_segmentation"] = self._write("mart_customer_segmentation", segments, n)
 
         clock.mark("gold")
-        # 6. Audit row for this run.
-        self._log_run(bronze, silver, spark.read.parquet(versions["transaction_quarantine"]),
-                      run_id, started)
-
-        prints = table_fingerprints({t: spark.read.parquet(versions[t]) for t in STATE_TABLES})
+        self._log_run(run_id, started)
+        state = {t: spark.read.parquet(versions[t]) if t in versions else self.table(t) for t in STATE_TABLES}
+        prints = table_fingerprints(state)
         counts = {t: fp[0] for t, fp in prints.items()}
         clock.mark("audit")
-        result = RunResult(run_id, versions, counts, clock.steps, prints)
-        return self._finish(result)
+        return self._finish(RunResult(run_id, versions, counts, clock.steps, prints))
 
-    def _log_run(self, bronze, silver, quarantine, run_id: str, started: _dt.datetime) -> None:
+    def _log_run(self, run_id: str, started: _dt.datetime) -> None:
         ended = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         audit.audit_run(
-            bronze, silver, quarantine, run_id, self.as_of, started, ended,
+            self.lines.bronze(), self.lines.silver(), self.lines.quarantine(), run_id, self.as_of, started, ended,
             pipeline_name="incremental_refresh",
         ).write.mode("append").parquet(self.audit_path)
 
@@ -337,69 +257,10 @@ class IncrementalLoader:
         return self.spark.read.parquet(self.audit_path)
 
 
-# Partition column of Silver lines and fact rows: the transaction month as yyyyMM.
-MONTH = "txn_month"
+# Columns that the fact's files are clustered on within each month.
 FACT_CLUSTER = ("date_key", "customer_key")
 
 
-def month_of(date_col: str):
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
-
-
-def write_partitions(df: DataFrame, path: str, mode: str,
-                     cluster_by: tuple[str, str] | None = None) -> None:
-    """Write `df` partitioned by month: replace the table, or only the months present.
-
-    With `cluster_by`, rows are range partitioned on (month, Z-order of the two
-    columns) and sorted within files, so each month's files cover compact boxes
-    of both columns.
-    """
-    if cluster_by:
-        df = cluster(df, cluster_by, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                     leading=MONTH)
-    writer = df.write.mode("overwrite").partitionBy(MONTH)
-    if mode == "dynamic":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def upsert_months(
-    spark: SparkSession,
-    path: str,
-    candidates: DataFrame,
-    key: str,
-    order: list[str],
-    staging: str,
-) -> list[int] | None:
-    """Upsert `candidates` (earliest copy per `key` wins) into a month-partitioned table.
-
-    Only months holding a candidate or an existing row with a candidate's key
-    are recomputed and overwritten; the rest of the table is not touched.
-    Returns those months, or None when the table was written whole.
-    """
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        write_partitions(keep_earliest(candidates, key, order), path, "overwrite")
-        return None
-    ids = candidates.select(key).distinct()
-    old_months = existing.join(ids, key, "left_semi").select(MONTH)
-    months = sorted({r[MONTH] for r in candidates.select(MONTH).union(old_months).distinct().collect()})
-    if not months:
-        return []
-    touched = existing.where(F.col(MONTH).isin(months))
-    kept = keep_earliest(touched.unionByName(candidates.select(*touched.columns)), key, order)
-    kept.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    present = {r[MONTH] for r in staged.select(MONTH).distinct().collect()}
-    if set(months) - present:
-        whole = existing.where(~F.col(MONTH).isin(months)).unionByName(staged)
-        whole.write.mode("overwrite").parquet(staging + "_whole")
-        write_partitions(spark.read.parquet(staging + "_whole"), path, "overwrite")
-        return None
-    write_partitions(staged, path, "dynamic")
-    return months
-
-
 def changed_keys(old: DataFrame, new: DataFrame, id_col: str) -> DataFrame:
     """Ids whose versions differ between two states of a dimension."""
     cols = [c for c in new.columns if c in old.columns]
@@ -483,8 +344,9 @@ class IncrementalRuns:
         for t in STATE_TABLES:
             changed = self.replay.fingerprints[t] != self.refresh.fingerprints[t]
             rows.append((t, self.first.counts[t], self.refresh.counts[t], self.replay.counts[t], changed))
-        audit_rows = self.audit_table().count()
-        rows.append(("audit", 1, 2, audit_rows, True))
+        logged = {r["run_id"]: r["n"] for r in self.audit_table().groupBy("run_id").agg(F.count("*").alias("n")).collect()}
+        first, refresh, replay = (logged.get(r.run_id, 0) for r in (self.first, self.refresh, self.replay))
+        rows.append(("audit", first, first + refresh, first + refresh + replay, replay > 0))
         schema = ("table_name string, after_first long, after_refresh long, after_replay long, "
                   "replay_changed boolean")
         return spark.createDataFrame(rows, schema)

@@ -19,12 +19,14 @@ from salesmart.operators import audit, cleanse, dims, quality, transactions
 from salesmart.operators.dedup import keep_earliest
 from salesmart.plans.incremental import incremental_runs
 from salesmart.plans.reports import BRONZE_TRANSACTION_COLUMNS, DIM_CUSTOMER_COLUMNS
+from salesmart.plans.stored_lines import StoredLines, changed_months, restate_rates
 from salesmart.plans.warehouse import Warehouse, warehouse_for
 from salesmart.session import work_dir
 from salesmart.sources import export, inventory
-from salesmart.sources.bronze import load_bronze, read_bronze
+from salesmart.sources.bronze import bronze_table, load_bronze, read_bronze
 from salesmart.sources.landing import LANDING_SPECS, landing_table_path, read_landing
 from salesmart.sources.lineage import with_lineage
+from salesmart.sources.month_table import MONTH, MonthTable, month_of
 from salesmart.streaming.ingest import dedup_stream_within, ingest_streams, table_source
 
 
@@ -218,3 +220,49 @@ def customer_history_replay(spark: SparkSession, root: str) -> DataFrame:
         wh.dim_customer_initial, per_group, "_ingestion_timestamp", wh.as_of
     )
     return replayed.select(*DIM_CUSTOMER_COLUMNS)
+
+
+def warehouse_resume(
+    spark: SparkSession,
+    root: str,
+    cutoff: _dt.datetime = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc),
+    as_of: _dt.date = AS_OF,
+    store: str | None = None,
+) -> DataFrame:
+    """Continue stored order lines with what has landed since; report the months whose revenue changed.
+
+    `store` is the warehouse's fixed folder. An empty or new one first gets the rows landed before
+    `cutoff`; one that holds loads is continued as it is, so without new rows no month is reported.
+    """
+    store = store or work_dir(spark, "lines")
+
+    def load(landed_before: _dt.datetime | None) -> None:
+        wh = Warehouse(spark, root, as_of=as_of, landed_before=landed_before)
+        lines = StoredLines(spark, store, as_of)
+        lines.load(f"L{len(lines.loads()) + 1}", wh.landing("sales_transactions"), wh.silver_customer, wh.silver_product, wh.silver_exchange_rate)
+
+    if not StoredLines(spark, store, as_of).loads():
+        load(cutoff)
+    before = len(MonthTable(spark, f"{store}/silver_transactions").writes())
+    load(None)
+    lines = StoredLines(spark, store, as_of)
+    return changed_months(lines.silver(before), lines.silver())
+
+
+def late_rate_restatement(
+    spark: SparkSession, root: str, cutoff: _dt.datetime = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """Re-price stored order lines and their fact rows by exchange rates that landed at or after `cutoff`.
+
+    Silver and the fact are stored first as they stood with the earlier rates. Returns every restated line.
+    """
+    wh, folder = warehouse_for(spark, root), work_dir(spark, "restatement")
+    landed = wh.landing("fx_rates").where(F.col("landed_at") < F.lit(cutoff))
+    earlier = cleanse.clean_exchange_rates(bronze_table(landed, "fx_rates", wh.first_batch))
+    silver, facts = MonthTable(spark, f"{folder}/silver_transactions"), MonthTable(spark, f"{folder}/fact_sales")
+    silver.replace(wh.silver_transactions_arrival.withColumn(MONTH, month_of("transaction_date")))
+    facts.replace(wh.fact_sales.withColumn(MONTH, month_of("transaction_date")))
+    restate_rates(silver, facts, earlier, f"{folder}/earlier")
+    return restate_rates(silver, facts, wh.silver_exchange_rate, f"{folder}/restated").select(
+        "transaction_id", "transaction_date", "currency", "old_fx_rate", "new_fx_rate", "old_net_sales_usd",
+        "new_net_sales_usd", "difference_usd")

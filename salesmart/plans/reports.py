@@ -141,16 +141,6 @@ def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return restatement.month_close_restatement(warehouse_for(spark, root).silver_transactions_arrival)
 
 
-def late_rate_restatement(
-    spark: SparkSession, root: str, cutoff: _dt.datetime = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
-) -> DataFrame:
-    """Order lines re-priced by exchange rates that landed at or after `cutoff`."""
-    wh = warehouse_for(spark, root)
-    earlier = wh.landing("fx_rates").where(F.col("landed_at") < F.lit(cutoff))
-    rates = cleanse.clean_exchange_rates(bronze_table(earlier, "fx_rates", wh.first_batch))
-    return restatement.late_rate_restatement(wh.silver_transactions, rates)
-
-
 # -- Dimensions ----------------------------------------------------------------
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).dim_date

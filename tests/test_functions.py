@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import datetime as _dt
 import decimal
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from rows import T0, landing
 from salesmart.functions import (
     exact_date, exact_decimal, exact_double, half_up, normalise_code, normalise_status, pct,
     record_hash, title_words, trailing_digits_key,
 )
 from salesmart.defaults import STATUS_SYNONYMS
 from salesmart.functions.money import money, ratio
+from salesmart.operators.cleanse import clean_exchange_rates
+from salesmart.operators.fx import changed_rate_periods
+from salesmart.operators.quality import raw_health
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -84,3 +89,23 @@ def test_ratios_round_once(spark):
         pct(F.lit(1), F.lit(0)).alias("none"), pct(F.lit(2), F.lit(3)).alias("third"),
         money(F.lit("1e20").cast("decimal(38,2)")).alias("large")).first()
     assert tuple(row) == (12.34, 0.13, -0.13, None, 66.67, None)
+
+
+def test_a_number_followed_by_a_line_break_is_no_number(spark):
+    # Values as a damaged export may hold them.
+    rates = spark.createDataFrame([("EUR", "Euro", "1.2\n", "2024-01-01", T0), ("EUR", "Euro", "1.1", "2024-02-01", T0)],
+                                  "currency_code string, currency_name string, exchange_rate_to_usd string, effective_date string, _ingestion_timestamp timestamp")
+    assert [str(r["exchange_rate_to_usd"]) for r in clean_exchange_rates(rates).collect()] == ["1.100000"]
+    lines = landing(spark, "sales_transactions", [{"quantity": "-2\n"}, {"quantity": "-2"}])
+    assert raw_health(lines).first()["negative_quantity"] == 1
+
+
+def test_changed_rate_periods(spark):
+    def rates(*rows):
+        data = [(c, c, Decimal(r), _dt.date(2024, m, 1)) for c, m, r in rows]
+        return spark.createDataFrame(data, "currency_code string, currency_name string, exchange_rate_to_usd decimal(18,6), effective_date date")
+
+    old = rates(("EUR", 1, "1.1"), ("EUR", 6, "1.2"), ("GBP", 1, "1.3"), ("INR", 3, "1"))
+    new = rates(("EUR", 1, "1.1"), ("EUR", 4, "1.15"), ("EUR", 6, "1.2"), ("GBP", 1, "1.3"), ("GBP", 2, "1.3"), ("MXN", 5, "0.05"))
+    got = sorted((r["currency_code"], r["starts"].month, r["ends"] and r["ends"].month) for r in changed_rate_periods(old, new).collect())
+    assert got == [("EUR", 4, 6), ("MXN", 5, None)]

@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from rows import T0, landing
+from salesmart.plans import jobs
 from salesmart.plans.incremental import IncrementalLoader, incremental_runs
-from salesmart.plans.warehouse import Warehouse
+from salesmart.plans.stored_lines import StoredLines, restate_rates
+from salesmart.plans.warehouse import Warehouse, warehouse_for
+from salesmart.sources.bronze import bronze_table
+from salesmart.sources.month_table import MONTH, MonthTable, month_of
 
 
 def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
@@ -20,11 +31,11 @@ def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
         assert delta[table]["after"] == rows, table
         assert delta[table]["replay_delta"] == 0, table
         assert delta[table]["before"] <= rows
-    silver_inc = runs.loader.spark.read.parquet(runs.refresh.versions["silver_transactions"])
-    cols = [c for c in one_pass.silver_transactions.columns]
-    assert silver_inc.select(*cols).exceptAll(one_pass.silver_transactions).count() == 0
+    expected = one_pass.silver_transactions
+    silver_inc = runs.loader.table("silver_transactions").select(*expected.columns)
+    assert silver_inc.exceptAll(expected).count() == 0 and expected.exceptAll(silver_inc).count() == 0
     stamps = ["created_timestamp", "updated_timestamp"]
-    fact_inc = spark.read.parquet(runs.refresh.versions["fact_sales"]).drop("txn_month", *stamps)
+    fact_inc = runs.loader.table("fact_sales").drop("txn_month", *stamps)
     fact_one = one_pass.fact_sales.drop(*stamps).select(*fact_inc.columns)
     assert fact_inc.exceptAll(fact_one).count() == 0 and fact_one.exceptAll(fact_inc).count() == 0
     for table, expect_df in (("mart_customer_monthly", one_pass.customer_monthly),
@@ -39,9 +50,59 @@ def test_incremental_runs_match_one_pass_and_replay_is_a_no_op(spark, sf0001):
     assert again.counts == runs.replay.counts
 
 
-def test_quarantine_revalidation_releases_only_referential_failures(spark, sf001):
-    from salesmart.plans import jobs
+def test_lines_continue_from_a_store(spark, sf0001, tmp_path):
+    store = str(tmp_path)
+    reported = {r["year_month"]: r for r in jobs.warehouse_resume(spark, sf0001, store=store).collect()}
+    expected = Warehouse(spark, sf0001).silver_transactions
+    got = StoredLines(spark, store).silver().select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    months = got.groupBy(F.date_format("transaction_date", "yyyy-MM").alias("m")).agg(F.count("*").alias("n"), F.sum("net_sales_usd").alias("usd"))
+    for m in months.collect():
+        if m["m"] in reported:
+            assert (reported[m["m"]]["new_lines"], reported[m["m"]]["new_revenue_usd"]) == (m["n"], m["usd"])
+    assert reported
+    # Nothing new has landed since, so another session changes nothing.
+    assert jobs.warehouse_resume(spark, sf0001, store=store).collect() == []
+
+
+def _rates(spark, *rows):
+    return spark.createDataFrame([("EUR", "Euro", Decimal(rate), _dt.date(2024, month, 1)) for month, rate in rows],
+                                 "currency_code string, currency_name string, exchange_rate_to_usd decimal(18,6), effective_date date")
+
 
+def test_late_rates_masters_and_lines(spark, tmp_path):
+    """A late rate re-prices its period alone; a late master releases lines; unfinished loads are made up for."""
+    early = landing(spark, "sales_transactions", [
+        {"transaction_id": "T1", "currency": "EUR", "transaction_date": "2024-02-10"},
+        {"transaction_id": "T2", "currency": "EUR", "transaction_date": "2024-04-10"},
+        {"transaction_id": "T3", "customer_id": "C9"},
+        {"transaction_id": None},
+    ])
+    # A later copy of the released line, dated otherwise, must not replace it.
+    late = landing(spark, "sales_transactions", [{"transaction_id": "T3", "transaction_date": "2024-05-01"},
+                                                {"transaction_id": "T4", "net_amount": "5.00"}], file="g.csv", landed=T0 + _dt.timedelta(days=9))
+    customers, more = (spark.createDataFrame([(c,) for c in ids], "customer_id string") for ids in (["C10001"], ["C10001", "C9"]))
+    products = spark.createDataFrame([("P1001",)], "product_id string")
+    lines = StoredLines(spark, str(tmp_path))
+    first = lines.load("A", early, customers, products, _rates(spark, (1, "1.1")))
+    assert (first.new_rows, first.months) == (4, None) and lines.quarantine().count() == 2
+    # A load cut short after it had appended to Bronze: the next one takes the lines up.
+    bronze_table(late, "sales_transactions", "cut short").write.mode("append").partitionBy("_batch_id").parquet(lines.bronze_path)
+    landed = early.unionByName(late)
+    assert lines.has_new_files(landed)
+    again = StoredLines(spark, str(tmp_path))
+    second = again.load("B", landed, more, products, _rates(spark, (1, "1.1"), (4, "1.3")))
+    assert (second.new_rows, second.months) == (0, [202403, 202404])
+    got = {r["transaction_id"]: r for r in again.silver().collect()}
+    assert {k: str(r["fx_rate"]) for k, r in got.items()} == {"T1": "1.100000", "T2": "1.300000", "T3": "1.000000", "T4": "1.000000"}
+    assert got["T3"]["customer_id"] == "C9" and got["T2"]["net_sales_usd"] == Decimal("27.30")
+    assert again.quarantine().count() == 1 and again.bronze().count() == 6
+    assert not again.has_new_files(landed)
+    with pytest.raises(ValueError):
+        again.load("B", landed, more, products, _rates(spark))
+
+
+def test_quarantine_revalidation_releases_only_referential_failures(spark, sf001):
     released = jobs.quarantine_revalidation(spark, sf001).collect()
     assert all(set(r["old_errors"].split(",")) <= {"DQ_011", "DQ_012"} for r in released)
     hashes = {r["_record_hash"] for r in released}
@@ -49,3 +110,22 @@ def test_quarantine_revalidation_releases_only_referential_failures(spark, sf001
     valid_now = {r["_record_hash"] for r in one_pass.silver_transactions.select("_record_hash").collect()}
     superseded = {r["_record_hash"] for r in one_pass.superseded.select("_record_hash").collect()}
     assert hashes <= valid_now | superseded
+
+
+def test_restated_rates_reach_silver_and_the_fact(spark, sf0001, tmp_path):
+    wh = warehouse_for(spark, sf0001)
+    silver, facts = MonthTable(spark, f"{tmp_path}/silver"), MonthTable(spark, f"{tmp_path}/fact")
+    silver.replace(wh.silver_transactions_arrival.withColumn(MONTH, month_of("transaction_date")))
+    facts.replace(wh.fact_sales.withColumn(MONTH, month_of("transaction_date")))
+    # Half the rates are unknown at first; pricing by all of them must restore both tables.
+    few = wh.silver_exchange_rate.where("month(effective_date) < 6")
+    changed = restate_rates(silver, facts, few, f"{tmp_path}/few")
+    lost = facts.read().join(wh.fact_sales.select("sales_key", F.col("net_sales").alias("was")), "sales_key").where("net_sales <> was").count()
+    assert 0 < lost <= changed.count()
+    back = restate_rates(silver, facts, wh.silver_exchange_rate, f"{tmp_path}/all")
+    assert back.count() == changed.count()
+    for got, expected in ((silver.read(), wh.silver_transactions_arrival), (facts.read(), wh.fact_sales)):
+        expected = expected.drop("updated_timestamp")
+        got = got.select(*expected.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert restate_rates(silver, facts, wh.silver_exchange_rate, f"{tmp_path}/same").count() == 0
