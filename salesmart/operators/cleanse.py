@@ -6,6 +6,8 @@ normalised rows. Master data keeps one current row per id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +35,18 @@ RATE_COLUMNS = ("currency_code", "currency_name", "exchange_rate_to_usd", "effec
 _UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 
 
-def clean_customers(bronze: DataFrame, per_landing: bool = False) -> DataFrame:
+def clean_customers(bronze: DataFrame, per: str | None = None) -> DataFrame:
     """One typed row per customer id, the most recently updated one.
 
     Names and places are trimmed; type and segment are trimmed and title-cased
     word by word; status is trimmed and upper-cased; dates must be exact
     yyyy-MM-dd. Ids compare exactly. The kept row has the greatest
     `updated_date` (NULLs last), then the latest landing, then the greatest hash.
-    With `per_landing`, one row is kept per id and landing time instead, and
-    `_ingestion_timestamp` is returned too: the form a change feed is replayed in.
+    With `per`, a lineage column, one row is kept per id and value of that column, which is returned
+    too: the form a change feed is replayed in.
     """
     typed = bronze.select(
+        *([F.col(per).alias("_per")] if per else []),
         "customer_id",
         F.trim("customer_name").alias("customer_name"),
         title_words("customer_type").alias("customer_type"),
@@ -60,23 +63,25 @@ def clean_customers(bronze: DataFrame, per_landing: bool = False) -> DataFrame:
         "_ingestion_timestamp",
         "_record_hash",
     )
-    if per_landing:
-        latest = keep_latest(
-            typed, ["customer_id", "_ingestion_timestamp"], ["updated_date", "_record_hash"]
-        )
-        return latest.select(*CUSTOMER_COLUMNS, "_ingestion_timestamp")
-    latest = keep_latest(typed, "customer_id", ["updated_date", "_ingestion_timestamp", "_record_hash"])
-    return latest.select(*CUSTOMER_COLUMNS)
+    return _latest(typed, "customer_id", CUSTOMER_COLUMNS, per)
+
+
+def _latest(typed: DataFrame, key: str, columns: Sequence[str], per: str | None) -> DataFrame:
+    order = ["updated_date", "_ingestion_timestamp", "_record_hash"]
+    if per:
+        return keep_latest(typed, [key, "_per"], order).select(*columns, F.col("_per").alias(per))
+    return keep_latest(typed, key, order).select(*columns)
 
 
-def clean_products(bronze: DataFrame) -> DataFrame:
+def clean_products(bronze: DataFrame, per: str | None = None) -> DataFrame:
     """One typed row per product id, the most recently updated one.
 
     Text attributes are trimmed with their case kept; status is trimmed and
     upper-cased; price and cost are plain signed numbers or NULL (a NULL price
-    keeps the row); dates must be exact yyyy-MM-dd.
+    keeps the row); dates must be exact yyyy-MM-dd. `per` is as for customers.
     """
     typed = bronze.select(
+        *([F.col(per).alias("_per")] if per else []),
         "product_id",
         F.trim("product_name").alias("product_name"),
         F.trim("product_category").alias("product_category"),
@@ -90,8 +95,7 @@ def clean_products(bronze: DataFrame) -> DataFrame:
         "_ingestion_timestamp",
         "_record_hash",
     )
-    latest = keep_latest(typed, "product_id", ["updated_date", "_ingestion_timestamp", "_record_hash"])
-    return latest.select(*PRODUCT_COLUMNS)
+    return _latest(typed, "product_id", PRODUCT_COLUMNS, per)
 
 
 def clean_exchange_rates(bronze: DataFrame) -> DataFrame:

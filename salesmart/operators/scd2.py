@@ -115,7 +115,7 @@ def scd2_apply(
     return kept.unionByName(opened)
 
 
-def scd2_apply_sequence(
+def scd2_steps(
     dim: DataFrame,
     changes: DataFrame,
     key: str,
@@ -124,15 +124,15 @@ def scd2_apply_sequence(
     new_start: Column,
     change_date: Column,
 ) -> DataFrame:
-    """The dimension after applying change rows group by group in `order_col` order.
-
-    `changes` holds at most one row per key and group. Applying the groups one
-    after another with :func:`scd2_apply` is equivalent to this closed form,
-    which needs one pass instead of one job per group: after each applied row
-    the key's current tracked values equal that row's, so a row is a change
-    exactly when its tracked values differ from the previous row of its key
-    (or from the current version, for the first). A change starts at the
-    running greatest of the change dates seen so far and the first start.
+    """Current versions and change rows of each key in `order_col` order, with what each change does.
+
+    `changes` holds at most one row per key and group. Applying the groups one after another with
+    :func:`scd2_apply` is equivalent to this closed form, which needs one pass instead of one job per
+    group: after each applied row the key's current tracked values equal that row's, so a row is a change
+    exactly when its tracked values differ from the previous row of its key (or from the current version,
+    for the first). A change starts at the running greatest of the change dates seen so far and the first
+    start. `change_type` is 'new', 'changed' or 'unchanged', and null for a current version; `_start` is
+    when the row's version starts.
     """
     attrs = [c for c in dim.columns if c not in VERSION_COLUMNS]
     cur = dim.where("is_current")
@@ -148,27 +148,32 @@ def scd2_apply_sequence(
         F.col(order_col),
         change_date.cast("date").alias("_d"),
     )
-    # Keys first seen in the change feed start at `new_start` of their first row.
     w = Window.partitionBy(key).orderBy(F.col("_seq_kind"), F.col(order_col))
     seq = base.unionByName(steps).withColumn("_pos", F.row_number().over(w))
-    prev_diff = F.lit(False)
+    differs = F.lit(False)
     for c in tracked:
-        prev_diff = prev_diff | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    new_start_col = new_start.cast("date")
-    seq = seq.withColumn(
-        "_opens",
-        F.when(F.col("_pos") == 1, F.col("_seq_kind") == 1).otherwise(prev_diff),
+        differs = differs | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    kind = (
+        F.when(F.col("_seq_kind") == 0, F.lit(None))
+        .when(F.col("_pos") == 1, F.lit("new"))
+        .when(differs, F.lit("changed"))
+        .otherwise(F.lit("unchanged"))
     )
-    seq = seq.withColumn(
-        "_start_candidate",
-        F.when((F.col("_pos") == 1) & (F.col("_seq_kind") == 1), new_start_col)
-        .when(F.col("_opens") | (F.col("_seq_kind") == 0), F.col("_d")),
+    seq = seq.withColumn("change_type", kind)
+    # Keys first seen in the change feed start at `new_start` of their first row.
+    start = F.when(F.col("change_type") == "new", new_start.cast("date")).when(
+        F.col("change_type").isNull() | (F.col("change_type") == "changed"), F.col("_d")
     )
     running = Window.partitionBy(key).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    seq = seq.withColumn("_start", F.max("_start_candidate").over(running))
-    versions = seq.where(F.col("_opens") | (F.col("_seq_kind") == 0))
+    return seq.withColumn("_candidate", start).withColumn("_start", F.max("_candidate").over(running)).drop("_candidate")
+
+
+def scd2_from_steps(dim: DataFrame, steps: DataFrame, key: str) -> DataFrame:
+    """The dimension after the changes that :func:`scd2_steps` has laid out."""
+    attrs = [c for c in dim.columns if c not in VERSION_COLUMNS]
+    versions = steps.where("change_type is null or change_type <> 'unchanged'")
     vw = Window.partitionBy(key).orderBy("_pos")
     versions = versions.withColumn("_next", F.lead("_start").over(vw))
     opened = versions.select(
@@ -177,8 +182,20 @@ def scd2_apply_sequence(
         F.col("_next").alias("effective_end_date"),
         F.col("_next").isNull().alias("is_current"),
     )
-    history = dim.where(~F.col("is_current"))
-    return history.unionByName(opened)
+    return dim.where(~F.col("is_current")).unionByName(opened)
+
+
+def scd2_apply_sequence(
+    dim: DataFrame,
+    changes: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    order_col: str,
+    new_start: Column,
+    change_date: Column,
+) -> DataFrame:
+    """The dimension after applying change rows group by group in `order_col` order."""
+    return scd2_from_steps(dim, scd2_steps(dim, changes, key, tracked, order_col, new_start, change_date), key)
 
 
 def scd2_apply_report(changes: DataFrame, applied: DataFrame) -> DataFrame:

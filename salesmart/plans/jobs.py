@@ -18,13 +18,14 @@ from salesmart.defaults import AS_OF
 from salesmart.operators import audit, cleanse, dims, quality, transactions
 from salesmart.operators.dedup import keep_earliest
 from salesmart.plans.incremental import incremental_runs
-from salesmart.plans.reports import BRONZE_TRANSACTION_COLUMNS, DIM_CUSTOMER_COLUMNS
+from salesmart.plans.reports import BRONZE_TRANSACTION_COLUMNS, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS
+from salesmart.plans.stored_dimensions import StoredDimension
 from salesmart.plans.stored_lines import StoredLines, changed_months, restate_rates
 from salesmart.plans.warehouse import Warehouse, warehouse_for
 from salesmart.session import work_dir
 from salesmart.sources import export, inventory
 from salesmart.sources.bronze import bronze_table, load_bronze, read_bronze
-from salesmart.sources.landing import LANDING_SPECS, landing_table_path, read_landing
+from salesmart.sources.landing import CUSTOMER_UPDATES, LANDING_SPECS, PRODUCT_UPDATES, landing_table_path, read_landing
 from salesmart.sources.lineage import with_lineage
 from salesmart.sources.month_table import MONTH, MonthTable, month_of
 from salesmart.streaming.ingest import dedup_stream_within, ingest_streams, table_source
@@ -215,7 +216,7 @@ def customer_history_replay(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse_for(spark, root)
     landed = read_landing(spark, root, "customer_updates")
     stamped = with_lineage(landed, LANDING_SPECS["customer_updates"].payload, wh.update_batch)
-    per_group = cleanse.clean_customers(stamped, per_landing=True)
+    per_group = cleanse.clean_customers(stamped, per="_ingestion_timestamp")
     replayed = dims.dim_customer_replay(
         wh.dim_customer_initial, per_group, "_ingestion_timestamp", wh.as_of
     )
@@ -266,3 +267,27 @@ def late_rate_restatement(
     return restate_rates(silver, facts, wh.silver_exchange_rate, f"{folder}/restated").select(
         "transaction_id", "transaction_date", "currency", "old_fx_rate", "new_fx_rate", "old_net_sales_usd",
         "new_net_sales_usd", "difference_usd")
+
+
+def master_change_ledger(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, store: str | None = None) -> DataFrame:
+    """Apply every customer and product change file to the stored dimensions once; return the ledger.
+
+    `store` is the warehouse's fixed folder; by default a new one. Files in its ledger are skipped, so
+    another run without new files changes nothing.
+    """
+    wh, store = Warehouse(spark, root, as_of=as_of), store or work_dir(spark, "dimensions")
+    customers, products = (StoredDimension(spark, store, name, as_of) for name in ("customer", "product"))
+    customers.apply(wh.dim_customer_initial, wh.landing(CUSTOMER_UPDATES))
+    products.apply(wh.dim_product, wh.landing(PRODUCT_UPDATES))
+    return customers.ledger().unionByName(products.ledger())
+
+
+def dim_product_scd2(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, store: str | None = None) -> DataFrame:
+    """Apply the product change feed, as one change, to the stored product dimension; return all versions.
+
+    The dimension's ledger reports the versions closed and opened, and skips a feed applied before.
+    """
+    wh = warehouse_for(spark, root)
+    products = StoredDimension(spark, store or work_dir(spark, "dimensions"), "product", as_of)
+    products.apply(wh.dim_product, wh.landing(PRODUCT_UPDATES), file=F.lit("all product updates"))
+    return products.versions().select(*DIM_PRODUCT_COLUMNS)

@@ -166,11 +166,6 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).dim_product.select(*DIM_PRODUCT_COLUMNS)
 
 
-def dim_product_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of each product after applying the product change feed."""
-    return warehouse_for(spark, root).dim_product_changed.select(*DIM_PRODUCT_COLUMNS)
-
-
 def product_cost_history(spark: SparkSession, root: str) -> DataFrame:
     """The periods during which each product had one cost."""
     return warehouse_for(spark, root).product_cost_periods

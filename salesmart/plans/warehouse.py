@@ -207,13 +207,6 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return self._keep("dim_product", dims.dim_product(self.silver_product, self.as_of), small=True)
 
-    @cached_property
-    def dim_product_changed(self) -> DataFrame:
-        """Type-2 product dimension after applying the product change feed."""
-        changes = cleanse.clean_products(bronze_table(self.landing(PRODUCT_UPDATES), PRODUCT_UPDATES, self.update_batch))
-        applied = dims.dim_product_apply(self.dim_product, changes, self.as_of)
-        return self._keep("dim_product_changed", applied)
-
     @cached_property
     def lookup_dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Calendar, region and rep dimensions, each marked for broadcast after its size check."""

@@ -12,9 +12,10 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 LANDING_COLUMNS = ("source_file", "landed_at")
 
@@ -136,42 +137,44 @@ def read_landing(spark: SparkSession, root: str, spec: LandingSpec | str) -> Dat
     return spread(cols) if spec.name in HIGH_VOLUME else cols
 
 
-def _with_file_lineage(df: DataFrame, spec: LandingSpec) -> DataFrame:
-    return df.select(
-        *spec.payload,
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+# The column that holds a damaged record as it was written.
+DAMAGED = "_corrupt_record"
+# What an unquoted empty CSV field stands for inside Spark, so that a quoted one stays an empty text.
+_NO_VALUE = "\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, spec: LandingSpec | str) -> DataFrame:
-    """Read a folder of headered CSV exports.
+def read_exports(reader: DataFrameReader | DataStreamReader, path: str, spec: LandingSpec | str, file_format: str) -> DataFrame:
+    """Raw exports in a folder, read once (`spark.read`) or as a stream (`spark.readStream`).
 
-    Every payload column is text; an empty field is NULL. The header is checked
-    against the declared columns (`enforceSchema=False`), so a reordered or
-    renamed export fails instead of shifting values. `source_file` is the file
-    path and `landed_at` its modification time.
+    `file_format` is 'csv' (with a header that must name the declared columns, so a reordered export
+    fails in place of shifting values) or 'json' (one record a line). Every payload column is text exactly as
+    written, with line breaks; an unquoted empty CSV field is NULL. A record that can't be read has NULL
+    in all payload columns and its text in `_corrupt_record`. `source_file` is the file's path and
+    `landed_at` its modification time. A CSV file is read by one task, since its records may span lines.
     """
     spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
-    df = (
-        spark.read.schema(spec.payload_schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("recursiveFileLookup", True)
-        .csv(path)
+    schema = T.StructType([*spec.payload_schema.fields, T.StructField(DAMAGED, T.StringType())])
+    reader = reader.schema(schema).option("columnNameOfCorruptRecord", DAMAGED).option("recursiveFileLookup", True)
+    if file_format == "csv":
+        reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=_NO_VALUE,
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+    elif file_format != "json":
+        raise ValueError(f"exports are csv or json, not {file_format}")
+    read = reader.format(file_format).load(path)
+    return read.select(
+        # A damaged record may have been read in part.
+        *[F.when(F.col(DAMAGED).isNull(), F.col(c)).alias(c) for c in spec.payload],
+        DAMAGED,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
-    return _with_file_lineage(df, spec)
+
+
+def read_csv(spark: SparkSession, path: str, spec: LandingSpec | str) -> DataFrame:
+    """A folder of headered CSV exports (see `read_exports`)."""
+    return read_exports(spark.read, path, spec, "csv")
 
 
 def read_json(spark: SparkSession, path: str, spec: LandingSpec | str) -> DataFrame:
-    """Read a folder of JSON-lines exports with every payload column as text."""
-    spec = LANDING_SPECS[spec] if isinstance(spec, str) else spec
-    df = (
-        spark.read.schema(spec.payload_schema)
-        .option("recursiveFileLookup", True)
-        .option("primitivesAsString", True)
-        .json(path)
-    )
-    return _with_file_lineage(df, spec)
+    """A folder of JSON-lines exports (see `read_exports`)."""
+    return read_exports(spark.read, path, spec, "json")

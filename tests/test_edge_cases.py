@@ -169,7 +169,7 @@ def test_history_replay_matches_applying_groups_one_by_one(spark):
     from salesmart.sources.landing import LANDING_SPECS
 
     stamped = with_lineage(changes, LANDING_SPECS["customer_updates"].payload, "B2")
-    per_group = cleanse.clean_customers(stamped, per_landing=True)
+    per_group = cleanse.clean_customers(stamped, per="_ingestion_timestamp")
     closed_form = dims.dim_customer_replay(dim, per_group, "_ingestion_timestamp", AS_OF)
     step = dim
     for ts in sorted(r[0] for r in per_group.select("_ingestion_timestamp").distinct().collect()):
