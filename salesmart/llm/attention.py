@@ -220,20 +220,26 @@ class AttentionModel:
                 self._step(inputs, goals, random.choice(starts, batch), rate * min(1, 2 - 2 * step / steps), state)
 
     def _step(self, inputs: np.ndarray, goals: np.ndarray, starts: np.ndarray, rate: float, state: dict) -> None:
+        """One step of Adam. Embeddings and members move only in the rows that the windows touch."""
         p = self.parts
-        for name, slope in self.slopes(cut(inputs, starts), cut(goals, starts)[:, HALF:]).items():
+        for name, found in self.slopes(cut(inputs, starts), cut(goals, starts)[:, HALF:]).items():
             if name not in state:
                 state[name] = [0, np.zeros_like(p[name]), np.zeros_like(p[name])]
             state[name][0] += 1
-            step, mean, square = state[name]
-            slope += self.drawn * p[name]
-            mean += np.float32(0.1) * (slope - mean)
-            square += np.float32(0.01) * (slope * slope - square)
-            pace = np.float32(rate / (1 - 0.9**step))
-            p[name] -= pace * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99**step))) + np.float32(1e-8))
-
-    def slopes(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        """How the mean loss over the goals `y` of the windows `x`, both as numbers, changes with each part."""
+            step, means, squares = state[name]
+            pace, scale = np.float32(rate / (1 - 0.9**step)), np.float32(1 / (1 - 0.99**step))
+            for rows, slope in found:
+                slope += self.drawn * p[name][rows]
+                mean = means[rows] + np.float32(0.1) * (slope - means[rows])
+                square = squares[rows] + np.float32(0.01) * (slope * slope - squares[rows])
+                means[rows], squares[rows] = mean, square
+                p[name][rows] -= pace * mean / (np.sqrt(square * scale) + np.float32(1e-8))
+
+    def slopes(self, x: np.ndarray, y: np.ndarray) -> dict[str, list[tuple]]:
+        """How the mean loss over the goals `y` of the windows `x`, both as numbers, changes with each part.
+
+        Each part has a list of rows and their slopes; the loss doesn't change with its other rows.
+        """
         p, width = self.parts, self.parts["embed"].shape[1]
         scale, goal = np.float32(width**-0.5), y.ravel()
         seen = p["embed"].take(x, axis=0)
@@ -253,14 +259,15 @@ class AttentionModel:
         share = np.float32(1 / max(1, real.sum()))
         error[np.flatnonzero(real), classes[real]] -= 1
         error *= (real * share)[:, None]
-        g = {"out": hidden.T @ error, "member": np.zeros_like(p["member"])}
+        g, members = {"out": hidden.T @ error}, []
         back, low, to_low = error @ p["out"].T, hidden @ p["down"], np.zeros((len(goal), width), np.float32)
         for which, ids in groups:
             lows, member = low[which], p["member"][ids]
             inner = _softmax(lows @ member.T + self.inner[ids])
             inner[np.arange(len(which)), goal[which] - ids.start] -= 1
             inner *= share
-            g["member"][ids], to_low[which] = inner.T @ lows, inner @ member
+            members.append((ids, inner.T @ lows))
+            to_low[which] = inner @ member
         g["down"] = hidden.T @ to_low
         back += to_low @ p["down"].T
         back *= hidden > 0
@@ -280,9 +287,10 @@ class AttentionModel:
         to_seen[:, HALF:] += (to_query @ p["q"].T).reshape(now.shape)
         for i in range(LATEST):
             to_seen[:, HALF - i : WINDOW - i] += into[:, :, i * width : (i + 1) * width]
-        ids, columns = x.ravel(), to_seen.reshape(-1, width).T
-        g["embed"] = np.stack([np.bincount(ids, column, len(p["embed"])) for column in columns], 1).astype(np.float32)
-        return g
+        ids, at = np.unique(x, return_inverse=True)
+        columns = to_seen.reshape(-1, width).T
+        embed = np.stack([np.bincount(at.ravel(), column, len(ids)) for column in columns], 1).astype(np.float32)
+        return {name: [(slice(None), slope)] for name, slope in g.items()} | {"member": members, "embed": [(ids, embed)]}
 
 
 def _log_sum(scores: np.ndarray) -> np.ndarray:

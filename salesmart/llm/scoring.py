@@ -93,7 +93,7 @@ def learn(model: AttentionModel, docs: DataFrame, ranks: list[tuple[bytes, int]]
 
     Each round reads its share of the documents where they lie. A task's changes count by the ids it
     read; those of an id's embedding by how often it read that id, so that what one task alone has
-    seen isn't thinned out.
+    seen isn't thinned out. Scores therefore depend a little on how Spark splits the documents into tasks.
     """
     for number in range(ROUNDS):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import scoring
+from salesmart.llm import attention, scoring
 from salesmart.llm.attention import AttentionModel
 from salesmart.llm.bpe import read_ranks
 
@@ -20,8 +20,14 @@ def test_scores(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT", 20)  # so that most words are joined
     ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     rng = random.Random(6)
-    syllables = ["ba", "ti", "on", "er", "The", "lo", "é"]
-    texts = [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(1, 60))) for _ in range(300)]
+    # Made-up texts whose words follow one another by a rule, so that context tells the next one.
+    words = [a + b for a in ("ba", "ti", "The", "é") for b in ("", "lo", "on", "er", "lotion")]
+
+    def text() -> str:
+        at = rng.randrange(20)
+        return " ".join(words[(at := at + rng.choice((1, 3))) % 20] for _ in range(rng.randint(20, 120)))
+
+    texts = [text() for _ in range(300)]
     texts += [None, "", " \n", "new words only", "ba " * 3000]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
     got = {r["doc_id"]: r for r in scoring.score_documents(docs, F.col("doc_id") % 3 != 0, ranks).collect()}
@@ -87,3 +93,40 @@ def test_training_learns_from_context():
     before = model.log10_probabilities([text], model.scoring_tables()).mean()
     model.train([text], steps=200)
     assert model.log10_probabilities([text], model.scoring_tables()).mean() > before / 4
+
+
+def test_slopes_equal_numeric_ones():
+    text = np.random.default_rng(3).integers(0, 60, 90)
+    # Few frequent and many rare ids, so that classes of one and of several ids occur.
+    counts = np.concatenate([[5000, 3000, 900], np.ones(58)]) + np.bincount(text, minlength=61)
+    model = AttentionModel.start(60, counts, width=4, hidden=8)
+    random = np.random.default_rng(4)
+    model.parts = {name: part.astype(float) + random.normal(0, 0.3, part.shape) for name, part in model.parts.items()}
+    inputs, goals, starts = attention.lay_out([text], model.end)
+    x, y = model.numbers[attention.cut(inputs, starts)], attention.cut(goals, starts)[:, attention.HALF :]
+    slopes = model.slopes(x, np.where(y >= 0, model.numbers[y], -1))
+
+    def loss() -> float:
+        return -model.log10_probabilities([text], model.scoring_tables()).astype(float).mean() * math.log(10)
+
+    for name, part in model.parts.items():
+        whole = np.zeros_like(part)
+        for rows, slope in slopes[name]:
+            whole[rows] = slope
+        for at in np.argsort(-np.abs(whole).ravel())[[0, 1, 2, whole.size // 2]]:
+            here, step = np.unravel_index(at, part.shape), 1e-2
+            part[here] += step
+            above = loss()
+            part[here] -= 2 * step
+            numeric = (above - loss()) / (2 * step)
+            part[here] += step
+            assert whole[here] == pytest.approx(numeric, rel=0.02, abs=3e-4), name
+
+
+def test_scores_of_held_out_documents(spark, sf001):
+    """On real documents the model knows more of unseen texts than word counts do."""
+    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    total = scoring.score_documents(docs, ~held_out, ranks).where(held_out).agg(F.sum("score").alias("model"), F.sum("base_score").alias("words")).first()
+    assert total["model"] > total["words"]
