@@ -1,9 +1,13 @@
 """A toxicity classifier: a factorization machine over hashed terms.
 
-A document's features are the hashed terms it holds: its words without case and signs, and their
-first letters, which cover inflected forms. Besides a weight per term the machine learns a short
-vector per term, whose products weigh pairs: an insult beside the mention of a group counts for more
-than the two alone.
+A document's features are the terms it holds, hashed into a fixed number of places: its words without
+case and signs, and their first letters, which cover inflected forms. Besides a weight per feature the
+machine learns a short vector per feature, whose products weigh pairs: an insult beside the mention of a
+group counts for more than the two alone.
+
+Most features have no weights. A feature gets them when the loss would fall by more than noise explains if
+it had a weight of its own or one together with the features that already count. So the mention of a group
+that is common in harmless texts is found once insults have weights.
 """
 
 from __future__ import annotations
@@ -22,17 +26,19 @@ from salesmart.llm.labelled import score_column
 SIGNS = re.compile(r"[\W_]+")
 REMEMBERED = 400_000
 PREFIXES = (4, 5, 6)
+# Places that terms are hashed into.
+FEATURES = 1 << 20
 # Weight of a copy of a text with most of its terms left out.
 THINNED = 0.2
 
 
 def terms(word: str) -> list[int]:
-    """Hashes of a word's terms: the word itself and its beginnings."""
+    """Features of a word's terms: the word itself and its beginnings."""
     core = SIGNS.sub("", word.lower())
     if not core:
         return []
     found = [core] + [f"{core[:n]}*" for n in PREFIXES if len(core) > n]
-    return [xxhash.xxh64_intdigest(t) for t in found]
+    return [xxhash.xxh64_intdigest(t) % FEATURES for t in found]
 
 
 class Features(dict):
@@ -62,6 +68,10 @@ class ToxicityModel:
     weights: np.ndarray
     factors: np.ndarray
 
+    def pairs(self, x: np.ndarray) -> np.ndarray:
+        """What the pairs of features in each row of `x` add."""
+        return ((x @ self.factors) ** 2 - x @ self.factors**2).sum(1) / 2
+
     def scorer(self) -> Callable[[str], float]:
         features = Features(self.chosen)
 
@@ -79,61 +89,83 @@ class ToxicityModel:
         return score_column(text, self.scorer)
 
 
-def choose_terms(texts: list[str], labels: np.ndarray, most: int, least_gain: float) -> dict[int, int]:
-    """The terms whose presence tells most about the label, by their likelihood ratio.
-
-    A term must be at least twice as frequent under one label as under the other, which leaves out
-    the common words that long texts hold anyway.
-    """
-    counts = [Counter(), Counter()]
-    known: dict[str, list[int]] = {}
-    for text, label in zip(texts, labels):
-        found = {t for w in set(text.split()) for t in (known.get(w) or known.setdefault(w, terms(w)))}
-        counts[label].update(found)
-    total = np.bincount(labels, minlength=2).astype(float)
-    names = np.array([t for t in counts[1] | counts[0] if counts[0][t] + counts[1][t] >= 3], np.uint64)
-    if not total.all() or not len(names):
-        return {}
-    held = np.array([[c[t] for t in names.tolist()] for c in counts], float)
-    rate, overall = (held + 0.5) / (total[:, None] + 1), held.sum(0) / total.sum()
-    def log_likelihood(p):
-        return held * np.log(np.clip(p, 1e-12, 1)) + (total[:, None] - held) * np.log(np.clip(1 - p, 1e-12, 1))
-    gain = 2 * (log_likelihood(held / total[:, None]) - log_likelihood(np.broadcast_to(overall, held.shape))).sum(0)
-    useful = np.flatnonzero((gain >= least_gain) & (np.abs(np.log(rate[1] / rate[0])) >= np.log(2)))
-    best = useful[np.lexsort((names[useful], -gain[useful]))][:most]
-    return {int(t): i for i, t in enumerate(names[best])}
-
-
-def train(texts: list[str], labels: list[int], rank: int = 4, most_terms: int = 512, least_gain: float = 20.0,
+@dataclass
+class Terms:
+    """The features of many texts: text `row[i]` has feature `feature[i]`, each once."""
+
+    row: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Terms:
+        known: dict[str, list[int]] = {}
+        found = [np.array(sorted({t for w in set(text.split()) for t in (known.get(w) or known.setdefault(w, terms(w)))}), np.int32)
+                 for text in texts]
+        return cls(np.repeat(np.arange(len(texts), dtype=np.int32), [len(f) for f in found]), np.concatenate([*found, np.zeros(0, np.int32)]))
+
+    def matrix(self, texts: int, chosen: dict[int, int]) -> np.ndarray:
+        """Texts by chosen features, true where a text has the feature."""
+        column = np.full(FEATURES, -1)
+        column[list(chosen)] = list(chosen.values())
+        held = column[self.feature] >= 0
+        x = np.zeros((texts, len(chosen)), bool)
+        x[self.row[held], column[self.feature[held]]] = True
+        return x
+
+    def surprise(self, error: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """For every feature the sum of its texts' errors, in units of what chance would give."""
+        total = np.bincount(self.feature, error[self.row], FEATURES)
+        return np.abs(total) / np.sqrt(np.maximum(np.bincount(self.feature, noise[self.row], FEATURES), 1))
+
+
+def train(texts: list[str], labels: list[int], rank: int = 4, least_surprise: float = 4.5, rounds: int = 4,
           steps: int = 300, seed: int = 7) -> ToxicityModel:
-    """Fit the machine on whole texts."""
-    y = np.array(labels, np.int64)
-    chosen = choose_terms(texts, y, most_terms, least_gain)
-    features = Features(chosen)
-    x = np.zeros((len(texts), len(chosen)), np.float32)
-    for i, text in enumerate(texts):
-        x[i, features.of(text)] = 1
+    """Fit the machine on whole texts, giving weights to more features in each round that finds any."""
+    y, found, chosen = np.array(labels, np.int64), Terms.of(texts), {}
+    model = fit(np.zeros((len(texts), 0), bool), y, chosen, rank, 0, seed)
+    for _ in range(rounds):
+        x = found.matrix(len(texts), chosen).astype(np.float32)
+        p = 1 / (1 + np.exp(-np.clip(model.bias + x @ model.weights + model.pairs(x), -500, 500)))
+        error, noise, beside = y - p, p * (1 - p), x @ model.weights
+        beside = beside / max(1e-9, np.abs(beside).max(initial=0))
+        new = np.maximum(found.surprise(error, noise), found.surprise(error * beside, noise * beside**2)) >= least_surprise
+        new[list(chosen)] = False
+        if not new.any():
+            break
+        chosen = {int(f): i for i, f in enumerate([*chosen, *np.flatnonzero(new)])}
+        model = fit(found.matrix(len(texts), chosen), y, chosen, rank, steps, seed)
+    return model
+
+
+def fit(x: np.ndarray, y: np.ndarray, chosen: dict[int, int], rank: int, steps: int, seed: int) -> ToxicityModel:
+    """The machine's weights for the chosen features of texts `x` with labels `y`."""
     # Texts that hold several telling terms hide what one of them means alone: thinned copies, of
     # small weight, keep a few of a text's terms.
     random = np.random.default_rng(seed)
-    thin = np.concatenate([x * (random.random(x.shape) < keep) for keep in (0.1, 0.3)])
+    thin = np.concatenate([x & (random.random(x.shape, np.float32) < keep) for keep in (0.1, 0.3)])
     full = thin.any(1)
     weight = np.concatenate([np.ones(len(x)), np.full(full.sum(), THINNED)])
     x, y = np.concatenate([x, thin[full]]), np.concatenate([y, y, y])[np.concatenate([np.full(len(y), True), full])]
     # Texts with the same features count as one with a weight.
-    x, where = np.unique(x, axis=0, return_inverse=True) if len(x) and len(chosen) else (x[:1], np.zeros(len(x), int))
-    toxic, times = np.bincount(where.ravel(), y * weight, len(x)), np.bincount(where.ravel(), weight, len(x))
+    if len(x) and len(chosen):
+        _, first, where = np.unique(np.packbits(x, axis=1), axis=0, return_index=True, return_inverse=True)
+        x = x[first].astype(np.float32)
+    else:
+        x, where = x[:1].astype(np.float32), np.zeros(len(x), int)
+    toxic, times = (np.bincount(where.ravel(), n, len(x)).astype(np.float32) for n in (y * weight, weight))
     share = toxic.sum() / max(1, times.sum())
-    parts = [np.array(np.log((share + 1e-3) / (1 - share + 1e-3))), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), rank))]
+    parts = [np.log((share + 1e-3) / (1 - share + 1e-3)), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), rank))]
+    parts = [np.array(p, np.float32) for p in parts]
     mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, steps + 1 if len(chosen) else 0):
+    for step in range(1, steps + 1):
         bias, w, v = parts
         summed = x @ v
         z = bias + x @ w + ((summed**2).sum(1) - x @ (v**2).sum(1)) / 2
-        error = (times / (1 + np.exp(-np.clip(z, -500, 500))) - toxic) / times.sum()
+        error = (times / (1 + np.exp(-np.clip(z, -80, 80))) - toxic) / times.sum()
         slopes = [error.sum(), x.T @ error + 1e-5 * w, x.T @ (error[:, None] * summed) - v * (x.T @ error)[:, None] + 1e-4 * v]
         for i, slope in enumerate(slopes):  # Adam
             mean[i] = 0.9 * mean[i] + 0.1 * slope
             square[i] = 0.999 * square[i] + 0.001 * slope**2
-            parts[i] = parts[i] - 0.05 * mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
+            change = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
+            parts[i] = (parts[i] - 0.05 * change).astype(np.float32)
     return ToxicityModel(chosen, float(parts[0]), parts[1], parts[2])

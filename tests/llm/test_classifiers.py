@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import labelled, quality, toxicity
@@ -33,12 +34,13 @@ def test_quality_tells_noise_and_repetition_from_prose():
     assert 0 <= score("") <= 1 and 0 <= score("unseen " * 50_000) <= 1
 
 
-def test_toxicity_weighs_pairs():
-    """Insults alone and mentions of a group alone are harmless here; both together are toxic."""
+@pytest.mark.parametrize("mentions", [0.5, 0.7, 0.9])
+def test_toxicity_weighs_pairs(mentions):
+    """Insults alone and mentions of a group alone, however common, are harmless here; both together are toxic."""
     rng = random.Random(2)
     texts, labels = [], []
     for _ in range(1600):
-        insult, group = rng.random() < 0.5, rng.random() < 0.5
+        insult, group = rng.random() < 0.5, rng.random() < mentions
         words = prose(rng) + ["Zorrik!"] * insult + ["quvians"] * group
         rng.shuffle(words)
         texts.append(" ".join(words))
@@ -47,6 +49,8 @@ def test_toxicity_weighs_pairs():
     score = model.scorer()
     right = sum((score(t) >= 0.5) == y for t, y in zip(texts[1200:], labels[1200:]))
     assert right >= 390
+    alone = [score(t) < 0.3 for t in texts[1200:] if "Zorrik" in t and "quvians" not in t]
+    assert sum(alone) >= 0.95 * len(alone)
     assert score("") < 0.3
 
 
