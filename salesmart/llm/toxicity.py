@@ -13,7 +13,6 @@ that is common in harmless texts is found once insults have weights.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
