@@ -12,11 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import affinity, audit, cleanse, costs, customers, dedup, marts, quality, restatement, revenue, scd2
+from salesmart.operators import affinity, audit, costs, customers, dedup, marts, quality, reach, restatement, revenue, scd2
 from salesmart.operators.dims import CUSTOMER_TRACKED
 from salesmart.operators.fact import FACT_COLUMNS
 from salesmart.plans.warehouse import warehouse_for
-from salesmart.sources.bronze import bronze_table
+
 
 BRONZE_TRANSACTION_COLUMNS = (
     "transaction_id", "order_id", "transaction_date", "customer_id", "product_id", "quantity",
@@ -249,6 +249,11 @@ def mart_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     return marts.revenue_daily(warehouse_for(spark, root).enriched)
 
 
+def order_reach_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct orders and customers by month, by category, by both and in total."""
+    return reach.reach_rollup(warehouse_for(spark, root).order_reach)
+
+
 def mart_customer_monthly(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).customer_monthly
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF, FIRST_BATCH, UPDATE_BATCH
-from salesmart.operators import cleanse, costs, dims, fact, marts, quality, transactions
+from salesmart.operators import cleanse, costs, dims, fact, marts, quality, reach, transactions
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import materialize, shared_storage, work_dir
 from salesmart.sources.bronze import append_updates, bronze_table
@@ -263,6 +263,11 @@ class Warehouse:
     def customer_monthly(self) -> DataFrame:
         return self._keep("mart_customer_monthly", marts.customer_monthly(self.enriched))
 
+    @cached_property
+    def order_reach(self) -> DataFrame:
+        """Summaries that give distinct orders and customers of any days, beside the daily revenue mart."""
+        return self._keep("mart_order_reach", reach.reach_summaries(self.enriched))
+
     @cached_property
     def segmentation(self) -> DataFrame:
         return self._keep(
