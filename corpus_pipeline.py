@@ -1,6 +1,8 @@
 """From raw documents to token ids for training, in stages that each rest on stored results.
 
-Every stage takes the documents that the one before it kept, with all their columns. Its result is
+Every stage takes the documents that the one before it kept, with all their columns, whatever else these are
+named. A null text counts as an empty one. Rows that repeat an id are judged each by its own text; the mix takes
+them equally often. An empty table gives an empty result. Each stage's result is
 written as Parquet in shared storage and read again, so a lost executor costs one stage at most.
 """
 

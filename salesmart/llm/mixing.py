@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.rows import text_column
+from salesmart.llm.rows import free_name, text_column
 from salesmart.session import materialize, work_dir
 
 WORD = r"[^\x20\x09-\x0D]++"
@@ -68,8 +68,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
 
     A source's copies add up to its target but for less than one document. No document is taken more
     than `most` times. Texts without words, null ones included, are taken as often as the whole part
-    of the factor says. The same rows give the same mix. Ids should be unique: rows that repeat one
-    are rounded in one group. An empty table gives no rows.
+    of the factor says. The same rows give the same mix. Rows that repeat an id, or have none, are
+    rounded apart. An empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count(text_column(docs, text_col), F.lit(WORD)), F.lit(0)).cast("long")
     folder = work_dir(docs.sparkSession, "mix")
@@ -86,11 +86,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
         F.greatest(factor - whole, F.lit(0.0)).alias("p"),
     )
     split = (F.col("p") > SURE) & (F.col("size") > 0)
+    # Equal rows are counted and numbered anew, so that a crowded id is dealt over many groups.
+    alike = known.where(split).groupBy("source", "doc_id", "size", "p", "documents").agg(F.count("*").alias("rows"))
+    numbered = alike.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
     member = F.struct(
-        F.xxhash64("doc_id", "size").alias("key"), F.col("doc_id").alias("id"), F.col("size").cast("double").alias("size"), "p"
+        F.xxhash64("doc_id", "size", "number").alias("key"), F.col("doc_id").alias("id"), F.col("size").cast("double").alias("size"), "p"
     )
     groups = F.ceil(F.col("documents") / GROUP)
-    open_ = known.where(split).select("source", F.pmod(F.xxhash64("doc_id"), groups).alias("group"), member.alias("member"))
+    dealt = F.pmod(F.xxhash64("doc_id", "size", F.floor(F.col("number") / GROUP)), groups)
+    open_ = numbered.select("source", dealt.alias("group"), member.alias("member"))
     largest = targets.agg(F.max("documents")).first()[0] or 0
     decided, level = [], 0
     while True:
@@ -125,5 +129,5 @@ def take(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame
     Rows that repeat an id are taken as often as the first of them; so are rows without an id.
     """
     copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    joined = docs.join(copies, text_column(docs, id_col).eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    joined, copy = docs.join(copies, text_column(docs, id_col).eqNullSafe(copies["_id"])), free_name(docs, "_copy")
+    return joined.select(docs["*"], F.explode(F.sequence(F.lit(1), copies["_copies"])).alias(copy)).drop(copy)

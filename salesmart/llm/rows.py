@@ -40,6 +40,14 @@ def utf8(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, made longer if `df` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_column(df: DataFrame, name: str) -> Column:
     """A column by its exact name, even if the name holds dots or spaces."""
     return df[f"`{name}`"]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.rows import map_batches, text_column, utf8
+from salesmart.llm.rows import free_name, map_batches, text_column, utf8
 from salesmart.session import materialize, work_dir
 
 BITS = 64
@@ -291,7 +291,7 @@ def keep_one_per_group(
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), f"{folder}/fingerprints")
     first = _groups(prints, folder, max_bits)[1].select(F.col("first.doc_id").alias("_kept_id"), F.col("first.digest").alias("_kept_text"))
     own, text = text_column(docs, id_col), text_column(docs, text_col)
-    same = (own == F.col("_kept_id")) & (F.xxhash64(text) == F.col("_kept_text"))
-    kept = docs.join(first, same, "left_semi").withColumn("_digest", F.xxhash64(f"`{text_col}`"))
-    kept = kept.dropDuplicates([id_col, "_digest"]).drop("_digest")
+    same, digest = (own == first["_kept_id"]) & (F.xxhash64(text) == first["_kept_text"]), free_name(docs, "_digest")
+    kept = docs.join(first, same, "left_semi").withColumn(digest, F.xxhash64(f"`{text_col}`"))
+    kept = kept.dropDuplicates([id_col, digest]).drop(digest)
     return kept.unionByName(docs.where(own.isNull()).dropDuplicates([text_col]))

@@ -26,6 +26,14 @@ def plain_targets(sizes: dict, weights=(1, 2, 3), most=3) -> dict:
     return target
 
 
+def test_many_rows_with_one_id(spark):
+    """A crowded id is rounded in many groups and still meets its target."""
+    docs = spark.range(100_000).selectExpr("7L as doc_id", "repeat('w ', 5) as text", "if(id % 4 = 0, 'a', 'b') as source")
+    totals = mixing.mix(docs).groupBy("source").agg(F.count("*").alias("n"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"))
+    for r in totals.collect():
+        assert r["n"] == {"a": 25_000, "b": 75_000}[r["source"]] and abs(r["taken"] - r["target"]) <= 5
+
+
 def test_mix(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.choice([1, 5, 40, 300])), rng.choice(["a", "a", "a", "a", "b", "é", "Z", None])) for i in range(3000)]
