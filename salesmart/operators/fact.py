@@ -126,6 +126,7 @@ def fact_candidates(
         "product_id",
         "region_id",
         "sales_rep_id",
+        "net_amount",
         reason.alias("_reason"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import AS_OF
-from salesmart.operators import audit, cleanse, dims, quality, transactions
+from salesmart.operators import audit, cleanse, dims, quality, replay, transactions
 from salesmart.operators.dedup import keep_earliest
 from salesmart.plans.incremental import incremental_runs
 from salesmart.plans.reports import BRONZE_TRANSACTION_COLUMNS, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS
@@ -211,6 +211,29 @@ def quarantine_revalidation(
     return released
 
 
+def daily_batch_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Take order lines in one landing batch after the other; return Silver after the last.
+
+    Silver, quarantine and the ledger of batches are stored. Both tables are laid out by month of arrival, so
+    `after_batch` reads them as they stood after any batch without reading what arrived in later months.
+    """
+    wh, folder = warehouse_for(spark, root), work_dir(spark, "replay")
+    tables = {"silver_transactions": (wh.silver_transactions_arrival, "_ingestion_timestamp"),
+              "quarantine": (wh.quarantine, "ingestion_timestamp")}
+    for name, (rows, arrival) in tables.items():
+        rows.withColumn("arrival_month", month_of(arrival)).write.partitionBy("arrival_month").parquet(f"{folder}/{name}")
+    batch_replay_ledger(spark, root).coalesce(1).write.parquet(f"{folder}/ledger")
+    stored = spark.read.parquet(f"{folder}/silver_transactions")
+    return stored.select(*transactions.SILVER_TRANSACTION_COLUMNS)
+
+
+def batch_replay_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """What each landing batch of order lines added, repeated, superseded and had rejected."""
+    wh = warehouse_for(spark, root)
+    return replay.batch_ledger(
+        wh.landing("sales_transactions"), wh.flagged, wh.silver_transactions_arrival, wh.quarantine)
+
+
 def customer_history_replay(spark: SparkSession, root: str) -> DataFrame:
     """Customer history rebuilt by applying each landed change file in landing order."""
     wh = warehouse_for(spark, root)

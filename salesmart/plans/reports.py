@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import affinity, audit, costs, customers, dedup, marts, quality, reach, restatement, revenue, scd2
+from salesmart.operators import affinity, audit, bridge, costs, customers, dedup, marts, quality, reach, repurchase, restatement, revenue, scd2
 from salesmart.operators.dims import CUSTOMER_TRACKED
 from salesmart.operators.fact import FACT_COLUMNS
 from salesmart.plans.warehouse import warehouse_for
@@ -311,6 +311,11 @@ def top_products(spark: SparkSession, root: str) -> DataFrame:
     return revenue.top_products(wh.fact_sales, wh.dim_product)
 
 
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue change by volume, price, exchange rates, and products gained or lost."""
+    return bridge.revenue_bridge(warehouse_for(spark, root).fact_candidates.where(F.col("_reason").isNull()))
+
+
 def actual_vs_budget(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse_for(spark, root)
     return revenue.actual_vs_budget(wh.fact_sales, wh.dim_date, wh.budget_monthly, wh.as_of)
@@ -360,6 +365,13 @@ def at_risk_customers(spark: SparkSession, root: str) -> DataFrame:
     return customers.at_risk(wh.fact_sales, wh.segmentation, wh.as_of)
 
 
+def repurchase_scoring(
+    spark: SparkSession, root: str, score_date: _dt.date = _dt.date(2026, 3, 1), horizon_days: int = 90
+) -> DataFrame:
+    """How likely each customer is to buy again within `horizon_days` from `score_date`."""
+    return repurchase.repurchase_scores(warehouse_for(spark, root).fact_sales, score_date, horizon_days)
+
+
 def move_attribution(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse_for(spark, root)
     return customers.move_attribution(wh.fact_sales, wh.dim_customer, wh.dim_region, wh.dim_date)
