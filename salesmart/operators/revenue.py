@@ -30,21 +30,26 @@ def revenue_kpis(fact: DataFrame, dim_date: DataFrame, as_of: _dt.date = AS_OF)
     """Headline figures for the latest month with a sale on or before `as_of`.
 
     The month may be partial. Growth compares with the previous calendar month
-    and is NULL when that month had no rows or zero revenue.
+    and is NULL when that month had no rows or zero revenue. The latest sale is
+    looked up first, so that only the rows of two months are aggregated.
     """
+    dated, day = _month_of(fact, dim_date), F.col("transaction_date")
+    last_sale = dated.where(day <= F.lit(as_of)).agg(F.max(day)).first()[0] or as_of
+    month = last_sale.replace(day=1)
+    previous = (month - _dt.timedelta(days=1)).replace(day=1)
+    following = (month + _dt.timedelta(days=31)).replace(day=1)
     monthly = (
-        _month_of(fact, dim_date)
+        dated.where((day >= F.lit(previous)) & (day < F.lit(following)))
         .groupBy("year_month")
         .agg(
             F.sum("net_sales").alias("rev"),
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct("customer_key").alias("total_customers"),
             F.sum("profit_amount").alias("prof"),
-            F.max(F.col("transaction_date") <= F.lit(as_of)).alias("_reported"),
+            F.max(day <= F.lit(as_of)).alias("_reported"),
         )
     )
-    latest = monthly.where("_reported").agg(F.max("year_month").alias("year_month"))
-    cur = monthly.join(latest, "year_month")
+    cur = monthly.where((F.col("year_month") == F.lit(f"{month:%Y-%m}")) & F.col("_reported")).drop("_reported")
     prev = monthly.select(F.col("year_month").alias("_pm"), F.col("rev").alias("_prev_rev"))
     out = cur.join(prev, _prev_month(F.col("year_month")) == F.col("_pm"), "left")
     return out.select(

@@ -233,7 +233,9 @@ class Warehouse:
             self.store = default_store(self.spark)
         if self.store is None:
             return materialize(cand, None)
-        # Stored clustered on (date_key, customer_key) so filters on either skip files.
+        # Stored clustered on (date_key, customer_key) so filters on either skip files. Clustering reads its
+        # rows several times, so the joined rows are stored first.
+        cand = materialize(cand, os.path.join(self.store, "fact_joined"))
         path = os.path.join(self.store, "fact_candidates")
         n_files = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         write_clustered(cand, path, ("date_key", "customer_key"), n_files)
