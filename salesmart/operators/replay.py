@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.month_table import month_of
+
 
 def after_batch(rows: DataFrame, landed_at: _dt.datetime, arrival: str = "_ingestion_timestamp") -> DataFrame:
     """The rows that a table held once the batch of `landed_at` was processed.
@@ -22,7 +24,7 @@ def after_batch(rows: DataFrame, landed_at: _dt.datetime, arrival: str = "_inges
     """
     held = rows.where(F.col(arrival) <= F.lit(landed_at))
     if "arrival_month" in rows.columns:
-        held = held.where(F.col("arrival_month") <= landed_at.year * 100 + landed_at.month)
+        held = held.where(F.col("arrival_month") <= month_of(F.lit(landed_at)))
     return held
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.sql import functions as F
+
 from rows import landing
 from salesmart.operators import cleanse, quality, replay, transactions
 from salesmart.operators.dedup import keep_earliest
 from salesmart.sources.bronze import bronze_table
+from salesmart.sources.month_table import month_of
 
 DAYS = [_dt.datetime(2024, 4, d) for d in (1, 2, 3)]
 
@@ -59,3 +62,14 @@ def test_every_batch(spark):
 
     counts = ("landed_rows", "repeated_rows", "rejected_rows", "added_rows", "superseded_rows")
     assert [tuple(ledger[d][c] for c in counts) for d in DAYS] == [(5, 2, 2, 1, 0), (4, 1, 0, 1, 2), (3, 1, 1, 1, 0)]
+
+
+def test_later_months_are_not_read(spark, tmp_path):
+    times = [_dt.datetime(2024, 3, 31, 23), _dt.datetime(2024, 4, 1), _dt.datetime(2024, 5, 1)]
+    rows = spark.createDataFrame([(t,) for t in times], "_ingestion_timestamp timestamp")
+    rows.withColumn("arrival_month", month_of("_ingestion_timestamp")).write.partitionBy("arrival_month").parquet(f"{tmp_path}/t")
+    held = replay.after_batch(spark.read.parquet(f"{tmp_path}/t"), times[1])
+    assert sorted(r[0] for r in held.collect()) == times[:2]
+    assert len({r[0] for r in held.select(F.input_file_name()).collect()}) == 2
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_month" in plan and "202404" in plan
