@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +68,9 @@ def repurchase_scores(
     seen = known.agg(F.count("*").alias("customers"), F.coalesce(F.sum("bought"), F.lit(0.0)).alias("buyers")).first()
     if 0 < seen["buyers"] < seen["customers"]:
         model = LogisticRegression(labelCol="bought", regParam=1e-4).fit(known)
-        now = model.transform(now)
-        chance = vector_to_array("probability")[1]
+        # Written out as columns: the fitted model holds the session, which can't be sent to tasks once rows were observed.
+        weighted = [F.lit(float(weight)) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
+        chance = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
     else:
         chance = F.lit((seen["buyers"] + 1) / (seen["customers"] + 2))
     return now.select("customer_key", "last_purchase_date", chance.alias("purchase_probability"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from salesmart.operators.repurchase import repurchase_scores
 
 DATE = _dt.date(2025, 7, 1)
@@ -46,3 +49,13 @@ def test_nothing_to_learn_from(spark):
     assert repurchase_scores(_fact(spark, []), DATE).collect() == []
     new = repurchase_scores(_fact(spark, [(1, _dt.date(2025, 6, 30)), (2, DATE)]), DATE).collect()
     assert [tuple(r) for r in new] == [(1, _dt.date(2025, 6, 30), 0.5)]
+
+
+def test_scores_after_a_load_counted_its_rows(spark):
+    """Loads count the rows they write by observing them; scores still come from the same session."""
+    rows = Observation()
+    spark.range(3).observe(rows, F.count("*").alias("rows")).collect()
+    assert rows.get["rows"] == 3
+    days = [(c, DATE - _dt.timedelta(days=d)) for c in range(20) for d in range(c + 1, 700, 9 * c + 20)]  # made up for the test
+    got = repurchase_scores(_fact(spark, days), DATE).collect()
+    assert len(got) == 20 and all(0 < r["purchase_probability"] < 1 for r in got)
