@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.dedup import reduce_repeated
+from salesmart.session import STORED
 from salesmart.sources.bronze import PARTITIONED
 from salesmart.sources.inventory import read_if_exists
 from salesmart.sources.landing import HIGH_VOLUME, LANDING_SPECS, LandingSpec, spread
@@ -84,7 +86,7 @@ def _append_new(batch: DataFrame, spec: LandingSpec, run_id: str, target: str,
     """
     rows = spread(batch) if spec.name in HIGH_VOLUME else batch
     stamped = with_lineage(rows, spec.payload, run_id, with_dt=spec.name in PARTITIONED)
-    fresh = dedup_content(stamped)
+    fresh = reduce_repeated(stamped, "_record_hash", dedup_content) if spec.name in HIGH_VOLUME else dedup_content(stamped)
     existing = read_if_exists(batch.sparkSession, target)
     if existing is not None and horizon is not None:
         fresh = _near(existing, fresh, horizon)
@@ -97,7 +99,7 @@ def _append_new(batch: DataFrame, spec: LandingSpec, run_id: str, target: str,
         ).first()
         if stats["rows"]:
             # One partition per run: what a run appended is read by pruning.
-            fresh.write.mode("append").partitionBy("_batch_id").parquet(target)
+            fresh.write.options(**STORED).mode("append").partitionBy("_batch_id").parquet(target)
         report.add(stats["files"], stats["rows"])
     finally:
         fresh.unpersist()
