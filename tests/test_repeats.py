@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from salesmart.operators import dedup
-from salesmart.sources.bronze import bronze_table
-from salesmart.sources.landing import LANDING_SPECS
+from salesmart.sources.bronze import bronze_table, by_day
+from salesmart.sources.landing import LANDING_SPECS, read_landing
 
 
 @pytest.mark.parametrize("most", [0, dedup.REPEATED_MAX])
@@ -36,3 +36,13 @@ def test_lines_that_landed_once_are_not_shuffled(spark, tmp_path):
     assert got.count() == 1000 and got.where("_source_file = 'b'").isEmpty()
     once = got._jdf.queryExecution().optimizedPlan().children().head().toString()
     assert "LeftAnti" in once and "min(" not in once
+
+
+def test_record_hashes_are_not_shuffled(spark, sf0001):
+    spec = LANDING_SPECS["sales_transactions"]
+    bronze = bronze_table(read_landing(spark, sf0001, spec), spec)
+    stored = bronze.localCheckpoint()
+    moved = by_day(stored, spec)
+    assert moved.columns == bronze.columns and moved.exceptAll(stored).isEmpty() and moved.count() == stored.count()
+    below = moved._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
+    assert "Project" in below and "_record_hash" not in below.split("Project")[1].splitlines()[0]
