@@ -16,6 +16,16 @@ SPANS = (30, 90, 180, 365)
 FEATURES = ("recency", "frequency", "tenure", "rate", "overdue", *[f"last_{days}" for days in SPANS])
 
 
+def purchase_days(fact: DataFrame, before: _dt.date) -> DataFrame:
+    """Each customer's purchase days before a date, once each, all days of a customer in one partition.
+
+    With many customers few of their days would meet before a shuffle, and a history takes far more room than
+    a day. So the days are moved, and histories are then made where they lie.
+    """
+    days = fact.where(F.col("transaction_date") < F.lit(before)).select("customer_key", "transaction_date")
+    return days.repartition("customer_key").distinct()
+
+
 def _histories(days: DataFrame, dates: list[_dt.date], horizon_days: int) -> DataFrame:
     """Each customer's purchases before each date, and whether one followed within the horizon.
 
@@ -61,7 +71,7 @@ def repurchase_scores(
     length that end by `score_date`; later rows play no part. If in all of them every customer bought, or none
     did, or there were no customers yet, all get the share that bought, with one buyer and one other added.
     """
-    days = fact.where(F.col("transaction_date") < F.lit(score_date)).select("customer_key", "transaction_date").distinct()
+    days = purchase_days(fact, score_date)
     dates = [score_date - _dt.timedelta(days=horizon_days * n) for n in range(periods + 1)]
     rows = materialize(_with_features(_histories(days, dates, horizon_days), horizon_days))
     known, now = rows.where(F.col("date") < F.lit(score_date)), rows.where(F.col("date") == F.lit(score_date))

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from salesmart.operators.repurchase import repurchase_scores
+from salesmart.operators.repurchase import _histories, purchase_days, repurchase_scores
 
 DATE = _dt.date(2025, 7, 1)
 
@@ -59,3 +59,11 @@ def test_scores_after_a_load_counted_its_rows(spark):
     days = [(c, DATE - _dt.timedelta(days=d)) for c in range(20) for d in range(c + 1, 700, 9 * c + 20)]  # made up for the test
     got = repurchase_scores(_fact(spark, days), DATE).collect()
     assert len(got) == 20 and all(0 < r["purchase_probability"] < 1 for r in got)
+
+
+def test_histories_are_not_moved(spark):
+    """Days are shuffled once, by customer; the far larger histories are made in place."""
+    days = purchase_days(_fact(spark, [(1, _dt.date(2025, 6, 30)), (1, _dt.date(2025, 6, 30)), (2, DATE)]), DATE)
+    assert [tuple(r) for r in days.collect()] == [(1, _dt.date(2025, 6, 30))]
+    plan = _histories(days, [DATE], 90)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
