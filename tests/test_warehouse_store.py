@@ -28,3 +28,14 @@ def test_build_stores_each_line_once_a_layer(spark, sf0001):
     assert all(r[c] == lines[r["transaction_id"]][c] for r in left for c in ("customer_id", "region_id", "sales_rep_id"))
     # The flagged lines, once asked for, hold what Silver and quarantine came from.
     assert wh.flagged.where("size(_errors) > 0").count() == wh.quarantine.count()
+
+
+def test_joined_lines_are_stored_once(spark, sf0001):
+    """The fact is joined and clustered without a stored copy between, and marts read it without another."""
+    wh = Warehouse(spark, sf0001)
+    assert wh.customer_monthly.count() > 0 and wh.order_reach.count() > 0
+    assert not {"fact_joined", "enriched_sales"} & set(os.listdir(wh.store.removeprefix("file:")))
+    # The marts' lines are the enriched ones but for the customers' names.
+    columns = wh.mart_lines.columns
+    lines = wh.mart_lines.collect()
+    assert "customer_name" not in columns and sorted(map(str, lines)) == sorted(map(str, wh.enriched.select(*columns).collect()))
