@@ -129,3 +129,11 @@ def test_restated_rates_reach_silver_and_the_fact(spark, sf0001, tmp_path):
         got = got.select(*expected.columns)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert restate_rates(silver, facts, wh.silver_exchange_rate, f"{tmp_path}/same").count() == 0
+
+
+def test_a_first_load_stores_its_lines_once(spark, sf0001, tmp_path):
+    wh, lines = Warehouse(spark, sf0001), StoredLines(spark, str(tmp_path))
+    lines.load("L1", wh.landing("sales_transactions"), wh.silver_customer, wh.silver_product, wh.silver_exchange_rate)
+    (folder,) = tmp_path.glob("load-L1-*")
+    assert {p.name for p in folder.iterdir()} == {"quarantine", "rates"}
+    assert lines.silver().count() == wh.silver_transactions.count()
