@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -137,3 +138,17 @@ def test_a_first_load_stores_its_lines_once(spark, sf0001, tmp_path):
     (folder,) = tmp_path.glob("load-L1-*")
     assert {p.name for p in folder.iterdir()} == {"quarantine", "rates"}
     assert lines.silver().count() == wh.silver_transactions.count()
+
+
+def test_late_rates_are_applied_to_tables_stored_once(spark, sf0001, tmp_path, monkeypatch):
+    """Silver and the fact are stored as they stood with the earlier rates, and then only restated."""
+    wh = Warehouse(spark, sf0001)
+    monkeypatch.setattr(jobs, "warehouse_for", lambda *_: wh)
+    monkeypatch.setattr(jobs, "work_dir", lambda *_: str(tmp_path))
+    restated = jobs.late_rate_restatement(spark, sf0001).count()
+    tables = [MonthTable(spark, f"{tmp_path}/{name}") for name in ("silver_transactions", "fact_sales")]
+    assert restated > 0 and [len(t.writes()) for t in tables] == [2, 2]
+    assert not {"silver_transactions", "fact_candidates"} & set(os.listdir(wh.store.removeprefix("file:")))
+    for table, expected in zip(tables, (wh.silver_transactions_arrival, wh.fact_sales.drop("updated_timestamp"))):
+        got = table.read().select(*expected.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
