@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,25 @@ from salesmart.sources.lineage import partition_date
 
 
 def export_daily_csv(
-    df: DataFrame, path: str, date_col: str, columns: Sequence[str], fmt: str = "csv"
+    df: DataFrame,
+    path: str,
+    date_col: str,
+    columns: Sequence[str],
+    fmt: str = "csv",
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write `columns` as headered CSV (or JSON lines) into one `dt=YYYY-MM-DD` folder per `date_col` day.
 
     Spaces inside values are preserved; dates are written yyyy-MM-dd and
     decimals as plain digits. Rows are clustered by day before the write so
     each day's folder gets few files, several for a large day, rather than one per
-    input partition.
+    input partition. `complete` adds the columns that `df` lacks once its rows are
+    clustered, so that they aren't moved.
     """
-    out = df.select(*columns, F.col(date_col).alias("dt"))
-    writer = out.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt")
+    rows = df if complete else df.select(*dict.fromkeys([*columns, date_col]))
+    rows = rows.hint("rebalance", date_col)
+    out = (complete(rows) if complete else rows).select(*columns, F.col(date_col).alias("dt"))
+    writer = out.write.mode("overwrite").partitionBy("dt")
     writer = writer.option("dateFormat", "yyyy-MM-dd")
     if fmt == "json":
         writer.option("ignoreNullFields", False).json(path)

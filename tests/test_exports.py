@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
+from salesmart.plans import jobs
+from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.landing import LANDING_SPECS, read_csv
 from salesmart.streaming.exports import read_streamed, stream_exports
 
@@ -54,3 +57,17 @@ def test_records_survive_once(spark, tmp_path, file_format):
         assert _read(read_streamed(spark, f"{tmp_path}/bronze")) == sorted([*expected, ROWS[3] + (None,)], key=str)
     if file_format == "csv":
         assert len(read_csv(spark, str(folder), SPEC).collect()) == 2 + 2 + 2 + len(damaged) + 2
+
+
+def test_daily_export_holds_silver_without_storing_it_first(spark, sf0001, tmp_path, monkeypatch):
+    wh = Warehouse(spark, sf0001)
+    monkeypatch.setattr(jobs, "warehouse_for", lambda *_: wh)
+    monkeypatch.setattr(jobs, "work_dir", lambda *_: str(tmp_path))
+    days = jobs.export_daily_files(spark, sf0001).collect()
+    assert "silver_transactions" not in os.listdir(wh.store.removeprefix("file:"))
+    expected = wh.silver_transactions
+    assert sum(r["rows"] for r in days) == expected.count() and len(days) == expected.select("transaction_date").distinct().count()
+    back = spark.read.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path)).drop("dt")
+    assert back.columns == expected.columns
+    text = expected.select(*[expected[c].cast("string").alias(c) for c in expected.columns])
+    assert back.exceptAll(text).count() == 0 and text.exceptAll(back).count() == 0
