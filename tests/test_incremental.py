@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import T0, landing
-from salesmart.plans import jobs
+from salesmart.plans import jobs, stored_lines
 from salesmart.plans.incremental import IncrementalLoader, incremental_runs
 from salesmart.plans.stored_lines import StoredLines, restate_rates
 from salesmart.plans.warehouse import Warehouse, warehouse_for
@@ -152,3 +152,24 @@ def test_late_rates_are_applied_to_tables_stored_once(spark, sf0001, tmp_path, m
     for table, expected in zip(tables, (wh.silver_transactions_arrival, wh.fact_sales.drop("updated_timestamp"))):
         got = table.read().select(*expected.columns)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_an_upsert_reduces_only_ids_with_copies(spark, tmp_path, monkeypatch):
+    reduced = []
+
+    def keep_earliest(copies, *args):
+        reduced.append(copies.count())
+        return original(copies, *args)
+
+    original = stored_lines.keep_earliest
+    monkeypatch.setattr(stored_lines, "keep_earliest", keep_earliest)
+    early = landing(spark, "sales_transactions", [{"transaction_id": f"T{i}"} for i in range(20)])
+    late = landing(spark, "sales_transactions", [{"transaction_id": "T3", "quantity": "9"}, {"transaction_id": "T20"}],
+                   file="g.csv", landed=T0 + _dt.timedelta(days=9))
+    customers, products = (spark.createDataFrame([(i,)], f"{c} string") for i, c in (("C10001", "customer_id"), ("P1001", "product_id")))
+    lines = StoredLines(spark, str(tmp_path))
+    lines.load("A", early, customers, products, _rates(spark, (1, "1.1")))
+    lines.load("B", early.unionByName(late), customers, products, _rates(spark, (1, "1.1")))
+    assert reduced == [2]
+    got = {r["transaction_id"]: r["quantity"] for r in lines.silver().collect()}
+    assert len(got) == lines.silver().count() == 21 and got["T3"] == got["T4"]
