@@ -60,12 +60,16 @@ class Features(dict):
 
 @dataclass
 class ToxicityModel:
-    """The machine's terms and weights; `score` gives the probability of label 1."""
+    """The machine's terms and weights; `score` gives the probability of label 1.
+
+    `none` is the probability for texts without any of the terms: the share of label 1 among such texts and a harmless one.
+    """
 
     chosen: dict[int, int]
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    none: float
 
     def pairs(self, x: np.ndarray) -> np.ndarray:
         """What the pairs of features in each row of `x` add."""
@@ -76,6 +80,8 @@ class ToxicityModel:
 
         def score(text: str) -> float:
             at = features.of(text)
+            if not at:
+                return self.none
             v = self.factors[at]
             pairs = ((v.sum(0) ** 2).sum() - (v**2).sum()) / 2
             z = self.bias + self.weights[at].sum() + pairs
@@ -138,6 +144,9 @@ def train(texts: list[str], labels: list[int], rank: int = 4, least_surprise: fl
 
 def fit(x: np.ndarray, y: np.ndarray, chosen: dict[int, int], rank: int, steps: int, seed: int) -> ToxicityModel:
     """The machine's weights for the chosen features of texts `x` with labels `y`."""
+    # A text without any term counts as harmless until such texts show otherwise.
+    bare = y[~x.any(1)]
+    none = float(bare.sum() / (len(bare) + 1))
     # Texts that hold several telling terms hide what one of them means alone: thinned copies, of
     # small weight, keep a few of a text's terms.
     random = np.random.default_rng(seed)
@@ -167,4 +176,4 @@ def fit(x: np.ndarray, y: np.ndarray, chosen: dict[int, int], rank: int, steps:
             square[i] = 0.999 * square[i] + 0.001 * slope**2
             change = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
             parts[i] = (parts[i] - 0.05 * change).astype(np.float32)
-    return ToxicityModel(chosen, float(parts[0]), parts[1], parts[2])
+    return ToxicityModel(chosen, float(parts[0]), parts[1], parts[2], none)
